@@ -2,6 +2,6 @@
 
 from .files import stage, tsv_lines, write_tsv
 from .tables import save_table
-from .upsert import upsert_latest
+from .upsert import newest_per_key, read_upserted, upsert_latest
 
-__all__ = ["stage", "tsv_lines", "write_tsv", "save_table", "upsert_latest"]
+__all__ = ["stage", "tsv_lines", "write_tsv", "save_table", "upsert_latest", "newest_per_key", "read_upserted"]

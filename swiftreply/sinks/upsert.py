@@ -1,58 +1,67 @@
 """Keyed upsert into a Parquet table: one row per key, the highest version wins.
 
 Without a transactional table format, the merge rewrites only the table
-partitions the update touches, using Spark's dynamic partition overwrite:
+partitions an update touches, using Spark's dynamic partition overwrite:
 
 1. reduce the updates to the newest row per key;
 2. read the touched partitions of the table (static partition pruning);
-3. keep the newest row per key over both, materialise it with a reliable
-   checkpoint (cutting the read of the files about to be replaced);
+3. keep the newest row per key over both and materialise it with a reliable
+   checkpoint, cutting the read of the files about to be replaced;
 4. overwrite just those partitions.
 
-Partitions are id ranges (``key div range_width``): a change feed mostly
-touches recent ids, so a micro-batch rewrites recent ranges, not the table.
-Applying the same update twice gives the same table, so a replayed
-micro-batch after a restart changes nothing.
+By default partitions are ranges of the first key (``key div range_width``): a
+change feed mostly touches recent ids, so a micro-batch rewrites recent ranges,
+not the whole table.  Applying the same update twice gives the same table, so a
+micro-batch replayed after a restart changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root, path_exists
 
-PARTITION_COLUMN = "id_range"
+PARTITION_COLUMN = "part"
 DEFAULT_RANGE_WIDTH = 1 << 20
 
 
-def newest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
-    """One row per ``key``: the row with the highest ``version``.
+def newest_per_key(df: DataFrame, keys, version: str) -> DataFrame:
+    """One row per key: the row with the highest ``version``.
 
-    Rows equal in key and version are copies, so the choice among them does not
-    matter; comparing the whole row struct makes it deterministic anyway.
+    Rows equal in key and version are copies, so which one is kept does not
+    matter; comparing the whole row as a struct makes the choice deterministic.
+    Aggregated map-side first, so a key delivered many times costs one row per task.
     """
-    others = [c for c in df.columns if c not in (key, version)]
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    others = [c for c in df.columns if c not in keys and c != version]
     best = F.max(F.struct(F.col(version), *[F.col(c) for c in others])).alias("_best")
-    return df.groupBy(key).agg(best).select(key, *[F.col("_best")[c].alias(c) for c in [version, *others]]).select(
-        *df.columns
-    )
+    newest = df.groupBy(*keys).agg(best)
+    return newest.select(*keys, *[F.col("_best")[c].alias(c) for c in [version, *others]]).select(*df.columns)
+
+
+def id_range(column: str, width: int = DEFAULT_RANGE_WIDTH) -> Column:
+    """Partition value for an integer id: which block of ``width`` consecutive ids it falls in."""
+    return F.floor(F.col(column) / F.lit(width)).cast("bigint")
+
 
+def upsert_latest(updates: DataFrame, target: str, keys, version: str, partition: Column | None = None) -> None:
+    """Merge ``updates`` into the Parquet table at ``target`` (created on first use).
 
-def upsert_latest(
-    updates: DataFrame, target: str, key: str, version: str, range_width: int = DEFAULT_RANGE_WIDTH
-) -> None:
-    """Merge ``updates`` into the Parquet table at ``target`` (created on first use)."""
+    ``partition`` is the expression that assigns rows to table partitions; it
+    must depend on the key only.  The table gets a ``part`` column holding it.
+    """
     spark = updates.sparkSession
     checkpoint_root(spark)
-    latest = newest_per_key(updates, key, version).withColumn(
-        PARTITION_COLUMN, F.floor(F.col(key) / F.lit(range_width)).cast("bigint")
-    )
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if partition is None:
+        partition = id_range(keys[0])
+    latest = newest_per_key(updates, keys, version).withColumn(PARTITION_COLUMN, partition)
     if path_exists(spark, target):
-        # At most one value per id range touched by this update: a small, bounded list.
+        # One value per table partition touched by this update: a bounded list.
         touched = [r[0] for r in latest.select(PARTITION_COLUMN).distinct().collect()]
         current = spark.read.parquet(target).where(F.col(PARTITION_COLUMN).isin(touched))
-        merged = newest_per_key(current.unionByName(latest), key, version)
+        merged = newest_per_key(current.unionByName(latest), keys, version)
     else:
         merged = latest
     merged = merged.checkpoint()
@@ -62,3 +71,8 @@ def upsert_latest(
         .partitionBy(PARTITION_COLUMN)
         .parquet(target)
     )
+
+
+def read_upserted(spark, target: str) -> DataFrame:
+    """The merged table without its partition column."""
+    return spark.read.parquet(target).drop(PARTITION_COLUMN)
