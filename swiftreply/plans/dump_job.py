@@ -3,6 +3,7 @@
 Steps, each written to files under the job's output folder so a restarted or
 repeated run replaces, rather than trips over, what an earlier run left:
 
+``output/staging/posts``    one narrow parsed row per post line (and ``users``), read once
 ``output/rejects``          unreadable lines with their reason (the run goes on)
 ``output/staging/delays``   per-pair delays in ms, Snappy Parquet (first stage)
 ``output/staging/ranking``  the ranking, Snappy Parquet (second stage)
@@ -66,18 +67,19 @@ def rank_from_dumps(
     displayname, answers_count`` ordered by mean then owner id, read from the
     staged second-stage files.
     """
-    parsed_posts = dump.parse_lines(post_lines, dump.POSTS)
-    parsed_users = dump.parse_lines(user_lines, dump.USERS)
+    # One parse per dump, staged narrow; rejects and ranking inputs both read it.
+    posts = stage(dump.compact(dump.parse_lines(post_lines, dump.POSTS), dump.POSTS), f"{output}/staging/posts")
+    users = stage(dump.compact(dump.parse_lines(user_lines, dump.USERS), dump.USERS), f"{output}/staging/users")
 
-    rejected = dump.rejects(parsed_posts).unionByName(dump.rejects(parsed_users))
+    rejected = dump.rejects(posts).unionByName(dump.rejects(users))
     rejected.write.mode("overwrite").parquet(f"{output}/rejects")
     for row in spark.read.parquet(f"{output}/rejects").groupBy("source", "reason").count().collect():
         log.warning("skipped %d %s lines: %s", row["count"], row["source"], row["reason"])
 
-    delays = stage(delays_from_posts(dump.posts_from_dump(parsed_posts), min_delay_seconds),
-                   f"{output}/staging/delays")
-    board = stage(ranking_from_delays(delays, dump.users_from_dump(parsed_users), min_answers),
-                  f"{output}/staging/ranking")
+    kept_posts = dump.accepted(posts).select(*dump.POST_FIELDS)
+    kept_users = dump.accepted(users).select(*dump.USER_FIELDS)
+    delays = stage(delays_from_posts(kept_posts, min_delay_seconds), f"{output}/staging/delays")
+    board = stage(ranking_from_delays(delays, kept_users, min_answers), f"{output}/staging/ranking")
     write_tsv(board, f"{output}/ranking")
     return board.orderBy("mean_time_delta", "owneruserid")
 

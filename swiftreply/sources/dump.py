@@ -35,35 +35,31 @@ UNTERMINATED = "unterminated"
 BAD_ID = "bad_id"
 BAD_DATE = "bad_date"
 
-# One attribute pair, anchored where the previous one ended.
-_PAIR = r'\G\s*([\w:.-]+="[^"]*")'
+# One attribute pair, anchored where the previous one ended: name, then value.
+_PAIR = r'\G\s*([\w:.-]+)="([^"]*)"'
 
 
-def _entries(rest: Column) -> Column:
-    """``array<struct<k,v>>`` of the attribute pairs in the text after ``<row``, in line order."""
-    pairs = F.regexp_extract_all(rest, F.lit(_PAIR), F.lit(1))
+def _attributes(rest: Column) -> Column:
+    """``map<string,string>`` of the attribute pairs in the text after ``<row``; later repeats win.
 
-    def entry(pair: Column) -> Column:
-        name = F.substring_index(pair, '="', 1)
-        value = pair.substr(F.length(name) + 3, F.length(pair) - F.length(name) - 3)
-        return F.struct(name.alias("k"), value.alias("v"))
-
-    return F.transform(pairs, entry)
-
-
-def _later_wins(entries: Column) -> Column:
-    """``map<string,string>`` of entries; a repeated name keeps its later value.
-
-    ``entries`` must be a column reference: the lambda reads it once per element.
+    Names and values come from two native regex scans.  A line without a
+    repeated name (nearly all) goes straight to ``map_from_arrays``; only a line
+    with a repeat takes the slower path that keeps each name's last value.
     """
-    kept = F.filter(
-        entries,
-        lambda e, i: ~F.exists(
-            F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(0))),
-            lambda other: other["k"] == e["k"],
-        ),
+    names = F.regexp_extract_all(rest, F.lit(_PAIR), F.lit(1))
+    values = F.regexp_extract_all(rest, F.lit(_PAIR), F.lit(2))
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), F.map_from_arrays(names, values)).otherwise(
+        _last_of_each(names, values)
     )
-    return F.map_from_entries(kept)
+
+
+def _last_of_each(names: Column, values: Column) -> Column:
+    """Map keeping the last value of every repeated name."""
+    rn, rv = F.reverse(names), F.reverse(values)
+    # In reversed order, a name's first position is its last one in the line.
+    first = F.filter(F.sequence(F.lit(1), F.size(rn)), lambda i: F.array_position(rn, F.element_at(rn, i)) == i)
+    return F.map_from_arrays(F.transform(first, lambda i: F.element_at(rn, i)),
+                             F.transform(first, lambda i: F.element_at(rv, i)))
 
 
 def parse_lines(lines: DataFrame, source: str) -> DataFrame:
@@ -77,19 +73,16 @@ def parse_lines(lines: DataFrame, source: str) -> DataFrame:
     rows = lines.select("file", "line_no", "line", text.alias("_text")).where(
         F.col("_text").rlike("^<row[ /]")
     )
-    # Scan once into a column, then fold repeats.  The parsed map leaves through a
-    # generator (one element per line): the optimizer substitutes projected
-    # expressions into later filters, which would re-run the scan for every
-    # attribute a filter reads, but it cannot move a filter below a generator.
-    rows = rows.select(
-        "file", "line_no", "line", _entries(F.col("_text").substr(F.lit(5), F.length("_text"))).alias("_entries")
-    )
+    # The map leaves through a generator (one element per line): the optimizer
+    # substitutes projected expressions into later filters, which would rerun
+    # the scan for every attribute a filter reads, but it cannot move a filter
+    # below a generator whose output it reads.
     rows = rows.select(
         F.lit(source).alias("source"),
         "file",
         "line_no",
         "line",
-        F.explode(F.array(_later_wins(F.col("_entries")))).alias("attrs"),
+        F.explode(F.array(_attributes(F.col("_text").substr(F.lit(5), F.length("_text"))))).alias("attrs"),
     )
     checks = [
         (~F.col("line").rlike(r"/>\s*$"), UNTERMINATED),
@@ -133,16 +126,36 @@ def _typed(attrs: Column, schema, columns) -> list[Column]:
     return out
 
 
+POST_FIELDS = ["id", "posttypeid", "acceptedanswerid", "creationdate", "owneruserid"]
+USER_FIELDS = ["id", "displayname", "reputation"]
+
+
 def posts_from_dump(parsed_posts: DataFrame) -> DataFrame:
     """The five ranking fields of accepted post lines; ids as integers, date text unchanged."""
-    cols = ["id", "posttypeid", "acceptedanswerid", "creationdate", "owneruserid"]
-    return accepted(parsed_posts).select(*_typed(F.col("attrs"), schemas.POSTS_SCHEMA, cols))
+    return accepted(parsed_posts).select(*_typed(F.col("attrs"), schemas.POSTS_SCHEMA, POST_FIELDS))
 
 
 def users_from_dump(parsed_users: DataFrame) -> DataFrame:
     """id, display name (entities still escaped) and reputation of accepted user lines."""
-    cols = ["id", "displayname", "reputation"]
-    return accepted(parsed_users).select(*_typed(F.col("attrs"), schemas.USERS_SCHEMA, cols))
+    return accepted(parsed_users).select(*_typed(F.col("attrs"), schemas.USERS_SCHEMA, USER_FIELDS))
+
+
+def compact(parsed: DataFrame, source: str) -> DataFrame:
+    """One narrow row per row line: ``source, file, line_no, reason, line`` and the typed ranking fields.
+
+    ``line`` is kept for rejected lines only.  Staging this instead of the
+    parsed lines lets one pass over a dump feed both the reject report and the
+    ranking, at a small fraction of the dump's size.
+    """
+    schema, fields = (schemas.POSTS_SCHEMA, POST_FIELDS) if source == POSTS else (schemas.USERS_SCHEMA, USER_FIELDS)
+    return parsed.select(
+        "source",
+        "file",
+        "line_no",
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        *_typed(F.col("attrs"), schema, fields),
+    )
 
 
 def posts_table(parsed_posts: DataFrame) -> DataFrame:
