@@ -108,7 +108,8 @@ def hourly_arrivals(spark: SparkSession, feed: DataFrame, target: str, checkpoin
     counts = feed.groupBy(F.window("arrived_at", "1 hour").start.alias("window_start"), KEY).agg(
         F.count("*").alias("deliveries")
     )
-    day = F.to_date(F.col("window_start"))
+    # Partition by UTC day of the window, a pure function of the key whatever the session zone.
+    day = utc_day(F.unix_millis(F.col("window_start")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert_latest(batch, target, ["window_start", KEY], "deliveries", partition=day)
