@@ -62,6 +62,20 @@ def _last_of_each(names: Column, values: Column) -> Column:
                              F.transform(first, lambda i: F.element_at(rv, i)))
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Lines in at least as many partitions as the cluster has task slots.
+
+    Parsing is CPU-bound.  A dump stored in a few unsplittable units (one
+    Parquet row group, one compressed file) would otherwise parse in a few
+    tasks; those few are redistributed round-robin.  Inputs that already have
+    enough partitions -- every large dump -- are left as they are, unshuffled.
+    """
+    slots = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= slots:
+        return lines
+    return lines.repartition(slots)
+
+
 def parse_lines(lines: DataFrame, source: str) -> DataFrame:
     """Row lines of one dump with their attributes and reject reason.
 
@@ -69,6 +83,7 @@ def parse_lines(lines: DataFrame, source: str) -> DataFrame:
     for a line that reads as a post (``source='post_dump'``) or a user.
     Non-row lines (declaration, root tags, blank lines) give no output.
     """
+    lines = spread(lines)
     text = F.regexp_replace(F.col("line"), r"^[\x{FEFF}\s]+", "")
     rows = lines.select("file", "line_no", "line", text.alias("_text")).where(
         F.col("_text").rlike("^<row[ /]")
