@@ -1,16 +1,20 @@
 """Command line: run one job over a data folder.
 
     python -m swiftreply JOB DATA_DIR [--show N] [--save PATH] [--master URL]
+    python -m swiftreply rank-dumps POSTS_XML USERS_XML OUTPUT [--master URL]
 
 ``JOB`` is any ``(spark, data_dir)`` job of ``swiftreply.plans.forum``,
 ``swiftreply.plans.dump_job`` or ``swiftreply.streaming.feed`` (``--list``
 prints them).  The result is shown (``--show``) or saved as Parquet (``--save``).
+``rank-dumps`` runs the whole dump job on raw XML dump files and writes the
+ranking as one sorted TSV file under ``OUTPUT/ranking``.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
 from .plans import dump_job, forum
 from .session import build_session
@@ -30,7 +34,23 @@ def jobs() -> dict:
     return found
 
 
+def rank_dumps(argv) -> None:
+    parser = argparse.ArgumentParser(prog="python -m swiftreply rank-dumps")
+    parser.add_argument("posts")
+    parser.add_argument("users")
+    parser.add_argument("output")
+    parser.add_argument("--master")
+    args = parser.parse_args(argv)
+    spark = build_session(args.master)
+    board = dump_job.rank_from_dump_files(spark, args.posts, args.users, args.output)
+    print(f"ranked {board.count()} users; ranking written under {args.output}/ranking")
+
+
 def main(argv=None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] == "rank-dumps":
+        rank_dumps(argv[1:])
+        return
     parser = argparse.ArgumentParser(prog="python -m swiftreply", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")

@@ -84,6 +84,12 @@ def rank_from_dumps(
     return board.orderBy("mean_time_delta", "owneruserid")
 
 
+def rank_from_dump_files(spark: SparkSession, posts_path, users_path, output: str, **params) -> DataFrame:
+    """The dump job over raw XML dump text files (a file, folder or list of paths for each dump)."""
+    return rank_from_dumps(spark, dump.read_dump_files(spark, posts_path), dump.read_dump_files(spark, users_path),
+                           output, **params)
+
+
 # --- reports over a data folder's dump tables ----------------------------------------
 
 
