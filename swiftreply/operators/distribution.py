@@ -7,7 +7,7 @@ never sends its raw rows to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,3 +115,22 @@ def monthly_owner_stats(posts: DataFrame, min_delay_seconds: int = MIN_DELAY_SEC
     return aggregate_delays(pairs, SECOND, by=("month", "owneruserid")).select(
         "month", "owneruserid", "answers_count", "mean_time_delta"
     )
+
+
+MONTHLY_TOP = 10
+
+
+def monthly_leaderboard(posts: DataFrame, top_n: int = MONTHLY_TOP, min_delay_seconds: int = MIN_DELAY_SECONDS,
+                        min_answers: int = MIN_ANSWERS) -> DataFrame:
+    """The ``top_n`` fastest answerers of each answer month, second precision.
+
+    Output: ``month, rank, owneruserid, answers_count, mean_time_delta``; an owner
+    needs ``min_answers`` kept pairs within the month; ties on the mean go to
+    the lower owner id.  The rank filter lets Spark keep only the best
+    ``top_n`` rows per month in every task before the shuffle (window group
+    limit), so a month with many answerers never sorts all of them in one task.
+    """
+    stats = monthly_owner_stats(posts, min_delay_seconds).where(F.col("answers_count") >= min_answers)
+    order = Window.partitionBy("month").orderBy("mean_time_delta", "owneruserid")
+    ranked = stats.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_n)
+    return ranked.select("month", "rank", "owneruserid", "answers_count", "mean_time_delta")

@@ -174,6 +174,17 @@ SELECT strftime(make_timestamp(a_ms * 1000), '%Y-%m') AS month, owneruserid, cou
 FROM kept GROUP BY 1, 2
 """
 
+MONTHLY_LEADERBOARD = _PAIRS + """
+, monthly AS (
+  SELECT strftime(make_timestamp(a_ms * 1000), '%Y-%m') AS month, owneruserid, count(*) AS answers_count,
+         CAST(sum(delay_seconds) AS DOUBLE) / (60 * count(*)) AS mean_time_delta
+  FROM kept GROUP BY 1, 2 HAVING count(*) >= 2
+)
+SELECT month, CAST(rank AS INTEGER) AS rank, owneruserid, answers_count, mean_time_delta FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY mean_time_delta, owneruserid) AS rank FROM monthly
+) WHERE rank <= 10
+"""
+
 DELAY_HISTOGRAM = _PAIRS + """
 , buckets(lower_seconds, upper_seconds) AS (
   VALUES (18, 60), (60, 300), (300, 900), (900, 3600), (3600, 86400), (86400, 604800), (604800, NULL)

@@ -234,6 +234,11 @@ def monthly_owner_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.monthly_owner_stats(read_posts(spark, data_dir))
 
 
+def monthly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten fastest accepted answerers of each month (at least two kept answers that month)."""
+    return distribution.monthly_leaderboard(read_posts(spark, data_dir))
+
+
 def leaderboard_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fastest accepted answerers within each question tag."""
     return tags.leaderboard_by_tag(read_posts(spark, data_dir))

@@ -29,3 +29,8 @@ def test_dump_parse_runs_in_the_jvm(spark):
 def test_partial_aggregation_before_shuffle(spark):
     plan = plan_of(forum.owner_stats(spark, str(data_root() / "sf0.01")))
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+def test_monthly_top_is_limited_before_the_shuffle(spark):
+    plan = plan_of(forum.monthly_leaderboard(spark, str(data_root() / "sf0.01")))
+    assert "WindowGroupLimit" in plan
