@@ -98,13 +98,21 @@ def rank_from_feed(spark: SparkSession, feed: DataFrame, users: DataFrame, folde
     _run(feed, apply, f"{folder}/_checkpoint")
 
 
-def hourly_arrivals(spark: SparkSession, feed: DataFrame, target: str, checkpoint: str) -> None:
+def hourly_arrivals(spark: SparkSession, feed: DataFrame, target: str, checkpoint: str,
+                    lateness: str | None = None) -> None:
     """Maintain exact deliveries per (arrival hour, post) at ``target``.
 
     A streaming aggregation keeps the running count per hour and post in its
     state store and emits changed counts each batch (update mode); the counts
     only grow, so the merge keeps the larger one and a replay is harmless.
+
+    With ``lateness`` (e.g. ``"6 hours"``), a watermark on ``arrived_at`` lets
+    Spark drop the state of hours older than that, bounding state size; a
+    message delivered later than the bound would then be ignored.  Without it
+    (the default) nothing is ever dropped.
     """
+    if lateness:
+        feed = feed.withWatermark("arrived_at", lateness)
     counts = feed.groupBy(F.window("arrived_at", "1 hour").start.alias("window_start"), KEY).agg(
         F.count("*").alias("deliveries")
     )
