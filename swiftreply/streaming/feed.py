@@ -8,7 +8,10 @@ and every micro-batch is applied idempotently, so a replayed batch changes
 nothing.
 
 * :func:`upsert_posts` merges the feed into a posts table keyed by post id.
-* :func:`rank_from_feed` additionally republishes the ranking after each batch.
+* :func:`rank_from_feed` additionally recomputes and republishes the ranking
+  after each batch (simple; cost grows with the posts table).
+* :func:`~swiftreply.streaming.incremental.rank_from_feed_incrementally` keeps
+  the ranking current from per-key state (cost grows with the changes).
 * :func:`hourly_arrivals` keeps exact per-hour delivery and post counts.
 
 The ``(spark, data_dir)`` jobs at the bottom run a stream to completion
@@ -30,6 +33,7 @@ from ..schemas import FEED_SCHEMA
 from ..session import input_key, is_directory, work_path
 from ..sinks import read_upserted, upsert_latest
 from ..sources.tables import read_table, read_users, table_path
+from .incremental import published_ranking, rank_from_feed_incrementally
 
 KEY = "post_id"
 VERSION = "version"
@@ -159,11 +163,15 @@ def feed_daily_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaderboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking kept current from the feed stream; returns the last published ranking."""
+    """The ranking kept current from the feed stream incrementally; returns the last published ranking.
+
+    State lives in Spark's state store (see ``streaming.incremental``), so each
+    micro-batch costs in proportion to what changed; a rerun resumes the streams.
+    """
     folder = _folder(spark, "leaderboard", data_dir)
-    feed = read_feed(spark, table_path(data_dir, "post_feed"))
-    rank_from_feed(spark, feed, read_users(spark, data_dir), folder)
-    return spark.read.parquet(f"{folder}/ranking").orderBy("mean_time_delta", "owneruserid")
+    stream = read_feed(spark, table_path(data_dir, "post_feed"))
+    rank_from_feed_incrementally(spark, stream, read_users(spark, data_dir), folder)
+    return published_ranking(spark, folder)
 
 
 def feed_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

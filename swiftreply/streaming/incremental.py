@@ -1,0 +1,225 @@
+"""The ranking kept current from the change feed incrementally, with Spark's state store.
+
+Three chained streaming queries, each exactly-once through its checkpoint,
+connected by Parquet file sinks:
+
+1. **Newest version per post** (state keyed by post id).  When a newer version
+   arrives, the post's old role is retracted and its new role inserted: a
+   question contributes to the pairs of its accepted answer id, an answer to
+   the pairs of its own id.  Older or repeated versions change nothing.
+2. **Pair statistics per join key** (state keyed by answer id: the questions
+   accepting it and the answer rows with that id, usually one of each).  For
+   every change, the key's contribution to each owner -- number of pairs more
+   than the minimum delay apart and their delay sum -- is computed before and
+   after, and only the difference is emitted.  Contributions come from sorted
+   question times and prefix sums; pairs are never enumerated.
+3. **Running totals per owner** (a streaming aggregation of the differences).
+   Each micro-batch upserts the changed owners into an owner table and
+   republishes the ranking from it, so publishing costs one row per owner,
+   not a pass over all posts.
+
+Per-key work runs in grouped pandas functions (``applyInPandasWithState``);
+state per key stays small and a hot owner only meets the map-side combined
+aggregation of step 3.  Times are at second precision: parsed in the JVM and
+truncated to whole epoch seconds before entering the state.
+"""
+
+from __future__ import annotations
+
+import bisect
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from ..functions import epoch_seconds
+from ..operators import response
+from ..schemas import ANSWER, QUESTION
+from ..session import path_exists
+from ..sinks import read_upserted, upsert_latest
+
+EVENT_SCHEMA = "join_key long, role string, post_id long, seq int, sign int, t long, owner long"
+POST_STATE = "version int, posttypeid int, acceptedanswerid long, owneruserid long, t long"
+DELTA_SCHEMA = "owneruserid long, count_delta long, sum_delta long"
+PAIR_STATE = "q_ids array<long>, q_t array<long>, a_ids array<long>, a_owner array<long>, a_t array<long>"
+
+_EVENT_COLUMNS = ["join_key", "role", "post_id", "seq", "sign", "t", "owner"]
+
+# The per-key functions below run in Python workers; shipping this module by
+# value spares the executors from having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _value(x):
+    return None if x is None or pd.isna(x) else int(x)
+
+
+def _roles(post_id: int, posttypeid, accepted, owner, t, seq: int, sign: int) -> list[tuple]:
+    """The pair-side role of one post version as events; ``seq`` is the version that caused them."""
+    if posttypeid == QUESTION and accepted is not None:
+        return [(accepted, "Q", post_id, seq, sign, t, None)]
+    if posttypeid == ANSWER:
+        return [(post_id, "A", post_id, seq, sign, t, owner)]
+    return []
+
+
+def newest_version_events(key, batches, state):
+    """Step 1: retract the post's previous role and insert its newest one when a newer version arrives."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    best = rows.loc[rows["version"].idxmax()]
+    version = int(best["version"])
+    events: list[tuple] = []
+    if state.exists:
+        cur = state.get
+        if version <= cur[0]:
+            return
+        events += _roles(int(key[0]), cur[1], cur[2], cur[3], cur[4], version, -1)
+    new = (version, _value(best["posttypeid"]), _value(best["acceptedanswerid"]), _value(best["owneruserid"]),
+           _value(best["t"]))
+    events += _roles(int(key[0]), new[1], new[2], new[3], new[4], version, +1)
+    state.update(new)
+    if events:
+        yield pd.DataFrame(events, columns=_EVENT_COLUMNS)
+
+
+def owner_contributions(q_times, answers, min_delay: int) -> dict:
+    """Per owner ``[pairs, delay sum]`` over every (question, answer) of one key with delay > ``min_delay``."""
+    times = sorted(t for t in q_times if t is not None)
+    prefix = [0]
+    for t in times:
+        prefix.append(prefix[-1] + t)
+    out: dict = {}
+    for owner, a in answers:
+        if owner is None or a is None:
+            continue
+        n = bisect.bisect_left(times, a - min_delay)  # questions with a - q > min_delay
+        if n:
+            c = out.setdefault(owner, [0, 0])
+            c[0] += n
+            c[1] += n * a - prefix[n]
+    return out
+
+
+def _remove_one(ids: list, values: list[tuple], post_id: int, value: tuple) -> None:
+    for i, (p, v) in enumerate(zip(ids, values)):
+        if p == post_id and v == value:
+            del ids[i], values[i]
+            return
+
+
+def pair_deltas(min_delay: int):
+    """Step 2 for a minimum delay in seconds: per join key, emit owners' changes in pairs and delay sum."""
+
+    def apply(key, batches, state):
+        # In the order they were caused; for one version, the retraction of the old role first.
+        events = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "sign"], kind="stable")
+        if state.exists:
+            q_ids, q_t, a_ids, a_owner, a_t = (list(x) if x is not None else [] for x in state.get)
+        else:
+            q_ids, q_t, a_ids, a_owner, a_t = [], [], [], [], []
+        questions = list(zip(q_t))
+        answers = list(zip(a_owner, a_t))
+        before = owner_contributions(q_t, answers, min_delay)
+        for row in events.itertuples(index=False):
+            post_id, t, owner = int(row.post_id), _value(row.t), _value(row.owner)
+            if row.role == "Q":
+                if row.sign > 0:
+                    q_ids.append(post_id)
+                    questions.append((t,))
+                else:
+                    _remove_one(q_ids, questions, post_id, (t,))
+            elif row.sign > 0:
+                a_ids.append(post_id)
+                answers.append((owner, t))
+            else:
+                _remove_one(a_ids, answers, post_id, (owner, t))
+        q_t = [q[0] for q in questions]
+        after = owner_contributions(q_t, answers, min_delay)
+        if q_ids or a_ids:
+            state.update((q_ids, q_t, a_ids, [a[0] for a in answers], [a[1] for a in answers]))
+        else:
+            state.remove()
+        deltas = []
+        for owner in set(before) | set(after):
+            b, a = before.get(owner, [0, 0]), after.get(owner, [0, 0])
+            if a != b:
+                deltas.append((owner, a[0] - b[0], a[1] - b[1]))
+        if deltas:
+            yield pd.DataFrame(deltas, columns=["owneruserid", "count_delta", "sum_delta"])
+
+    return apply
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+
+
+def rank_from_feed_incrementally(
+    spark: SparkSession,
+    feed: DataFrame,
+    users: DataFrame,
+    folder: str,
+    min_delay_seconds: int = response.MIN_DELAY_SECONDS,
+    min_answers: int = response.MIN_ANSWERS,
+    available_now: bool = True,
+) -> None:
+    """Run the three steps over ``feed`` with state and outputs under ``folder``.
+
+    ``folder/owners`` holds running per-owner totals and ``folder/ranking`` the
+    published ranking (second precision).  With ``available_now`` each step
+    processes what is available and stops; otherwise they keep running.
+    """
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    posts = feed.select("post_id", "version", "posttypeid", "acceptedanswerid", "owneruserid",
+                        epoch_seconds("creationdate").alias("t"))
+    events = posts.groupBy("post_id").applyInPandasWithState(
+        newest_version_events, EVENT_SCHEMA, POST_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    q1 = (events.writeStream.format("parquet").option("path", f"{folder}/events")
+          .option("checkpointLocation", f"{folder}/_checkpoints/events").trigger(**trigger).start())
+    if available_now:
+        _await(q1)
+
+    if available_now and not path_exists(spark, f"{folder}/events"):
+        return  # nothing has arrived yet
+    event_stream = spark.readStream.schema(EVENT_SCHEMA).parquet(f"{folder}/events")
+    deltas = event_stream.groupBy("join_key").applyInPandasWithState(
+        pair_deltas(min_delay_seconds), DELTA_SCHEMA, PAIR_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    q2 = (deltas.writeStream.format("parquet").option("path", f"{folder}/deltas")
+          .option("checkpointLocation", f"{folder}/_checkpoints/deltas").trigger(**trigger).start())
+    if available_now:
+        _await(q2)
+        if not path_exists(spark, f"{folder}/deltas"):
+            return
+
+    totals = spark.readStream.schema(DELTA_SCHEMA).parquet(f"{folder}/deltas").groupBy("owneruserid").agg(
+        F.sum("count_delta").alias("answers_count"), F.sum("sum_delta").alias("delay_sum")
+    )
+    owners_path, ranking_path = f"{folder}/owners", f"{folder}/ranking"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # Totals only replace older totals: the batch id orders them, so a replay is harmless.
+        upsert_latest(batch.withColumn("batch", F.lit(batch_id)), owners_path, "owneruserid", "batch")
+        owners = read_upserted(spark, owners_path).where(F.col("answers_count") >= min_answers)
+        stats = owners.withColumn(
+            "mean_time_delta", F.col("delay_sum").cast("double") / (F.col("answers_count") * 60).cast("double")
+        )
+        response.rank_owners(stats, users).write.mode("overwrite").parquet(ranking_path)
+
+    q3 = (totals.writeStream.foreachBatch(publish).outputMode("update")
+          .option("checkpointLocation", f"{folder}/_checkpoints/owners").trigger(**trigger).start())
+    if available_now:
+        _await(q3)
+
+
+def published_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranking last published under ``folder`` (empty before the first publication)."""
+    if path_exists(spark, f"{folder}/ranking"):
+        return spark.read.parquet(f"{folder}/ranking").orderBy("mean_time_delta", "owneruserid")
+    return spark.createDataFrame(
+        [], "owneruserid bigint, mean_time_delta double, answers_count bigint, displayname string, reputation int"
+    )

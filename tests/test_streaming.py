@@ -8,7 +8,7 @@ from helpers import assert_same_rows, duckdb_result, spark_rows
 from swiftreply.plans import expected_sql
 from swiftreply.sinks import read_upserted, upsert_latest
 from swiftreply.sources.tables import read_table, read_users
-from swiftreply.streaming import feed
+from swiftreply.streaming import feed, incremental
 
 
 def _split_feed(spark, folder, out, parts=3):
@@ -67,3 +67,32 @@ def test_ranking_published_per_batch(spark, scratch_dir):
     got = spark.read.parquet(f"{out}/ranking").orderBy("mean_time_delta", "owneruserid")
     _, expected = duckdb_result(data_root() / folder, expected_sql.LEADERBOARD_FEED)
     assert_same_rows(spark_rows(got)[1], expected, order_by=[1, 0])
+
+
+def test_incremental_ranking_any_order_and_restart(spark, scratch_dir):
+    folder = "odd"
+    parts = _split_feed(spark, folder, f"{scratch_dir}/inc_parts", parts=3)
+    incoming, out = f"{scratch_dir}/inc_incoming", f"{scratch_dir}/inc_out"
+    users = read_users(spark, str(data_root() / folder))
+    for part in reversed(parts):
+        spark.read.parquet(part).write.mode("append").parquet(incoming)
+        incremental.rank_from_feed_incrementally(spark, feed.read_feed(spark, incoming), users, out)
+    incremental.rank_from_feed_incrementally(spark, feed.read_feed(spark, incoming), users, out)  # nothing new
+    got = incremental.published_ranking(spark, out)
+    _, expected = duckdb_result(data_root() / folder, expected_sql.LEADERBOARD_FEED)
+    assert_same_rows(spark_rows(got)[1], expected, order_by=[1, 0])
+
+
+def test_owner_contributions_match_pairs():
+    # Made-up times: questions at 0, 10, 100 (one unreadable); answers by owners 7 and 8.
+    q = [0, 10, None, 100]
+    answers = [(7, 40), (8, 200), (None, 500), (7, None)]
+    got = incremental.owner_contributions(q, answers, 18)
+    expected = {}
+    for owner, a in answers:
+        for t in q:
+            if owner is not None and a is not None and t is not None and a - t > 18:
+                c = expected.setdefault(owner, [0, 0])
+                c[0] += 1
+                c[1] += a - t
+    assert got == expected
