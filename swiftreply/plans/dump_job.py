@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality, response
+from .. import schemas
 from ..schemas import TSV_COLUMNS
 from ..session import input_key, work_path
 from ..sinks import stage, write_tsv
@@ -173,15 +174,18 @@ def load_dumps(spark: SparkSession, post_lines: DataFrame, user_lines: DataFrame
 
     Writes ``output/posts``, ``output/users`` (catalog column names and types,
     absent attributes NULL, text kept raw) and ``output/rejects``, each
-    replacing an earlier load.  Returns ``table_name, rows_written,
+    replacing an earlier load; each dump is parsed once, through
+    ``output/_staging``.  Returns ``table_name, rows_written,
     lines_rejected``, counted from the written files.
     """
-    parts = {"posts": (post_lines, dump.POSTS, dump.posts_table), "users": (user_lines, dump.USERS, dump.users_table)}
+    parts = {"posts": (post_lines, dump.POSTS, schemas.POSTS_SCHEMA), "users": (user_lines, dump.USERS, schemas.USERS_SCHEMA)}
     rejected = None
-    for table, (lines, source, typed) in parts.items():
-        parsed = dump.parse_lines(lines, source)
-        typed(parsed).write.mode("overwrite").parquet(f"{output}/{table}")
-        r = dump.rejects(parsed)
+    for table, (lines, source, schema) in parts.items():
+        # Parse once into a staged narrow form; the typed table and the rejects both read it.
+        staged = stage(dump.compact(dump.parse_lines(lines, source), source, schema.fieldNames()),
+                       f"{output}/_staging/{table}")
+        dump.accepted(staged).select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{output}/{table}")
+        r = dump.rejects(staged)
         rejected = r if rejected is None else rejected.unionByName(r)
     rejected.write.mode("overwrite").parquet(f"{output}/rejects")
 

@@ -155,21 +155,22 @@ def users_from_dump(parsed_users: DataFrame) -> DataFrame:
     return accepted(parsed_users).select(*_typed(F.col("attrs"), schemas.USERS_SCHEMA, USER_FIELDS))
 
 
-def compact(parsed: DataFrame, source: str) -> DataFrame:
-    """One narrow row per row line: ``source, file, line_no, reason, line`` and the typed ranking fields.
+def compact(parsed: DataFrame, source: str, fields=None) -> DataFrame:
+    """One narrow row per row line: ``source, file, line_no, reason, line`` and typed fields.
 
-    ``line`` is kept for rejected lines only.  Staging this instead of the
-    parsed lines lets one pass over a dump feed both the reject report and the
-    ranking, at a small fraction of the dump's size.
+    ``fields`` defaults to the ranking fields (``POST_FIELDS``/``USER_FIELDS``);
+    pass all catalog columns for a full load.  ``line`` is kept for rejected
+    lines only.  Staging this instead of the parsed lines lets one pass over a
+    dump feed both the reject report and what is built from the readable lines.
     """
-    schema, fields = (schemas.POSTS_SCHEMA, POST_FIELDS) if source == POSTS else (schemas.USERS_SCHEMA, USER_FIELDS)
+    schema, default = (schemas.POSTS_SCHEMA, POST_FIELDS) if source == POSTS else (schemas.USERS_SCHEMA, USER_FIELDS)
     return parsed.select(
         "source",
         "file",
         "line_no",
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
-        *_typed(F.col("attrs"), schema, fields),
+        *_typed(F.col("attrs"), schema, fields or default),
     )
 
 
