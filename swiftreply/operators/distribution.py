@@ -134,3 +134,23 @@ def monthly_leaderboard(posts: DataFrame, top_n: int = MONTHLY_TOP, min_delay_se
     order = Window.partitionBy("month").orderBy("mean_time_delta", "owneruserid")
     ranked = stats.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_n)
     return ranked.select("month", "rank", "owneruserid", "answers_count", "mean_time_delta")
+
+
+def delay_by_question_hour(posts: DataFrame, min_delay_seconds: int = MIN_DELAY_SECONDS) -> DataFrame:
+    """Kept pairs, answerers and mean delay (minutes) by the UTC hour of day the question was asked.
+
+    Output: ``hour`` (0-23), ``pairs``, ``owners`` (distinct), ``mean_time_delta``; hours without a
+    kept pair are absent.  Shows when questions get answered fastest.
+    """
+    ms_per_hour, hours_per_day = 3600000, 24
+    hour = F.pmod(((F.col("q_ms") - F.pmod(F.col("q_ms"), F.lit(ms_per_hour))) / F.lit(ms_per_hour)).cast("bigint"),
+                  F.lit(hours_per_day)).cast("int")
+    per_owner = aggregate_delays(_delays(posts, min_delay_seconds).withColumn("hour", hour), SECOND,
+                                 by=("hour", "owneruserid"))
+    stats = per_owner.groupBy("hour").agg(
+        F.sum("answers_count").alias("pairs"), F.count("*").alias("owners"), F.sum("delay_sum").alias("_sum")
+    )
+    return stats.select(
+        "hour", "pairs", "owners",
+        (F.col("_sum").cast("double") / (F.col("pairs") * F.lit(60)).cast("double")).alias("mean_time_delta"),
+    )

@@ -119,7 +119,7 @@ def kept_pairs(
 ) -> DataFrame:
     """Pairs answered more than ``min_delay_seconds`` after the question, with a known owner.
 
-    Output: ``question_id, answer_id, owneruserid, a_ms, <delay>`` where
+    Output: ``question_id, answer_id, owneruserid, q_ms, a_ms, <delay>`` where
     ``<delay>`` is ``delay_seconds`` or ``delay_ms``.  NULL, zero and negative
     delays drop out.
     """
@@ -127,7 +127,7 @@ def kept_pairs(
     delay = pair_delay(precision).cast("bigint")
     pairs = accepted_pairs(posts, owned_only=True, question_columns=question_columns)
     return pairs.select(
-        "question_id", "answer_id", "owneruserid", "a_ms", delay.alias(name), *question_columns
+        "question_id", "answer_id", "owneruserid", "q_ms", "a_ms", delay.alias(name), *question_columns
     ).where(
         F.col(name) > F.lit(min_delay_seconds * scale)
     )

@@ -24,7 +24,7 @@ q AS (SELECT id AS question_id, acceptedanswerid, ms AS q_ms, tags FROM p WHERE
 a AS (SELECT id AS answer_id, owneruserid, ms AS a_ms FROM p WHERE posttypeid = 2),
 pairs AS (SELECT question_id, answer_id, owneruserid, q_ms, a_ms, tags
           FROM q JOIN a ON q.acceptedanswerid = a.answer_id),
-kept AS (SELECT question_id, answer_id, owneruserid, a_ms, tags,
+kept AS (SELECT question_id, answer_id, owneruserid, q_ms, a_ms, tags,
                 a_ms // 1000 - q_ms // 1000 AS delay_seconds
          FROM pairs WHERE owneruserid IS NOT NULL AND a_ms // 1000 - q_ms // 1000 > 18),
 kept_ms AS (SELECT question_id, answer_id, owneruserid, a_ms, a_ms - q_ms AS delay_ms
@@ -185,6 +185,13 @@ SELECT month, CAST(rank AS INTEGER) AS rank, owneruserid, answers_count, mean_ti
 ) WHERE rank <= 10
 """
 
+DELAY_BY_QUESTION_HOUR = _PAIRS + """
+SELECT CAST(hour(make_timestamp(q_ms * 1000)) AS INTEGER) AS hour, count(*) AS pairs,
+       count(DISTINCT owneruserid) AS owners,
+       CAST(sum(delay_seconds) AS DOUBLE) / (60 * count(*)) AS mean_time_delta
+FROM kept GROUP BY 1
+"""
+
 DELAY_HISTOGRAM = _PAIRS + """
 , buckets(lower_seconds, upper_seconds) AS (
   VALUES (18, 60), (60, 300), (300, 900), (900, 3600), (3600, 86400), (86400, 604800), (604800, NULL)

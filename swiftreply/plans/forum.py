@@ -239,6 +239,11 @@ def monthly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.monthly_leaderboard(read_posts(spark, data_dir))
 
 
+def delay_by_question_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept pairs, answerers and mean delay by UTC hour of day the question was asked."""
+    return distribution.delay_by_question_hour(read_posts(spark, data_dir))
+
+
 def leaderboard_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fastest accepted answerers within each question tag."""
     return tags.leaderboard_by_tag(read_posts(spark, data_dir))

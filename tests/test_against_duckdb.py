@@ -38,6 +38,7 @@ CASES = {
     "post_type_counts": (forum.post_type_counts, expected_sql.POST_TYPE_COUNTS, None),
     "monthly_owner_stats": (forum.monthly_owner_stats, expected_sql.MONTHLY_OWNER_STATS, None),
     "monthly_leaderboard": (forum.monthly_leaderboard, expected_sql.MONTHLY_LEADERBOARD, None),
+    "delay_by_question_hour": (forum.delay_by_question_hour, expected_sql.DELAY_BY_QUESTION_HOUR, None),
     "delay_histogram": (forum.delay_histogram, expected_sql.DELAY_HISTOGRAM, ("lower_seconds",)),
     "leaderboard_by_tag": (forum.leaderboard_by_tag, expected_sql.LEADERBOARD_BY_TAG, None),
     "tag_delay_stats": (forum.tag_delay_stats, expected_sql.TAG_DELAY_STATS, None),
