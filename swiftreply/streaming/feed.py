@@ -132,8 +132,13 @@ def hourly_arrivals(spark: SparkSession, feed: DataFrame, target: str, checkpoin
 # --- jobs over a data folder ------------------------------------------------------------
 
 
+# Layout of the state and tables a job keeps between runs; a change to it gets new folders,
+# so a stream never resumes from a checkpoint written with another layout.
+STATE_LAYOUT = "layout1"
+
+
 def _folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    return work_path(spark, "feed", job, input_key(data_dir))
+    return work_path(spark, "feed", STATE_LAYOUT, job, input_key(data_dir))
 
 
 def _latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,3 +49,20 @@ def test_dump_job_over_text_files(spark, scratch_dir):
     from_files = dump_job.rank_from_dump_files(spark, str(posts), str(users), f"{scratch_dir}/xml_out")
     from_tables = dump_job.leaderboard_from_dump(spark, folder)
     assert_same_rows(spark_rows(from_files)[1], spark_rows(from_tables)[1], order_by=[0, 1])
+
+
+def test_command_line(spark, scratch_dir, capsys):
+    from swiftreply.__main__ import jobs, main
+
+    assert {"leaderboard_sql", "dump_to_tables", "leaderboard_feed"} <= set(jobs())
+    main(["--list"])
+    assert "tag_delay_stats" in capsys.readouterr().out
+    folder = str(data_root() / "sf0.001")
+    main(["leaderboard_top20", folder, "--show", "3"])
+    assert "owneruserid" in capsys.readouterr().out
+    posts, users = Path(scratch_dir) / "cli" / "posts", Path(scratch_dir) / "cli" / "users"
+    _write_dump_files(spark, folder, dump.POSTS, posts)
+    _write_dump_files(spark, folder, dump.USERS, users)
+    main(["rank-dumps", str(posts), str(users), f"{scratch_dir}/cli_out"])
+    assert "ranked" in capsys.readouterr().out
+    assert list((Path(scratch_dir) / "cli_out" / "ranking").glob("part-*"))
