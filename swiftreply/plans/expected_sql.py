@@ -256,3 +256,111 @@ SELECT post_id, arrived_at, make_timestamp(ms * 1000) AS created_at,
        CAST(floor((epoch_us(arrived_at) - ms * 1000) / 1000000) AS BIGINT) AS late_seconds
 FROM f WHERE ms IS NOT NULL AND epoch_us(arrived_at) - ms * 1000 > CAST(3600 AS BIGINT) * 1000000
 """
+
+
+# --- XML dumps ---------------------------------------------------------------------
+# Attributes are peeled one pair at a time from the start of the rest of the line (a recursive
+# scan), a repeated name keeps its later value, then each line gets its reject reason.
+
+
+def _strict(column: str, kind: str) -> str:
+    return f"CASE WHEN regexp_full_match({column}, '-?[0-9]+') THEN TRY_CAST({column} AS {kind}) END"
+
+
+_DUMP_FIELDS = {
+    "Id": "a_id", "PostTypeId": "a_type", "AcceptedAnswerId": "a_accepted", "CreationDate": "a_created",
+    "OwnerUserId": "a_owner", "DisplayName": "a_name", "Reputation": "a_reputation",
+}
+
+_PICKS = ",\n    ".join(f"max(a.value) FILTER (WHERE a.name = '{k}') AS {v}" for k, v in _DUMP_FIELDS.items())
+
+_DUMP = r"""
+WITH RECURSIVE raw AS (
+  SELECT 'post_dump' AS source, file, line_no, line FROM post_dump
+  UNION ALL
+  SELECT 'user_dump' AS source, file, line_no, line FROM user_dump
+), stripped AS (
+  SELECT source, file, line_no, line, regexp_replace(line, '^[\x{FEFF}\s]+', '') AS text FROM raw
+), row_lines AS (
+  SELECT source, file, line_no, line, substr(text, 5) AS rest FROM stripped WHERE regexp_matches(text, '^<row[ /]')
+), scan AS (
+  SELECT source, file, line_no, 0 AS pos, rest, CAST(NULL AS VARCHAR) AS name, CAST(NULL AS VARCHAR) AS value
+  FROM row_lines
+  UNION ALL
+  SELECT source, file, line_no, pos + 1,
+         substr(rest, length(regexp_extract(rest, '^\s*[\w:.-]+="[^"]*"')) + 1),
+         regexp_extract(rest, '^\s*([\w:.-]+)="', 1),
+         regexp_extract(rest, '^\s*[\w:.-]+="([^"]*)"', 1)
+  FROM scan WHERE regexp_matches(rest, '^\s*[\w:.-]+="[^"]*"')
+), attrs AS (
+  SELECT source, file, line_no, name, arg_max(value, pos) AS value
+  FROM scan WHERE pos > 0 GROUP BY source, file, line_no, name
+), wide AS (
+  SELECT r.source, r.file, r.line_no, r.line,
+    PICKS
+  FROM row_lines r LEFT JOIN attrs a ON a.source = r.source AND a.file = r.file AND a.line_no = r.line_no
+  GROUP BY r.source, r.file, r.line_no, r.line
+), typed AS (
+  SELECT source, file, line_no, line,
+         CASE WHEN NOT regexp_matches(line, '/>\s*$') THEN 'unterminated'
+              WHEN (ID) IS NULL THEN 'bad_id'
+              WHEN source = 'post_dump' AND (MS) IS NULL THEN 'bad_date' END AS reason,
+         ID AS id, TYPE AS posttypeid, ACCEPTED AS acceptedanswerid, a_created AS creationdate,
+         OWNER AS owneruserid, a_name AS displayname, REPUTATION AS reputation
+  FROM wide
+), dump_posts AS (
+  SELECT id, posttypeid, acceptedanswerid, creationdate, owneruserid, CAST(NULL AS VARCHAR) AS tags
+  FROM typed WHERE source = 'post_dump' AND reason IS NULL
+), dump_users AS (
+  SELECT id, displayname, reputation FROM typed WHERE source = 'user_dump' AND reason IS NULL
+)
+"""
+_DUMP = (
+    _DUMP.replace("PICKS", _PICKS)
+    .replace("(MS)", f"({_ms('a_created')})")
+    .replace("(ID)", f"({_strict('a_id', 'BIGINT')})")
+    .replace("ID AS id", f"{_strict('a_id', 'BIGINT')} AS id")
+    .replace("TYPE AS", f"{_strict('a_type', 'INTEGER')} AS")
+    .replace("ACCEPTED AS", f"{_strict('a_accepted', 'BIGINT')} AS")
+    .replace("OWNER AS", f"{_strict('a_owner', 'BIGINT')} AS")
+    .replace("REPUTATION AS", f"{_strict('a_reputation', 'INTEGER')} AS")
+)
+
+_DUMP_PAIRS = _DUMP + _pairs_prefix("dump_posts").replace("WITH p AS", ", p AS", 1)
+
+DUMP_POSTS = _DUMP + "SELECT id, posttypeid, acceptedanswerid, creationdate, owneruserid FROM dump_posts"
+
+DUMP_USERS = _DUMP + "SELECT id, displayname, reputation FROM dump_users"
+
+DUMP_REJECTS = _DUMP + "SELECT source, file, line_no, reason, line FROM typed WHERE reason IS NOT NULL"
+
+DUMP_REJECT_SUMMARY = _DUMP + (
+    "SELECT source, reason, count(*) AS lines FROM typed WHERE reason IS NOT NULL GROUP BY source, reason"
+)
+
+DUMP_DUPLICATE_IDS = _DUMP + (
+    "SELECT source, id, count(*) AS lines FROM typed WHERE reason IS NULL GROUP BY source, id HAVING count(*) >= 2"
+)
+
+DELAYS_FROM_DUMP = _DUMP_PAIRS + "SELECT owneruserid, delay_ms FROM kept_ms"
+
+DELAYS_WITH_USERS = _DUMP_PAIRS + """
+SELECT k.owneruserid, k.delay_ms, u.displayname FROM kept_ms k JOIN dump_users u ON u.id = k.owneruserid
+"""
+
+LEADERBOARD_FROM_DUMP = _DUMP_PAIRS + """
+, stats AS (
+  SELECT owneruserid, CAST(sum(delay_ms) AS DOUBLE) / (60000 * count(*)) AS mean_time_delta, count(*) AS answers_count
+  FROM kept_ms GROUP BY owneruserid HAVING count(*) >= 2
+)
+SELECT s.mean_time_delta, s.owneruserid, u.displayname, s.answers_count
+FROM stats s JOIN dump_users u ON u.id = s.owneruserid
+ORDER BY s.mean_time_delta, s.owneruserid
+"""
+
+DUMP_TO_TABLES = _DUMP + """
+SELECT CASE source WHEN 'post_dump' THEN 'posts' ELSE 'users' END AS table_name,
+       count(*) FILTER (WHERE reason IS NULL) AS rows_written,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS lines_rejected
+FROM typed GROUP BY source
+"""

@@ -4,7 +4,7 @@ import pytest
 
 from helpers import assert_same_rows, duckdb_result, spark_rows
 from conftest import data_root
-from swiftreply.plans import expected_sql, forum
+from swiftreply.plans import dump_job, expected_sql, forum
 from swiftreply.streaming import feed
 
 # job, statement, the columns whose sequence is part of the result
@@ -42,6 +42,17 @@ CASES = {
     "delay_histogram": (forum.delay_histogram, expected_sql.DELAY_HISTOGRAM, ("lower_seconds",)),
     "leaderboard_by_tag": (forum.leaderboard_by_tag, expected_sql.LEADERBOARD_BY_TAG, None),
     "tag_delay_stats": (forum.tag_delay_stats, expected_sql.TAG_DELAY_STATS, None),
+    "dump_posts": (dump_job.dump_posts, expected_sql.DUMP_POSTS, None),
+    "dump_users": (dump_job.dump_users, expected_sql.DUMP_USERS, None),
+    "dump_rejects": (dump_job.dump_rejects, expected_sql.DUMP_REJECTS, None),
+    "dump_reject_summary": (dump_job.dump_reject_summary, expected_sql.DUMP_REJECT_SUMMARY, None),
+    "dump_duplicate_ids": (dump_job.dump_duplicate_ids, expected_sql.DUMP_DUPLICATE_IDS, None),
+    "delays_from_dump": (dump_job.delays_from_dump, expected_sql.DELAYS_FROM_DUMP, None),
+    "staged_delays": (dump_job.staged_delays, expected_sql.DELAYS_FROM_DUMP, None),
+    "delays_with_users": (dump_job.delays_with_users, expected_sql.DELAYS_WITH_USERS, None),
+    "leaderboard_from_dump": (dump_job.leaderboard_from_dump, expected_sql.LEADERBOARD_FROM_DUMP,
+                              ("mean_time_delta", "owneruserid")),
+    "dump_to_tables": (dump_job.dump_to_tables, expected_sql.DUMP_TO_TABLES, None),
     "feed_upsert_posts": (feed.feed_upsert_posts, expected_sql.FEED_UPSERT_POSTS, None),
     "feed_response_delays": (feed.feed_response_delays, expected_sql.FEED_RESPONSE_DELAYS, None),
     "feed_daily_delays": (feed.feed_daily_delays, expected_sql.FEED_DAILY_DELAYS, None),
