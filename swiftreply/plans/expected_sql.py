@@ -364,3 +364,11 @@ SELECT CASE source WHEN 'post_dump' THEN 'posts' ELSE 'users' END AS table_name,
        count(*) FILTER (WHERE reason IS NOT NULL) AS lines_rejected
 FROM typed GROUP BY source
 """
+
+DUMP_ATTRIBUTES = _DUMP + """
+SELECT r.source, r.file, r.line_no,
+       COALESCE(map_from_entries(list({'key': a.name, 'value': a.value}) FILTER (WHERE a.name IS NOT NULL)),
+                MAP {}::MAP(VARCHAR, VARCHAR)) AS attrs
+FROM row_lines r LEFT JOIN attrs a ON a.source = r.source AND a.file = r.file AND a.line_no = r.line_no
+GROUP BY r.source, r.file, r.line_no
+"""

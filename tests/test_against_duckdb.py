@@ -42,6 +42,7 @@ CASES = {
     "delay_histogram": (forum.delay_histogram, expected_sql.DELAY_HISTOGRAM, ("lower_seconds",)),
     "leaderboard_by_tag": (forum.leaderboard_by_tag, expected_sql.LEADERBOARD_BY_TAG, None),
     "tag_delay_stats": (forum.tag_delay_stats, expected_sql.TAG_DELAY_STATS, None),
+    "dump_attributes": (dump_job.dump_attributes, expected_sql.DUMP_ATTRIBUTES, None),
     "dump_posts": (dump_job.dump_posts, expected_sql.DUMP_POSTS, None),
     "dump_users": (dump_job.dump_users, expected_sql.DUMP_USERS, None),
     "dump_rejects": (dump_job.dump_rejects, expected_sql.DUMP_REJECTS, None),
