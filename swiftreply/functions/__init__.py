@@ -1,15 +1,13 @@
 """Column expressions shared by every job; all are built-in Spark functions."""
 
-from .dates import day_of, epoch_ms, epoch_seconds, is_valid_date, month_of, parse_date, utc_day, utc_month
+from .dates import epoch_ms, epoch_seconds, is_valid_date, parse_date, utc_day, utc_month
 from .numbers import strict_int, strict_long
 from .text import plain_double, tag_list, tsv_text
 
 __all__ = [
-    "day_of",
     "epoch_ms",
     "epoch_seconds",
     "is_valid_date",
-    "month_of",
     "parse_date",
     "utc_day",
     "utc_month",

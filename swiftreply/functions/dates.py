@@ -48,22 +48,6 @@ def is_valid_date(text) -> Column:
     return parse_date(text).isNotNull()
 
 
-def month_of(text) -> Column:
-    """``yyyy-MM`` of a well-formed UTC date text, else NULL.
-
-    The text already is UTC, so the month is read off it directly; no time zone
-    conversion can shift it.
-    """
-    text = _col(text)
-    return F.when(is_valid_date(text), F.substring(text, 1, 7))
-
-
-def day_of(text) -> Column:
-    """UTC calendar date of a well-formed date text, else NULL."""
-    text = _col(text)
-    return F.when(is_valid_date(text), F.to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
-
-
 _MS_PER_DAY = 86400000
 
 

@@ -174,20 +174,6 @@ def compact(parsed: DataFrame, source: str, fields=None) -> DataFrame:
     )
 
 
-def posts_table(parsed_posts: DataFrame) -> DataFrame:
-    """Accepted post lines typed as the catalog ``posts`` table (every catalog column)."""
-    return accepted(parsed_posts).select(
-        *_typed(F.col("attrs"), schemas.POSTS_SCHEMA, schemas.POSTS_SCHEMA.fieldNames())
-    )
-
-
-def users_table(parsed_users: DataFrame) -> DataFrame:
-    """Accepted user lines typed as the catalog ``users`` table (every catalog column)."""
-    return accepted(parsed_users).select(
-        *_typed(F.col("attrs"), schemas.USERS_SCHEMA, schemas.USERS_SCHEMA.fieldNames())
-    )
-
-
 def read_dump_files(spark: SparkSession, paths) -> DataFrame:
     """Raw dump text files as ``file, line_no, line``, ready for :func:`parse_lines`."""
     return numbered_lines(spark, paths)

@@ -56,11 +56,6 @@ def register_catalog(spark: SparkSession, folder: str, names=("posts", "users"))
         read_table(spark, folder, name).createOrReplaceTempView(name)
 
 
-def catalog_table(spark: SparkSession, name: str) -> DataFrame:
-    """A table from the session catalog, every row and column as stored."""
-    return spark.table(name)
-
-
 def users_projection(users: DataFrame) -> DataFrame:
     """The ranking's user fields: id, display name and reputation, values unchanged."""
     return users.select("id", "displayname", "reputation")
