@@ -42,9 +42,9 @@ def delay_histogram(posts: DataFrame, edges=HISTOGRAM_EDGES, min_delay_seconds:
     """Kept pairs and distinct owners per delay bucket, every bucket present.
 
     Output: ``lower_seconds, upper_seconds, pairs, owners``.  Delays are
-    assigned to a bucket by a CASE expression on the scan side; the per-bucket
-    result is then right-joined to the fixed bucket table (a handful of rows,
-    broadcast) so empty buckets appear with zeros.
+    assigned to a bucket by a CASE expression on the scan side; the fixed bucket
+    table is then left-joined to the per-bucket result (at most one row per
+    bucket, broadcast) so empty buckets appear with zeros.
     """
     spark = posts.sparkSession
     d = F.col("delay_seconds")
@@ -57,8 +57,8 @@ def delay_histogram(posts: DataFrame, edges=HISTOGRAM_EDGES, min_delay_seconds:
     )
     per_owner = bucketed.groupBy("lower_seconds", "owneruserid").agg(F.count("*").alias("_n"))
     stats = per_owner.groupBy("lower_seconds").agg(F.sum("_n").alias("pairs"), F.count("*").alias("owners"))
-    buckets = F.broadcast(histogram_buckets(spark, edges))
-    out = buckets.join(stats, "lower_seconds", "left")
+    # The statistics hold at most one row per bucket, so they are the side to broadcast.
+    out = histogram_buckets(spark, edges).join(F.broadcast(stats), "lower_seconds", "left")
     return out.select(
         "lower_seconds",
         "upper_seconds",
