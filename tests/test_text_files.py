@@ -66,3 +66,14 @@ def test_command_line(spark, scratch_dir, capsys):
     main(["rank-dumps", str(posts), str(users), f"{scratch_dir}/cli_out"])
     assert "ranked" in capsys.readouterr().out
     assert list((Path(scratch_dir) / "cli_out" / "ranking").glob("part-*"))
+
+
+def test_same_file_name_in_two_folders(spark, scratch_dir):
+    # Two made-up files with one name in different folders keep separate line counters.
+    a, b = Path(scratch_dir) / "same" / "a", Path(scratch_dir) / "same" / "b"
+    a.mkdir(parents=True)
+    b.mkdir(parents=True)
+    (a / "Posts.xml").write_text("one\ntwo\n", encoding="utf-8")
+    (b / "Posts.xml").write_text("three\n", encoding="utf-8")
+    got = sorted(spark_rows(numbered_lines(spark, [str(a), str(b)]))[1])
+    assert got == [("Posts.xml", 1, "one"), ("Posts.xml", 1, "three"), ("Posts.xml", 2, "two")]
