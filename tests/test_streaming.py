@@ -96,3 +96,17 @@ def test_owner_contributions_match_pairs():
                 c[0] += 1
                 c[1] += a - t
     assert got == expected
+
+
+def test_upsert_rewrites_only_touched_partitions(spark, scratch_dir):
+    from swiftreply.sinks.upsert import id_range
+
+    target = f"{scratch_dir}/ranges"
+    schema = "post_id bigint, version int, title string"
+    # Made-up rows in three id ranges of width 10.
+    first = spark.createDataFrame([(1, 1, "a"), (15, 1, "b"), (25, 1, "c"), (25, 2, "c2")], schema)
+    upsert_latest(first, target, "post_id", "version", partition=id_range("post_id", 10))
+    second = spark.createDataFrame([(15, 3, "b3"), (16, 1, "new"), (25, 1, "stale")], schema)
+    upsert_latest(second, target, "post_id", "version", partition=id_range("post_id", 10))
+    got = sorted(tuple(r) for r in read_upserted(spark, target).select("post_id", "version", "title").collect())
+    assert got == [(1, 1, "a"), (15, 3, "b3"), (16, 1, "new"), (25, 2, "c2")]
