@@ -134,7 +134,7 @@ def hourly_arrivals(spark: SparkSession, feed: DataFrame, target: str, checkpoin
 
 # Layout of the state and tables a job keeps between runs; a change to it gets new folders,
 # so a stream never resumes from a checkpoint written with another layout.
-STATE_LAYOUT = "layout1"
+STATE_LAYOUT = "layout2"
 
 
 def _folder(spark: SparkSession, job: str, data_dir: str) -> str:

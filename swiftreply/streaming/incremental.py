@@ -7,8 +7,9 @@ connected by Parquet file sinks:
    arrives, the post's old role is retracted and its new role inserted: a
    question contributes to the pairs of its accepted answer id, an answer to
    the pairs of its own id.  Older or repeated versions change nothing.
-2. **Pair statistics per join key** (state keyed by answer id: the questions
-   accepting it and the answer rows with that id, usually one of each).  For
+2. **Pair statistics per join key** (state keyed by answer id and a salt: the
+   questions accepting it, spread over the salts, and the answer rows with that
+   id, copied into every salt).  For
    every change, the key's contribution to each owner -- number of pairs more
    than the minimum delay apart and their delay sum -- is computed before and
    after, and only the difference is emitted.  Contributions come from sorted
@@ -48,6 +49,9 @@ PAIR_STATE = "q_ids array<long>, q_t array<long>, a_ids array<long>, a_owner arr
 
 _EVENT_COLUMNS = ["join_key", "role", "post_id", "seq", "sign", "t", "owner"]
 
+# State groups per answer id in the pair step.
+PAIR_SALTS = 8
+
 # The per-key functions below run in Python workers; shipping this module by
 # value spares the executors from having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -165,12 +169,15 @@ def rank_from_feed_incrementally(
     min_delay_seconds: int = response.MIN_DELAY_SECONDS,
     min_answers: int = response.MIN_ANSWERS,
     available_now: bool = True,
+    salts: int = PAIR_SALTS,
 ) -> None:
     """Run the three steps over ``feed`` with state and outputs under ``folder``.
 
     ``folder/owners`` holds running per-owner totals and ``folder/ranking`` the
     published ranking (second precision).  With ``available_now`` each step
     processes what is available and stops; otherwise they keep running.
+    ``salts`` splits each answer id's state into that many groups (answers are
+    replicated into each); it must stay the same for the life of the checkpoint.
     """
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     posts = feed.select("post_id", "version", "posttypeid", "acceptedanswerid", "owneruserid",
@@ -186,7 +193,15 @@ def rank_from_feed_incrementally(
     if available_now and not path_exists(spark, f"{folder}/events"):
         return  # nothing has arrived yet
     event_stream = spark.readStream.schema(EVENT_SCHEMA).parquet(f"{folder}/events")
-    deltas = event_stream.groupBy("join_key").applyInPandasWithState(
+    # Salting: a question goes to one of ``salts`` groups of its key, an answer to all of them, so
+    # each (question, answer) combination is counted in exactly one group and a key accepted by a
+    # very large number of questions is spread over ``salts`` state groups.
+    salt = F.explode(
+        F.when(F.col("role") == "Q", F.array(F.pmod(F.col("post_id"), F.lit(salts))))
+        .otherwise(F.sequence(F.lit(0), F.lit(salts - 1)))
+    )
+    event_stream = event_stream.select("*", salt.alias("salt"))
+    deltas = event_stream.groupBy("join_key", "salt").applyInPandasWithState(
         pair_deltas(min_delay_seconds), DELTA_SCHEMA, PAIR_STATE, "append", GroupStateTimeout.NoTimeout
     )
     q2 = (deltas.writeStream.format("parquet").option("path", f"{folder}/deltas")

@@ -110,3 +110,32 @@ def test_upsert_rewrites_only_touched_partitions(spark, scratch_dir):
     upsert_latest(second, target, "post_id", "version", partition=id_range("post_id", 10))
     got = sorted(tuple(r) for r in read_upserted(spark, target).select("post_id", "version", "title").collect())
     assert got == [(1, 1, "a"), (15, 3, "b3"), (16, 1, "new"), (25, 2, "c2")]
+
+
+def test_incremental_ranking_hot_answer_id(spark, scratch_dir):
+    import datetime as dt
+
+    from swiftreply.operators import response
+    from swiftreply.sinks import newest_per_key
+
+    # Made-up feed: 300 questions all accepting answer 10000 (owner 7), some edited later, plus a
+    # second answer by owner 8 that some questions switch to.
+    base = dt.datetime(2021, 3, 1)
+    rows = [(base, 10000, 1, 2, None, None, "2021-03-01T12:00:00.000", 7, 0, None, None),
+            (base, 20000, 1, 2, None, None, "2021-03-01T13:00:00.000", 8, 0, None, None)]
+    for q in range(1, 301):
+        created = f"2021-03-01T{q % 12:02d}:{q % 60:02d}:00.000"
+        rows.append((base, q, 1, 1, None, 10000, created, 1, 0, "t", "<x>"))
+        if q % 3 == 0:
+            rows.append((base + dt.timedelta(hours=1), q, 2, 1, None, 20000, created, 1, 0, "t", "<x>"))
+    schema = ("arrived_at timestamp, post_id bigint, version int, posttypeid int, parentid bigint, "
+              "acceptedanswerid bigint, creationdate string, owneruserid bigint, score int, title string, tags string")
+    incoming = f"{scratch_dir}/hot_incoming"
+    spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(incoming)
+    users = spark.createDataFrame([(7, "seven", 1), (8, "eight", 2)], "id bigint, displayname string, reputation int")
+    out = f"{scratch_dir}/hot_out"
+    incremental.rank_from_feed_incrementally(spark, feed.read_feed(spark, incoming), users, out, salts=4)
+    got = [tuple(r) for r in incremental.published_ranking(spark, out).collect()]
+    newest = newest_per_key(spark.read.parquet(incoming), "post_id", "version")
+    expected = [tuple(r) for r in response.ranking(feed.feed_as_posts(newest), users).collect()]
+    assert got == expected and len(got) == 2
