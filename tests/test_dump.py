@@ -164,3 +164,25 @@ def test_load_dumps_summary(spark, scratch_dir):
     assert typed.schema["id"].dataType.simpleString() == "bigint"
     assert typed.schema["score"].dataType.simpleString() == "int"
     assert typed.where(F.col("body").contains("&lt;")).count() > 0  # text kept raw
+
+
+def test_loaded_tables_match_model_column_by_column(spark, scratch_dir):
+    from swiftreply import schemas
+
+    d = str(data_root() / "odd")
+    out = f"{scratch_dir}/load_columns"
+    dump_job.load_dumps(spark, read_table(spark, d, dump.POSTS), read_table(spark, d, dump.USERS), out).collect()
+    for table, source, schema in (("posts", dump.POSTS, schemas.POSTS_SCHEMA), ("users", dump.USERS, schemas.USERS_SCHEMA)):
+        expected = []
+        for _, _, _, a, r in model.parsed(_lines(spark, "odd", source), source):
+            if r is not None:
+                continue
+            row = []
+            for field in schema.fields:
+                raw = a.get(schemas.dump_attribute(field.name))
+                kind = field.dataType.typeName()
+                row.append(model.as_int(raw) if kind == "long" else model.as_int(raw, 32) if kind == "integer" else raw)
+            expected.append(tuple(row))
+        got = spark.read.parquet(f"{out}/{table}")
+        assert got.schema == schema
+        assert_same_rows(spark_rows(got)[1], expected)
