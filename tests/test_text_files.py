@@ -77,3 +77,27 @@ def test_same_file_name_in_two_folders(spark, scratch_dir):
     (b / "Posts.xml").write_text("three\n", encoding="utf-8")
     got = sorted(spark_rows(numbered_lines(spark, [str(a), str(b)]))[1])
     assert got == [("Posts.xml", 1, "one"), ("Posts.xml", 1, "three"), ("Posts.xml", 2, "two")]
+
+
+@pytest.mark.parametrize("codec", ["gz", "bz2"])
+def test_numbered_lines_compressed(spark, scratch_dir, codec):
+    import bz2
+    import gzip
+
+    rows = sorted((r["file"], r["line_no"], r["line"])
+                  for r in read_table(spark, str(data_root() / "sf0.1"), dump.POSTS).collect())
+    folder = Path(scratch_dir) / f"compressed_{codec}"
+    folder.mkdir(parents=True)
+    text = ("\n".join(line for _, _, line in rows) + "\n").encode("utf-8")
+    opener = gzip.open if codec == "gz" else bz2.open
+    with opener(folder / f"Posts.xml.{codec}", "wb") as fh:
+        fh.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        if codec == "bz2":  # bzip2 is splittable: the file is read in several splits
+            assert spark.read.text(str(folder)).rdd.getNumPartitions() > 1
+        got = sorted(spark_rows(numbered_lines(spark, str(folder)))[1], key=lambda r: r[1])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = [(f"Posts.xml.{codec}", n, line.removeprefix("﻿") if n == 1 else line) for _, n, line in rows]
+    assert got == expected
