@@ -62,18 +62,40 @@ def _last_of_each(names: Column, values: Column) -> Column:
                              F.transform(first, lambda i: F.element_at(rv, i)))
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Lines in at least as many partitions as the cluster has task slots.
+# Input bytes worth one parse task when a dump arrives in too few partitions.
+SPREAD_BYTES = 128 * 1024
+
+
+def _estimated_bytes(df: DataFrame) -> int | None:
+    """Spark's size estimate of a plan (the file sizes for a plain scan), if it has one."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
 
-    Parsing is CPU-bound.  A dump stored in a few unsplittable units (one
-    Parquet row group, one compressed file) would otherwise parse in a few
-    tasks; those few are redistributed round-robin.  Inputs that already have
-    enough partitions -- every large dump -- are left as they are, unshuffled.
+def spread(lines: DataFrame) -> DataFrame:
+    """Lines in enough partitions to parse in parallel.
+
+    Parsing is CPU-bound.  An input smaller than one wave of full-size splits
+    (fewer bytes than task slots times ``spark.sql.files.maxPartitionBytes``) may
+    sit in a few unsplittable units -- one Parquet row group, one compressed
+    file -- and parse in a few tasks; it is redistributed round-robin into about
+    one partition per ``SPREAD_BYTES``, at most one per task slot.  Larger
+    inputs already split into a partition per slot and are left unshuffled.
     """
-    slots = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= slots:
+    spark = lines.sparkSession
+    size = _estimated_bytes(lines)
+    if size is None:
+        return lines
+    slots = spark.sparkContext.defaultParallelism
+    split = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes")
+    )
+    if size >= slots * split:
         return lines
-    return lines.repartition(slots)
+    target = min(slots, size // SPREAD_BYTES)
+    return lines.repartition(target) if target > 1 else lines
 
 
 def parse_lines(lines: DataFrame, source: str) -> DataFrame:
