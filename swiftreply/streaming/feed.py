@@ -117,8 +117,12 @@ def hourly_arrivals(spark: SparkSession, feed: DataFrame, target: str, checkpoin
     """
     if lateness:
         feed = feed.withWatermark("arrived_at", lateness)
-    counts = feed.groupBy(F.window("arrived_at", "1 hour").start.alias("window_start"), KEY).agg(
-        F.count("*").alias("deliveries")
+    # Grouping by the window itself (not its start) keeps the event-time marker that lets a
+    # watermark evict finished hours.
+    counts = (
+        feed.groupBy(F.window("arrived_at", "1 hour").alias("_window"), KEY)
+        .agg(F.count("*").alias("deliveries"))
+        .select(F.col("_window.start").alias("window_start"), KEY, "deliveries")
     )
     # Partition by UTC day of the window, a pure function of the key whatever the session zone.
     day = utc_day(F.unix_millis(F.col("window_start")))
@@ -134,7 +138,7 @@ def hourly_arrivals(spark: SparkSession, feed: DataFrame, target: str, checkpoin
 
 # Layout of the state and tables a job keeps between runs; a change to it gets new folders,
 # so a stream never resumes from a checkpoint written with another layout.
-STATE_LAYOUT = "layout2"
+STATE_LAYOUT = "layout3"
 
 
 def _folder(spark: SparkSession, job: str, data_dir: str) -> str:

@@ -139,3 +139,14 @@ def test_incremental_ranking_hot_answer_id(spark, scratch_dir):
     newest = newest_per_key(spark.read.parquet(incoming), "post_id", "version")
     expected = [tuple(r) for r in response.ranking(feed.feed_as_posts(newest), users).collect()]
     assert got == expected and len(got) == 2
+
+
+def test_hourly_arrivals_with_lateness_bound(spark, scratch_dir):
+    folder = "sf0.01"
+    incoming, target, ckpt = f"{scratch_dir}/hourly_in", f"{scratch_dir}/hourly_table", f"{scratch_dir}/hourly_ckpt"
+    read_table(spark, str(data_root() / folder), "post_feed").write.mode("overwrite").parquet(incoming)
+    feed.hourly_arrivals(spark, feed.read_feed(spark, incoming), target, ckpt, lateness="48 hours")
+    per_post = read_upserted(spark, target)
+    got = per_post.groupBy("window_start").agg(F.sum("deliveries").alias("deliveries"), F.count("*").alias("posts"))
+    _, expected = duckdb_result(data_root() / folder, expected_sql.FEED_ARRIVALS_HOURLY)
+    assert_same_rows(spark_rows(got)[1], expected)
