@@ -9,6 +9,7 @@ never writes to a machine-local path.
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 import tempfile
 
@@ -83,3 +84,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+@contextlib.contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None):
+    """Run a block (such as starting a stream) with ``spark.sql.shuffle.partitions`` set to ``n``.
+
+    A streaming query copies the session settings when it starts and fixes its
+    number of state partitions in the checkpoint on the first start, so the
+    setting only needs to hold while the query is started.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def partitions_for(spark: SparkSession, df, bytes_per_partition: int) -> int:
+    """About one partition per ``bytes_per_partition`` of ``df``'s estimated input, at most the session's
+    ``spark.sql.shuffle.partitions`` and at least one."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return most
+    return max(1, min(most, size // bytes_per_partition))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from ..functions import parse_date, utc_day
 from ..operators import response
 from ..schemas import FEED_SCHEMA
-from ..session import input_key, is_directory, work_path
+from ..session import input_key, is_directory, partitions_for, shuffle_partitions, work_path
 from ..sinks import read_upserted, upsert_latest
 from ..sources.tables import read_table, read_users, table_path
 from .incremental import published_ranking, rank_from_feed_incrementally
@@ -65,14 +65,28 @@ def feed_as_posts(latest: DataFrame) -> DataFrame:
     )
 
 
-def _run(stream: DataFrame, batch_fn, checkpoint: str, output_mode: str = "append") -> None:
-    query = (
-        stream.writeStream.foreachBatch(batch_fn)
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+# Feed bytes per state partition when a stream first starts (see ``state_partitions``).
+STATE_BYTES = 4 * 1024 * 1024
+
+
+def state_partitions(spark: SparkSession, path: str) -> int:
+    """State partitions for a stream over the feed at ``path``, sized from its files when it first starts.
+
+    About one per ``STATE_BYTES`` of feed, at most ``spark.sql.shuffle.partitions``.
+    Spark keeps the number in the checkpoint, so later runs keep it as the feed grows.
+    """
+    return partitions_for(spark, spark.read.schema(FEED_SCHEMA).parquet(path), STATE_BYTES)
+
+
+def _run(stream: DataFrame, batch_fn, checkpoint: str, output_mode: str = "append", partitions: int | None = None) -> None:
+    with shuffle_partitions(stream.sparkSession, partitions):
+        query = (
+            stream.writeStream.foreachBatch(batch_fn)
+            .outputMode(output_mode)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
 
 
@@ -103,7 +117,7 @@ def rank_from_feed(spark: SparkSession, feed: DataFrame, users: DataFrame, folde
 
 
 def hourly_arrivals(spark: SparkSession, feed: DataFrame, target: str, checkpoint: str,
-                    lateness: str | None = None) -> None:
+                    lateness: str | None = None, partitions: int | None = None) -> None:
     """Maintain exact deliveries per (arrival hour, post) at ``target``.
 
     A streaming aggregation keeps the running count per hour and post in its
@@ -113,7 +127,8 @@ def hourly_arrivals(spark: SparkSession, feed: DataFrame, target: str, checkpoin
     With ``lateness`` (e.g. ``"6 hours"``), a watermark on ``arrived_at`` lets
     Spark drop the state of hours older than that, bounding state size; a
     message delivered later than the bound would then be ignored.  Without it
-    (the default) nothing is ever dropped.
+    (the default) nothing is ever dropped.  ``partitions`` sets the number of
+    state partitions on the first start (default: ``spark.sql.shuffle.partitions``).
     """
     if lateness:
         feed = feed.withWatermark("arrived_at", lateness)
@@ -130,7 +145,7 @@ def hourly_arrivals(spark: SparkSession, feed: DataFrame, target: str, checkpoin
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert_latest(batch, target, ["window_start", KEY], "deliveries", partition=day)
 
-    _run(counts, apply, checkpoint, output_mode="update")
+    _run(counts, apply, checkpoint, output_mode="update", partitions=partitions)
 
 
 # --- jobs over a data folder ------------------------------------------------------------
@@ -178,16 +193,18 @@ def leaderboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     micro-batch costs in proportion to what changed; a rerun resumes the streams.
     """
     folder = _folder(spark, "leaderboard", data_dir)
-    stream = read_feed(spark, table_path(data_dir, "post_feed"))
-    rank_from_feed_incrementally(spark, stream, read_users(spark, data_dir), folder)
+    path = table_path(data_dir, "post_feed")
+    rank_from_feed_incrementally(spark, read_feed(spark, path), read_users(spark, data_dir), folder,
+                                 partitions=state_partitions(spark, path))
     return published_ranking(spark, folder)
 
 
 def feed_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries and distinct posts per UTC hour of arrival, from the streaming counts."""
     folder = _folder(spark, "hourly", data_dir)
-    feed = read_feed(spark, table_path(data_dir, "post_feed"))
-    hourly_arrivals(spark, feed, f"{folder}/table", f"{folder}/_checkpoint")
+    path = table_path(data_dir, "post_feed")
+    hourly_arrivals(spark, read_feed(spark, path), f"{folder}/table", f"{folder}/_checkpoint",
+                    partitions=state_partitions(spark, path))
     per_post = read_upserted(spark, f"{folder}/table")
     return per_post.groupBy("window_start").agg(
         F.sum("deliveries").alias("deliveries"), F.count("*").alias("posts")

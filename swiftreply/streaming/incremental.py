@@ -39,7 +39,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..functions import epoch_seconds
 from ..operators import response
 from ..schemas import ANSWER, QUESTION
-from ..session import path_exists
+from ..session import path_exists, shuffle_partitions
 from ..sinks import read_upserted, upsert_latest
 
 EVENT_SCHEMA = "join_key long, role string, post_id long, seq int, sign int, t long, owner long"
@@ -170,6 +170,7 @@ def rank_from_feed_incrementally(
     min_answers: int = response.MIN_ANSWERS,
     available_now: bool = True,
     salts: int = PAIR_SALTS,
+    partitions: int | None = None,
 ) -> None:
     """Run the three steps over ``feed`` with state and outputs under ``folder``.
 
@@ -178,6 +179,8 @@ def rank_from_feed_incrementally(
     processes what is available and stops; otherwise they keep running.
     ``salts`` splits each answer id's state into that many groups (answers are
     replicated into each); it must stay the same for the life of the checkpoint.
+    ``partitions`` sets the number of state partitions of each step on its first
+    start (default: ``spark.sql.shuffle.partitions``).
     """
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     posts = feed.select("post_id", "version", "posttypeid", "acceptedanswerid", "owneruserid",
@@ -185,8 +188,9 @@ def rank_from_feed_incrementally(
     events = posts.groupBy("post_id").applyInPandasWithState(
         newest_version_events, EVENT_SCHEMA, POST_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    q1 = (events.writeStream.format("parquet").option("path", f"{folder}/events")
-          .option("checkpointLocation", f"{folder}/_checkpoints/events").trigger(**trigger).start())
+    with shuffle_partitions(spark, partitions):
+        q1 = (events.writeStream.format("parquet").option("path", f"{folder}/events")
+              .option("checkpointLocation", f"{folder}/_checkpoints/events").trigger(**trigger).start())
     if available_now:
         _await(q1)
 
@@ -204,8 +208,9 @@ def rank_from_feed_incrementally(
     deltas = event_stream.groupBy("join_key", "salt").applyInPandasWithState(
         pair_deltas(min_delay_seconds), DELTA_SCHEMA, PAIR_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    q2 = (deltas.writeStream.format("parquet").option("path", f"{folder}/deltas")
-          .option("checkpointLocation", f"{folder}/_checkpoints/deltas").trigger(**trigger).start())
+    with shuffle_partitions(spark, partitions):
+        q2 = (deltas.writeStream.format("parquet").option("path", f"{folder}/deltas")
+              .option("checkpointLocation", f"{folder}/_checkpoints/deltas").trigger(**trigger).start())
     if available_now:
         _await(q2)
         if not path_exists(spark, f"{folder}/deltas"):
@@ -225,8 +230,9 @@ def rank_from_feed_incrementally(
         )
         response.rank_owners(stats, users).write.mode("overwrite").parquet(ranking_path)
 
-    q3 = (totals.writeStream.foreachBatch(publish).outputMode("update")
-          .option("checkpointLocation", f"{folder}/_checkpoints/owners").trigger(**trigger).start())
+    with shuffle_partitions(spark, partitions):
+        q3 = (totals.writeStream.foreachBatch(publish).outputMode("update")
+              .option("checkpointLocation", f"{folder}/_checkpoints/owners").trigger(**trigger).start())
     if available_now:
         _await(q3)
 
