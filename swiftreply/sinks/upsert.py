@@ -5,8 +5,9 @@ partitions an update touches, using Spark's dynamic partition overwrite:
 
 1. reduce the updates to the newest row per key;
 2. read the touched partitions of the table (static partition pruning);
-3. keep the newest row per key over both and materialise it with a reliable
-   checkpoint, cutting the read of the files about to be replaced;
+3. keep the newest row per key over both, cluster it by table partition and
+   materialise it with a reliable checkpoint, cutting the read of the files
+   about to be replaced;
 4. overwrite just those partitions.
 
 By default partitions are ranges of the first key (``key div range_width``): a
@@ -64,7 +65,9 @@ def upsert_latest(updates: DataFrame, target: str, keys, version: str, partition
         merged = newest_per_key(current.unionByName(latest), keys, version)
     else:
         merged = latest
-    merged = merged.checkpoint()
+    # Cluster rows by table partition before writing (about one file per partition); adaptive
+    # execution splits a partition that is too large for one task.
+    merged = merged.hint("rebalance", PARTITION_COLUMN).checkpoint()
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
