@@ -4,10 +4,11 @@ Dates are zoneless UTC text ``yyyy-MM-dd'T'HH:mm:ss.SSS``.  Anything else --
 month 13, a space for ``T``, no or a short fraction, a trailing ``Z``, a bare
 date, empty text -- reads as NULL; nothing is rolled over or guessed.
 
-Two guards make the parse exact and independent of the session time zone:
+Two guards make the parse exact and independent of the session time zone and
+time-parser policy:
 
-* the text must have the exact shape (the Spark parser alone accepts a one- or
-  two-digit fraction for ``SSS``), and
+* the text must have the exact shape with fields in range (the Spark parser
+  alone accepts a one- or two-digit fraction for ``SSS``), and
 * a ``Z`` is appended and parsed with ``X``, so the result is an absolute UTC
   instant whatever ``spark.sql.session.timeZone`` says.
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import DATE_PATTERN
 
-_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+_SHAPE = r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}$"
 
 
 def _col(c) -> Column:

@@ -5,7 +5,7 @@
 WITH questions AS (
     SELECT id AS question_id,
            acceptedanswerid,
-           CASE WHEN creationdate RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}$'
+           CASE WHEN creationdate RLIKE '^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{3}$'
                 THEN unix_seconds(try_to_timestamp(creationdate || 'Z', 'yyyy-MM-dd''T''HH:mm:ss.SSSX'))
            END AS q_creationdate
     FROM IDENTIFIER(:posts_table)
@@ -13,7 +13,7 @@ WITH questions AS (
 ),
 answers AS (
     SELECT id AS answer_id,
-           CASE WHEN creationdate RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}$'
+           CASE WHEN creationdate RLIKE '^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{3}$'
                 THEN unix_seconds(try_to_timestamp(creationdate || 'Z', 'yyyy-MM-dd''T''HH:mm:ss.SSSX'))
            END AS a_creationdate,
            owneruserid
