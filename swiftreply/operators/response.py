@@ -213,6 +213,38 @@ def ranking(
     return rank_owners(stats, users)
 
 
+def first_answer_delays(posts: DataFrame) -> DataFrame:
+    """Per question row with answers: how soon the first answer came, and the accepted one.
+
+    Answers are posts of type 2 whose ``parentid`` is the question id.  Output:
+    ``question_id, answers`` (answer rows with that parent), ``first_answer_seconds``
+    (earliest readable answer time minus the question time, whole seconds) and
+    ``accepted_seconds`` (the same for the accepted answer row(s) with that id,
+    earliest if several; NULL when none pairs).  Answers are aggregated per
+    parent map-side before the join, so a question with very many answers is
+    one row by then.
+    """
+    t = epoch_ms("creationdate")
+    by_parent = posts.where((F.col("posttypeid") == ANSWER) & F.col("parentid").isNotNull()).groupBy(
+        F.col("parentid").alias("question_id")
+    ).agg(F.count("*").alias("answers"), F.min(t).alias("_first_ms"))
+    q = posts.where(F.col("posttypeid") == QUESTION).select(
+        F.col("id").alias("question_id"), "acceptedanswerid", t.alias("_q_ms")
+    )
+    accepted = (
+        posts.where((F.col("posttypeid") == ANSWER) & F.col("id").isNotNull())
+        .groupBy(F.col("id").alias("acceptedanswerid"))
+        .agg(F.min(t).alias("_acc_ms"))
+    )
+    joined = q.join(by_parent, "question_id").join(accepted, "acceptedanswerid", "left")
+    return joined.select(
+        "question_id",
+        "answers",
+        (whole_seconds(F.col("_first_ms")) - whole_seconds(F.col("_q_ms"))).alias("first_answer_seconds"),
+        (whole_seconds(F.col("_acc_ms")) - whole_seconds(F.col("_q_ms"))).alias("accepted_seconds"),
+    )
+
+
 def top(board: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     """First ``n`` rows of an ordered ranking; planned as a top-k, without a full sort."""
     return board.limit(n)

@@ -118,6 +118,21 @@ TSV_EXPORT = _PAIRS + _ranking("kept_ms", "delay_ms", 60000).replace(
                  CAST(s.answers_count AS VARCHAR)) AS line""",
 )
 
+FIRST_ANSWER_DELAYS = f"""
+WITH p AS (SELECT *, {_ms('creationdate')} AS ms FROM posts),
+by_parent AS (
+  SELECT parentid AS question_id, count(*) AS answers, min(ms) AS first_ms
+  FROM p WHERE posttypeid = 2 AND parentid IS NOT NULL GROUP BY parentid
+),
+accepted AS (SELECT id, min(ms) AS acc_ms FROM p WHERE posttypeid = 2 AND id IS NOT NULL GROUP BY id)
+SELECT q.id AS question_id, b.answers,
+       b.first_ms // 1000 - q.ms // 1000 AS first_answer_seconds,
+       a.acc_ms // 1000 - q.ms // 1000 AS accepted_seconds
+FROM p q JOIN by_parent b ON b.question_id = q.id
+LEFT JOIN accepted a ON a.id = q.acceptedanswerid
+WHERE q.posttypeid = 1
+"""
+
 CATALOG_SCAN = "SELECT * FROM posts"
 
 USERS_SCAN = "SELECT id, displayname, reputation FROM users"

@@ -94,6 +94,11 @@ def ranking(spark: SparkSession, data_dir: str, precision: str = response.SECOND
     )
 
 
+def first_answer_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per answered question: answer count, delay to the first answer and to the accepted answer."""
+    return response.first_answer_delays(read_posts(spark, data_dir))
+
+
 def leaderboard_ms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking at millisecond precision (pairs over 18000 ms)."""
     return ranking(spark, data_dir, MS)

@@ -26,6 +26,7 @@ CASES = {
     "leaderboard_top20": (forum.leaderboard_top20, expected_sql.LEADERBOARD_TOP20, ("mean_time_delta", "owneruserid")),
     "leaderboard_thresholds": (forum.leaderboard_thresholds, expected_sql.LEADERBOARD_THRESHOLDS, ("mean_time_delta", "owneruserid")),
     "tsv_export": (forum.tsv_export, expected_sql.TSV_EXPORT, ("line_number",)),
+    "first_answer_delays": (forum.first_answer_delays, expected_sql.FIRST_ANSWER_DELAYS, None),
     "catalog_scan": (forum.catalog_scan, expected_sql.CATALOG_SCAN, None),
     "users_scan": (forum.users_scan, expected_sql.USERS_SCAN, None),
     "bad_dates": (forum.bad_dates, expected_sql.BAD_DATES, None),
