@@ -73,18 +73,21 @@ def dangling_accepted(posts: DataFrame) -> DataFrame:
 
 
 def accepted_twice(posts: DataFrame) -> DataFrame:
-    """Answers accepted by two or more distinct questions: ``answer_id, questions``."""
-    accepting = (
-        posts.where((F.col("posttypeid") == QUESTION) & F.col("acceptedanswerid").isNotNull())
-        .select(F.col("acceptedanswerid").alias("answer_id"), F.col("id").alias("question_id"))
-        .where(F.col("question_id").isNotNull())
-        .distinct()
+    """Answers accepted by two or more distinct questions: ``answer_id, questions``.
+
+    The semi-join on the answer id comes first; the distinct count per answer
+    then runs on the join's partitioning, so the job shuffles each side once.
+    """
+    accepting = posts.where(
+        (F.col("posttypeid") == QUESTION) & F.col("acceptedanswerid").isNotNull() & F.col("id").isNotNull()
+    ).select(F.col("acceptedanswerid").alias("answer_id"), F.col("id").alias("question_id"))
+    answer_ids = posts.where(F.col("posttypeid") == ANSWER).select(F.col("id").alias("answer_id"))
+    counted = (
+        accepting.join(answer_ids, "answer_id", "left_semi")
         .groupBy("answer_id")
-        .agg(F.count("*").alias("questions"))
-        .where(F.col("questions") >= 2)
+        .agg(F.count_distinct("question_id").alias("questions"))
     )
-    answer_ids = posts.where(F.col("posttypeid") == ANSWER).select(F.col("id").alias("answer_id"))
-    return accepting.join(answer_ids, "answer_id", "left_semi")
+    return counted.where(F.col("questions") >= 2)
 
 
 def negative_delays(posts: DataFrame) -> DataFrame:
