@@ -34,3 +34,31 @@ def test_partial_aggregation_before_shuffle(spark):
 def test_monthly_top_is_limited_before_the_shuffle(spark):
     plan = plan_of(forum.monthly_leaderboard(spark, str(data_root() / "sf0.01")))
     assert "WindowGroupLimit" in plan
+
+
+def _exchanges(spark, df) -> list[str]:
+    import re
+
+    return re.findall(r"Exchange (hashpartitioning|rangepartitioning|SinglePartition)\(?([^)]*)", plan_of(df))
+
+
+@pytest.fixture()
+def no_auto_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_shuffle_counts_with_large_sides(spark, no_auto_broadcast):
+    d = str(data_root() / "sf0.01")
+    # Pairs (two sides), owner aggregate, users side (the stats side reuses the owner partitioning), sort.
+    assert len(_exchanges(spark, forum.ranking(spark, d))) == 5
+    # Semi-join sides only: the distinct count reuses the join's partitioning.
+    assert len(_exchanges(spark, forum.accepted_twice(spark, d))) == 2
+    # (id, fingerprint) then id.
+    assert len(_exchanges(spark, forum.duplicate_posts(spark, d))) == 2
+
+
+def test_histogram_broadcasts_only_its_bounded_side(spark, no_auto_broadcast):
+    plan = plan_of(forum.delay_histogram(spark, str(data_root() / "sf0.01")))
+    assert plan.count("BroadcastExchange") == 1 and "BroadcastHashJoin" in plan
