@@ -183,18 +183,23 @@ def repeat_answerers(
     return owner_stats(posts, precision, min_delay_seconds).where(F.col("answers_count") >= min_answers)
 
 
-def rank_owners(stats: DataFrame, users: DataFrame) -> DataFrame:
-    """Attach each users row of an owner and order fastest first.
+def attach_users(stats: DataFrame, users: DataFrame) -> DataFrame:
+    """Attach each users row of an owner: ``owneruserid, mean_time_delta, answers_count, displayname, reputation``.
 
     ``stats`` holds ``owneruserid, mean_time_delta, answers_count``.  Each users
     row whose id equals the owner gives one output row; owners without a users
-    row drop out.  Ties on the mean are broken by owner id, so the order is total
-    apart from repeated users rows.  The users side is shuffled on id unless
-    Spark's size statistics show it small enough to broadcast.
+    row drop out.  The users side is shuffled on id unless Spark's size
+    statistics show it small enough to broadcast; the stats side keeps the
+    partitioning of the per-owner aggregation.
     """
     u = users.select(F.col("id").alias("_uid"), "displayname", "reputation")
     joined = stats.join(u, stats["owneruserid"] == u["_uid"], "inner")
-    return joined.select(*RANKING_COLUMNS).orderBy("mean_time_delta", "owneruserid")
+    return joined.select(*RANKING_COLUMNS)
+
+
+def rank_owners(stats: DataFrame, users: DataFrame) -> DataFrame:
+    """:func:`attach_users`, ordered fastest first; ties on the mean go to the lower owner id."""
+    return attach_users(stats, users).orderBy("mean_time_delta", "owneruserid")
 
 
 def ranking(

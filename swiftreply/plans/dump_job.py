@@ -6,7 +6,7 @@ repeated run replaces, rather than trips over, what an earlier run left:
 ``output/staging/posts``    one narrow parsed row per post line (and ``users``), read once
 ``output/rejects``          unreadable lines with their reason (the run goes on)
 ``output/staging/delays``   per-pair delays in ms, Snappy Parquet (first stage)
-``output/staging/ranking``  the ranking, Snappy Parquet (second stage)
+``output/staging/ranking``  the ranked rows, Snappy Parquet (second stage, unordered)
 ``output/ranking``          exactly one header-less TSV file: mean, id, name, count
 
 Every write replaces its folder, so a half-written earlier run (including
@@ -47,9 +47,9 @@ def delays_from_posts(posts: DataFrame, min_delay_seconds: int = response.MIN_DE
 
 
 def ranking_from_delays(delays: DataFrame, users: DataFrame, min_answers: int = response.MIN_ANSWERS) -> DataFrame:
-    """Second stage: aggregate the delays per owner, keep repeat answerers, attach users, order."""
+    """Second stage: aggregate the delays per owner, keep repeat answerers, attach users (unordered)."""
     stats = response.aggregate_delays(delays, MS).where(F.col("answers_count") >= min_answers)
-    return response.rank_owners(stats, users).select(*TSV_COLUMNS)
+    return response.attach_users(stats, users).select(*TSV_COLUMNS)
 
 
 def rank_from_dumps(
