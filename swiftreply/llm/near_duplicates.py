@@ -8,7 +8,8 @@ Jaccard similarity.  The multiplicity axis is cut hierarchically (1, 1, 2, 4, ..
 each range halved as far as needed), so high counts cost their logarithm.
 
 Documents that agree in a band of slots are candidates.  Within a band each document
-is first compared with the band's smallest document only; what then still lies apart
+is first compared with two others only: the band's smallest document, and the smallest
+in its part of the band, which changes from band to band.  What then still lies apart
 from the band's main class is compared with the rest of the band.  Similarity is
 counted exactly from the texts, so every link that a band offers is found without
 writing out the pairs inside a class.
@@ -37,6 +38,7 @@ MIN_SIMILARITY = 0.8
 ROWS_PER_BAND = 5
 BANDS = 24
 SLOTS = ROWS_PER_BAND * BANDS
+BAND_PARTS = 16
 TEXTS_AT_ONCE = 1000
 
 
@@ -153,7 +155,11 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     members = staging.save(banded.join(shared, "band"))
     staging.drop(banded, shared, copies)
 
-    pairs = members.filter("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+    some = members.withColumn("part", F.pmod(F.xxhash64("id", "band"), F.lit(BAND_PARTS)))
+    near = staging.save(some.groupBy("band", "part").agg(F.min("id").alias("near")))
+    pairs = members.select("id", F.col("first").alias("other")).union(
+        some.join(near, ["band", "part"]).select("id", "near")).filter("id != other").select(
+        F.col("id").alias("a"), F.col("other").alias("b")).distinct()
     links = staging.save(_linked(pairs, texts, kind))
     classes = staging.save(connected_components(links, staging))
 
