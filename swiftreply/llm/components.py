@@ -23,12 +23,12 @@ def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
     current, state = staging.save(pairs.distinct()), None
     while True:
         lowest = current.withColumn("lowest", F.min("root").over(Window.partitionBy("node")))
-        near = staging.save(lowest.select("node", F.col("lowest").alias("root")).union(
-            lowest.filter("root != lowest").select("root", "lowest")).distinct())
-        above = staging.save(near.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("higher")))
+        near = lowest.select("node", F.col("lowest").alias("root")).union(
+            lowest.filter("root != lowest").select("root", "lowest")).distinct()
+        above = near.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("higher"))
         moved = staging.save(near.join(above, "root", "left").select(
             "node", F.coalesce("higher", "root").alias("root")).distinct())
-        staging.drop(current, near, above)
+        staging.drop(current)
         current, before = moved, state
         state = current.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:

@@ -8,9 +8,9 @@ Jaccard similarity.  The multiplicity axis is cut hierarchically (1, 1, 2, 4, ..
 each range halved as far as needed), so high counts cost their logarithm.
 
 Documents that agree in a band of slots are candidates.  Within a band each document
-is first compared with two others only: the band's smallest document, and the smallest
-in its part of the band, which changes from band to band.  What then still lies apart
-from the band's main class is compared with the rest of the band.  Similarity is
+is first compared with one other only, the one that meets most documents over all its
+bands; what then still lies apart from that one's class is compared with all the
+documents around it, inside tasks that each hold two blocks of them.  Similarity is
 counted exactly from the texts, so every link that a band offers is found without
 writing out the pairs inside a class.
 
@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .grouping import runs
 from .hashing import bags, mix, shingles, words
 from .staging import Staging
 
@@ -38,7 +39,7 @@ MIN_SIMILARITY = 0.8
 ROWS_PER_BAND = 5
 BANDS = 24
 SLOTS = ROWS_PER_BAND * BANDS
-BAND_PARTS = 16
+BLOCK_TEXTS = 1000
 TEXTS_AT_ONCE = 1000
 
 
@@ -129,6 +130,40 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select([0, 1]).filter(pa.array(found))
 
 
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between documents of different classes in each run of equal (first, part).
+
+    Only documents apart from their group's main class look for partners; one link to each other class is enough.
+    """
+    for group in runs(batches, ("first", "part")):
+        ids, classes = group.column("id"), group.column("class").to_numpy()
+        apart, block = group.column("apart").to_numpy(), group.column("block").to_numpy()
+        text, word, _, _ = words(group.column("text").combine_chunks())
+        _, text, element, count = bags(*shingles(text, word, SHINGLE_WORDS))
+        total = np.bincount(text, count, len(ids))
+        by_element = np.argsort(element, kind="stable")
+        element, text, count = element[by_element], text[by_element], count[by_element]
+        start, stop = np.searchsorted(element, element, "left"), np.searchsorted(element, element, "right")
+        by_text = np.argsort(text, kind="stable")
+        bounds = np.searchsorted(text[by_text], np.arange(len(ids) + 1))
+        inside = group.column("one_block")[0].as_py()
+        left, right = [], []
+        for one in np.flatnonzero(apart):
+            own = by_text[bounds[one]:bounds[one + 1]]
+            width = stop[own] - start[own]
+            holders = np.repeat(start[own] - np.cumsum(width) + width, width) + np.arange(width.sum())
+            shared = np.bincount(text[holders], np.minimum(count[holders], np.repeat(count[own], width)), len(ids))
+            near = shared >= MIN_SIMILARITY * (total[one] + total - shared) - 1e-9
+            near &= (classes != classes[one]) & (inside | (block != block[one]))
+            at = np.flatnonzero(near)
+            at = at[np.unique(classes[at], return_index=True)[1]]
+            left.append(np.full(len(at), one))
+            right.append(at)
+        if left:
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.concatenate(side))).combine_chunks()
+                                              for side in (left, right)], names=["a", "b"])
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, kind: str) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts are similar enough."""
     left = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -149,32 +184,37 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
                           .filter("first != last").drop("last"))
     same = staging.save(worded.select("id", "bag1", "bag2").join(copies, ["bag1", "bag2"])
                         .filter("id != first").select("id", "first"))
-    banded = staging.save(worded.join(same, "id", "left_anti").select("id", F.explode("bands").alias("band")))
-    shared = staging.save(banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-                          .filter("first != last").drop("last"))
-    members = staging.save(banded.join(shared, "band"))
-    staging.drop(banded, shared, copies)
-
-    some = members.withColumn("part", F.pmod(F.xxhash64("id", "band"), F.lit(BAND_PARTS)))
-    near = staging.save(some.groupBy("band", "part").agg(F.min("id").alias("near")))
-    pairs = members.select("id", F.col("first").alias("other")).union(
-        some.join(near, ["band", "part"]).select("id", "near")).filter("id != other").select(
-        F.col("id").alias("a"), F.col("other").alias("b")).distinct()
+    banded = worded.join(same, "id", "left_anti").select("id", F.explode("bands").alias("band"))
+    shared = staging.save(banded.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1"))
+    crowded = staging.save(banded.join(shared, "band"))
+    # A text that others were copied from shares more and larger bands than its copies share with each other.
+    central = crowded.groupBy("id").agg(F.sum("size").alias("met"))
+    first = crowded.join(central, "id").groupBy("band").agg(F.max_by("id", F.struct("met", "id")).alias("first"))
+    members = staging.save(crowded.select("id", "band").join(first, "band"))
+    staging.drop(shared, crowded, copies)
+
+    pairs = members.filter("id != first").select(
+        F.greatest("id", "first").alias("a"), F.least("id", "first").alias("b")).distinct()
     links = staging.save(_linked(pairs, texts, kind))
-    classes = staging.save(connected_components(links, staging))
+    classes = connected_components(links, staging)
 
-    # What is not in the class of its band's first document meets the other classes of the band.
+    # What is not in the class of its band's central document meets the other classes of the band.
     classed = staging.save(
         members.join(classes, F.col("id") == F.col("node"), "left").drop("node")
         .withColumn("class", F.coalesce("component", "id")).drop("component")
         .join(classes.select(F.col("node").alias("first"), F.col("component").alias("main")), "first", "left")
         .select("band", "id", "class", F.coalesce("main", "first").alias("main"), "first"))
-    apart = staging.save(classed.filter("class != main").select("band", F.col("id").alias("a"), F.col("class").alias("class_a")))
-    others = apart.join(classed.filter("id != first"), "band").filter("class != class_a")
-    more = staging.save(_linked(
-        others.select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct(), texts, kind))
+    grouped = classed.groupBy("first", "id", "class").agg(F.max(F.col("class") != F.col("main")).alias("apart"))
+    blocks = grouped.groupBy("first").agg(F.max("apart").alias("any"), F.count("*").alias("n")).filter("any").select(
+        "first", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks"))
+    dealt = grouped.join(blocks, "first").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn(
+        "with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    parts = dealt.select("first", (F.least("block", "with") * F.col("blocks") + F.greatest("block", "with")).alias("part"),
+                         (F.col("block") == F.col("with")).alias("one_block"), "id", "class", "apart", "block")
+    more = staging.save(parts.join(texts, "id").repartition("first", "part").sortWithinPartitions("first", "part").select(
+        "first", "part", "one_block", "id", "class", "apart", "block", "text").mapInArrow(_meet, f"a {kind}, b {kind}"))
     if more.head(1):
-        classes = staging.save(connected_components(links.union(more), staging))
+        classes = connected_components(links.union(more), staging)
     of_copies = same.join(classes, F.col("first") == F.col("node"), "left").select(
         "id", F.coalesce("component", "first").alias("class"))
     known = of_copies.union(classes.select("node", "component")).withColumnRenamed("id", "known")
