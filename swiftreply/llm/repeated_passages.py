@@ -8,7 +8,7 @@ equal chunks wherever they stand.  Chunks are compared by a digest of their word
 too make up a passage, reported from ``MIN_WORDS`` words on.
 
 Chunks average under three words, so a cut falls near either end of a passage; what is
-reported may lack a few words at its ends.  Digests are counted before any join, so a passage held by a third
+reported may lack a few words at its ends, or hold a few more that occur elsewhere too.  Digests are counted before any join, so a passage held by a third
 of all documents costs one row for each place.
 
 Defined cases: null and wordless texts hold nothing; whole copies are one passage;
