@@ -1,7 +1,7 @@
 """Strict text-to-integer casts for raw dump attributes.
 
 A value counts as an integer only if it is an optional minus sign followed by
-decimal digits and fits the target type; spaces, ``+``, exponents or fractions
+decimal digits and fits the target type; spaces, line breaks, ``+``, exponents or fractions
 give NULL.  Spark's own cast is more lenient (it trims and accepts ``+``), so
 the shape is checked first and ``try_cast`` enforces the range.
 """
@@ -9,7 +9,7 @@ the shape is checked first and ``try_cast`` enforces the range.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"^-?[0-9]+$"
+_INTEGER = r"^-?[0-9]+\z"
 
 
 def _col(c) -> Column:

@@ -64,30 +64,28 @@ def dangling_accepted(posts: DataFrame) -> DataFrame:
     targets = posts.where(F.col("id").isNotNull()).groupBy("id").agg(
         F.max((F.col("posttypeid") == ANSWER).cast("int")).alias("_answer")
     )
-    joined = q.join(targets, q["acceptedanswerid"] == targets["id"], "left")
-    return joined.where(F.col("_answer").isNull() | (F.col("_answer") != 1)).select(
-        "question_id",
-        "acceptedanswerid",
-        F.when(F.col("id").isNull(), F.lit("missing")).otherwise(F.lit("not_answer")).alias("reason"),
+    # Accepted ids are reduced to one row each before they meet the posts; only the unmatched ones come back.
+    accepted = q.select(F.col("acceptedanswerid").alias("_accepted")).distinct()
+    unmatched = accepted.join(targets, F.col("_accepted") == F.col("id"), "left").where(
+        F.col("_answer").isNull() | (F.col("_answer") != 1)
+    ).select("_accepted", F.when(F.col("id").isNull(), F.lit("missing")).otherwise(F.lit("not_answer")).alias("reason"))
+    return q.join(unmatched, F.col("acceptedanswerid") == F.col("_accepted")).select(
+        "question_id", "acceptedanswerid", "reason"
     )
 
 
 def accepted_twice(posts: DataFrame) -> DataFrame:
     """Answers accepted by two or more distinct questions: ``answer_id, questions``.
 
-    The semi-join on the answer id comes first; the distinct count per answer
-    then runs on the join's partitioning, so the job shuffles each side once.
+    Questions are counted per answer id first, map-side too, so an id accepted by
+    very many questions is one row when it meets the answers.
     """
     accepting = posts.where(
         (F.col("posttypeid") == QUESTION) & F.col("acceptedanswerid").isNotNull() & F.col("id").isNotNull()
     ).select(F.col("acceptedanswerid").alias("answer_id"), F.col("id").alias("question_id"))
     answer_ids = posts.where(F.col("posttypeid") == ANSWER).select(F.col("id").alias("answer_id"))
-    counted = (
-        accepting.join(answer_ids, "answer_id", "left_semi")
-        .groupBy("answer_id")
-        .agg(F.count_distinct("question_id").alias("questions"))
-    )
-    return counted.where(F.col("questions") >= 2)
+    counted = accepting.distinct().groupBy("answer_id").agg(F.count("*").alias("questions"))
+    return counted.where(F.col("questions") >= 2).join(answer_ids, "answer_id", "left_semi")
 
 
 def negative_delays(posts: DataFrame) -> DataFrame:

@@ -241,7 +241,10 @@ def first_answer_delays(posts: DataFrame) -> DataFrame:
         .groupBy(F.col("id").alias("acceptedanswerid"))
         .agg(F.min(t).alias("_acc_ms"))
     )
-    joined = q.join(by_parent, "question_id").join(accepted, "acceptedanswerid", "left")
+    # Questions without an accepted answer match nothing; their own id spreads them over the join.
+    accepted = accepted.withColumnRenamed("acceptedanswerid", "_answer_id")
+    on = (F.coalesce("acceptedanswerid", "question_id") == F.col("_answer_id")) & F.col("acceptedanswerid").isNotNull()
+    joined = q.join(by_parent, "question_id").join(accepted, on, "left")
     return joined.select(
         "question_id",
         "answers",

@@ -29,7 +29,7 @@ from ..operators import quality, response
 from .. import schemas
 from ..schemas import TSV_COLUMNS
 from ..session import input_key, work_path
-from ..sinks import stage, write_tsv
+from ..sinks import stage, withdraw, write_tsv
 from ..sources import dump
 from ..sources.tables import read_table
 
@@ -68,6 +68,7 @@ def rank_from_dumps(
     displayname, answers_count`` ordered by mean then owner id, read from the
     staged second-stage files.
     """
+    withdraw(spark, f"{output}/ranking")
     # One parse per dump, staged narrow; rejects and ranking inputs both read it.
     posts = stage(dump.compact(dump.parse_lines(post_lines, dump.POSTS), dump.POSTS), f"{output}/staging/posts")
     users = stage(dump.compact(dump.parse_lines(user_lines, dump.USERS), dump.USERS), f"{output}/staging/users")
@@ -191,8 +192,8 @@ def load_dumps(spark: SparkSession, post_lines: DataFrame, user_lines: DataFrame
 
     written = None
     for table in parts:
-        n = spark.read.parquet(f"{output}/{table}").groupBy(F.lit(table).alias("table_name")).agg(
-            F.count("*").alias("rows_written")
+        n = spark.read.parquet(f"{output}/{table}").agg(F.count("*").alias("rows_written")).select(
+            F.lit(table).alias("table_name"), "rows_written"
         )
         written = n if written is None else written.unionByName(n)
     table_of = F.when(F.col("source") == dump.POSTS, F.lit("posts")).otherwise(F.lit("users"))

@@ -1,36 +1,32 @@
--- Fastest accepted answerers, one statement over the catalog posts and users tables.
+-- Who writes accepted answers fastest: mean wait in minutes per answering user.
 -- Parameters: :posts_table, :users_table, :min_delay_seconds, :min_answers.
--- A creation time is read only when the text has the exact shape
--- yyyy-MM-dd'T'HH:mm:ss.SSS; the appended Z pins it to UTC whatever the session zone.
-WITH questions AS (
-    SELECT id AS question_id,
-           acceptedanswerid,
+-- Creation times count only in the exact shape yyyy-MM-dd'T'HH:mm:ss.SSS and are UTC.
+WITH timed_posts AS (
+    SELECT id, posttypeid, acceptedanswerid, owneruserid,
            CASE WHEN creationdate RLIKE '^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{3}$'
-                THEN unix_seconds(try_to_timestamp(creationdate || 'Z', 'yyyy-MM-dd''T''HH:mm:ss.SSSX'))
-           END AS q_creationdate
+                THEN unix_seconds(try_to_timestamp(concat(creationdate, 'Z'), 'yyyy-MM-dd''T''HH:mm:ss.SSSX'))
+           END AS posted_at
     FROM IDENTIFIER(:posts_table)
-    WHERE posttypeid = 1
 ),
-answers AS (
-    SELECT id AS answer_id,
-           CASE WHEN creationdate RLIKE '^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{3}$'
-                THEN unix_seconds(try_to_timestamp(creationdate || 'Z', 'yyyy-MM-dd''T''HH:mm:ss.SSSX'))
-           END AS a_creationdate,
-           owneruserid
-    FROM IDENTIFIER(:posts_table)
-    WHERE posttypeid = 2
-)
-SELECT qa.*, u.displayname, u.reputation
-FROM (
-    SELECT owneruserid,
-           CAST(sum(a_creationdate - q_creationdate) AS DOUBLE) / CAST(60 * count(*) AS DOUBLE) AS mean_time_delta,
-           count(*) AS answers_count
-    FROM questions q
-    JOIN answers a ON q.acceptedanswerid = a.answer_id
-    WHERE a_creationdate - q_creationdate > :min_delay_seconds
-      AND owneruserid IS NOT NULL
+waits AS (
+    SELECT reply.owneruserid, reply.posted_at - asked.posted_at AS waited
+    FROM timed_posts AS reply
+    INNER JOIN timed_posts AS asked
+        ON reply.posttypeid = 2 AND asked.posttypeid = 1 AND reply.id = asked.acceptedanswerid
+    WHERE reply.owneruserid IS NOT NULL
+),
+speeds AS (
+    SELECT owneruserid, count(*) AS answers_count, sum(waited) AS total_wait
+    FROM waits
+    WHERE waited > :min_delay_seconds
     GROUP BY owneruserid
-    HAVING count(*) >= :min_answers
-) AS qa
-JOIN IDENTIFIER(:users_table) u ON u.id = qa.owneruserid
-ORDER BY mean_time_delta, owneruserid
+)
+SELECT speeds.owneruserid,
+       double(total_wait) / double(60 * answers_count) AS mean_time_delta,
+       answers_count,
+       account.displayname,
+       account.reputation
+FROM IDENTIFIER(:users_table) AS account
+INNER JOIN speeds ON speeds.owneruserid = account.id
+WHERE answers_count >= :min_answers
+ORDER BY mean_time_delta, speeds.owneruserid

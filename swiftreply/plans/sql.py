@@ -1,8 +1,8 @@
 """The ranking as one parameterised SQL statement over catalog tables.
 
-The statement lives in ``leaderboard.sql`` beside this module: named
-subqueries for questions and answers, a derived table for the per-owner
-statistics, then the users join and the ordering.  Catalyst plans it exactly as
+The statement lives in ``leaderboard.sql`` beside this module: posts with their
+times, the wait of each accepted answer, totals per answering user, then the
+users join and the ordering.  Catalyst plans it exactly as
 the DataFrame version (``operators.response.ranking``) at second precision.
 """
 

@@ -52,7 +52,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
-        return current.rstrip("/")
+        return current.rstrip("/").rpartition("/")[0]  # Spark adds a folder of its own for each session
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="swiftreply-")
@@ -86,6 +86,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """Length and modification time of the file at ``path``; empty for a directory."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return "" if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
+
+
 @contextlib.contextmanager
 def shuffle_partitions(spark: SparkSession, n: int | None):
     """Run a block (such as starting a stream) with ``spark.sql.shuffle.partitions`` set to ``n``.
@@ -104,14 +112,3 @@ def shuffle_partitions(spark: SparkSession, n: int | None):
         yield
     finally:
         spark.conf.set(key, before)
-
-
-def partitions_for(spark: SparkSession, df, bytes_per_partition: int) -> int:
-    """About one partition per ``bytes_per_partition`` of ``df``'s estimated input, at most the session's
-    ``spark.sql.shuffle.partitions`` and at least one."""
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return most
-    return max(1, min(most, size // bytes_per_partition))

@@ -1,7 +1,7 @@
 """Sinks: compressed staging, the single-file TSV export, named tables, keyed upserts."""
 
-from .files import stage, tsv_lines, write_tsv
+from .files import stage, tsv_lines, withdraw, write_tsv
 from .tables import save_table
 from .upsert import newest_per_key, read_upserted, upsert_latest
 
-__all__ = ["stage", "tsv_lines", "write_tsv", "save_table", "upsert_latest", "newest_per_key", "read_upserted"]
+__all__ = ["stage", "tsv_lines", "withdraw", "write_tsv", "save_table", "upsert_latest", "newest_per_key", "read_upserted"]

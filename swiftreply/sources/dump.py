@@ -69,33 +69,29 @@ SPREAD_BYTES = 128 * 1024
 def _estimated_bytes(df: DataFrame) -> int | None:
     """Spark's size estimate of a plan (the file sizes for a plain scan), if it has one."""
     try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return None
+    return size if size < 1 << 60 else None  # Spark gives rows without statistics the largest size there is
 
 
 def spread(lines: DataFrame) -> DataFrame:
     """Lines in enough partitions to parse in parallel.
 
-    Parsing is CPU-bound.  An input smaller than one wave of full-size splits
-    (fewer bytes than task slots times ``spark.sql.files.maxPartitionBytes``) may
-    sit in a few unsplittable units -- one Parquet row group, one compressed
-    file -- and parse in a few tasks; it is redistributed round-robin into about
-    one partition per ``SPREAD_BYTES``, at most one per task slot.  Larger
-    inputs already split into a partition per slot and are left unshuffled.
+    Parsing is CPU-bound, and an input of any size may sit in a few unsplittable
+    units: one Parquet row group, one compressed file.  If it comes in fewer
+    partitions than one per task slot (one per ``SPREAD_BYTES`` of a small input)
+    or one per full-size split, it is redistributed round-robin into that many.
     """
     spark = lines.sparkSession
     size = _estimated_bytes(lines)
     if size is None:
         return lines
-    slots = spark.sparkContext.defaultParallelism
     split = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
         spark.conf.get("spark.sql.files.maxPartitionBytes")
     )
-    if size >= slots * split:
-        return lines
-    target = min(slots, size // SPREAD_BYTES)
-    return lines.repartition(target) if target > 1 else lines
+    target = max(min(spark.sparkContext.defaultParallelism, size // SPREAD_BYTES), size // split)
+    return lines.repartition(target) if lines.rdd.getNumPartitions() < target else lines
 
 
 def parse_lines(lines: DataFrame, source: str) -> DataFrame:

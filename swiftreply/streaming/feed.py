@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from ..functions import parse_date, utc_day
 from ..operators import response
 from ..schemas import FEED_SCHEMA
-from ..session import input_key, is_directory, partitions_for, shuffle_partitions, work_path
+from ..session import input_key, is_directory, file_version, shuffle_partitions, work_path
 from ..sinks import read_upserted, upsert_latest
 from ..sources.tables import read_table, read_users, table_path
 from .incremental import published_ranking, rank_from_feed_incrementally
@@ -65,17 +65,9 @@ def feed_as_posts(latest: DataFrame) -> DataFrame:
     )
 
 
-# Feed bytes per state partition when a stream first starts (see ``state_partitions``).
-STATE_BYTES = 4 * 1024 * 1024
-
-
-def state_partitions(spark: SparkSession, path: str) -> int:
-    """State partitions for a stream over the feed at ``path``, sized from its files when it first starts.
-
-    About one per ``STATE_BYTES`` of feed, at most ``spark.sql.shuffle.partitions``.
-    Spark keeps the number in the checkpoint, so later runs keep it as the feed grows.
-    """
-    return partitions_for(spark, spark.read.schema(FEED_SCHEMA).parquet(path), STATE_BYTES)
+# State partitions of the feed jobs.  Spark keeps the number in the checkpoint for good, so it is fixed
+# here for the feed's expected final size, never taken from what has arrived when a stream first starts.
+STATE_PARTITIONS = 24
 
 
 def _run(stream: DataFrame, batch_fn, checkpoint: str, output_mode: str = "append", partitions: int | None = None) -> None:
@@ -157,7 +149,13 @@ STATE_LAYOUT = "layout3"
 
 
 def _folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    return work_path(spark, "feed", STATE_LAYOUT, job, input_key(data_dir))
+    """Where a job keeps its state for this feed.
+
+    A feed that is one file has state of its own for each version of the file, so a
+    replaced file is read from the start.  A feed folder only ever gains files.
+    """
+    return work_path(spark, "feed", STATE_LAYOUT, job,
+                     input_key(data_dir, file_version(spark, table_path(data_dir, "post_feed"))))
 
 
 def _latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +193,7 @@ def leaderboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _folder(spark, "leaderboard", data_dir)
     path = table_path(data_dir, "post_feed")
     rank_from_feed_incrementally(spark, read_feed(spark, path), read_users(spark, data_dir), folder,
-                                 partitions=state_partitions(spark, path))
+                                 partitions=STATE_PARTITIONS)
     return published_ranking(spark, folder)
 
 
@@ -204,7 +202,7 @@ def feed_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _folder(spark, "hourly", data_dir)
     path = table_path(data_dir, "post_feed")
     hourly_arrivals(spark, read_feed(spark, path), f"{folder}/table", f"{folder}/_checkpoint",
-                    partitions=state_partitions(spark, path))
+                    partitions=STATE_PARTITIONS)
     per_post = read_upserted(spark, f"{folder}/table")
     return per_post.groupBy("window_start").agg(
         F.sum("deliveries").alias("deliveries"), F.count("*").alias("posts")

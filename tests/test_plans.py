@@ -53,8 +53,9 @@ def test_shuffle_counts_with_large_sides(spark, no_auto_broadcast):
     d = str(data_root() / "sf0.01")
     # Pairs (two sides), owner aggregate, users side (the stats side reuses the owner partitioning), sort.
     assert len(_exchanges(spark, forum.ranking(spark, d))) == 5
-    # Semi-join sides only: the distinct count reuses the join's partitioning.
-    assert len(_exchanges(spark, forum.accepted_twice(spark, d))) == 2
+    # Distinct (answer, question) first, so that a hot answer id is split; then one row per answer id, and the answers.
+    exchanges = _exchanges(spark, forum.accepted_twice(spark, d))
+    assert len(exchanges) == 3 and any("answer_id" in keys and "question_id" in keys for _, keys in exchanges)
     # (id, fingerprint) then id.
     assert len(_exchanges(spark, forum.duplicate_posts(spark, d))) == 2
 
