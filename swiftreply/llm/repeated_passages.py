@@ -1,13 +1,13 @@
 """Passages that repeat across documents, by content-defined chunking with a gear hash.
 
 A gear hash rolls over a text's bytes; a word begins a new chunk where the hash of the
-bytes before it has a small value in three fixed bits.  The cut depends on the last few words only, so
+bytes before it has fixed bits zero.  The cut depends on the last few words only, so
 an insertion changes the chunks around it and no others, and equal passages fall into
 equal chunks wherever they stand.  Chunks are compared by a digest of their words
 (case and punctuation do not count); neighbouring chunks that other documents hold
 too make up a passage, reported from ``MIN_WORDS`` words on.
 
-Chunks average under three words, so a cut falls near either end of a passage; what is
+Chunks average four words, so a cut falls near either end of a passage; what is
 reported may lack a few words at its ends, or hold a few more that occur elsewhere too.  Digests are counted before any join, so a passage held by a third
 of all documents costs one row for each place.
 
@@ -29,10 +29,9 @@ from pyspark.sql.window import Window
 from .hashing import buffers, mix, words
 from .staging import Staging
 
-MIN_WORDS = 20
-CUT_BITS = np.uint32(7 << 20)
-CUT_BELOW = np.uint32(3 << 20)  # three of eight values: a cut before every 2.7th word on average
-CUT_REACH = 23  # bytes that these bits depend on
+MIN_WORDS = 18
+CUT_BITS = np.uint32(3 << 20)  # two bits: a cut before every fourth word on average
+CUT_REACH = 22  # bytes that these bits depend on
 TEXTS_AT_ONCE = 500
 _GEAR = (mix(np.arange(256, dtype=np.uint64) + np.uint64(77)) >> np.uint64(32)).astype(np.uint32)
 _STEP = 0x9E3779B97F4A7C15
@@ -56,7 +55,7 @@ def chunks(column: pa.Array) -> tuple[np.ndarray, ...]:
         return (text, word, *[np.zeros(0, np.int64)] * 4)
     opens = np.concatenate(([True], text[1:] != text[:-1]))
     deep = first - offsets[text] >= CUT_REACH
-    cut = np.flatnonzero(opens | (deep & ((gear_hashes(data)[first - 1] & CUT_BITS) < CUT_BELOW)))
+    cut = np.flatnonzero(opens | (deep & (gear_hashes(data)[first - 1] & CUT_BITS == 0)))
     stop = np.append(cut[1:], len(word))
     powers, inverse = np.full(len(word), _STEP, np.uint64), np.full(len(word), pow(_STEP, -1, 1 << 64), np.uint64)
     powers[0] = inverse[0] = 1
@@ -96,10 +95,12 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         texts.mapInArrow(_chunker(False), f"id {kind}, digest long")
         .groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first != last").drop("last"))
     places = texts.mapInArrow(_chunker(True), f"id {kind}, digest long, word int, end_word int, start int, stop int")
-    shared = places.join(repeated, "digest").drop("digest").distinct()
-    in_order = Window.partitionBy("id").orderBy("word")
-    starts = F.coalesce((F.lag("end_word").over(in_order) != F.col("word")).cast("int"), F.lit(1))
-    runs = shared.withColumn("opens", starts).withColumn("run", F.sum("opens").over(in_order))
+    shared = places.join(repeated, "digest").drop("digest")
+    in_order = Window.partitionBy("id").orderBy("word", "end_word", "start")
+    again = F.coalesce(F.lag("word").over(in_order) == F.col("word"), F.lit(False))  # of a repeated row
+    opens = F.coalesce((F.lag("end_word").over(in_order) != F.col("word")) & ~again, F.lit(True))
+    runs = shared.withColumn("again", again).withColumn("opens", opens.cast("int")).withColumn(
+        "run", F.sum("opens").over(in_order)).filter(~F.col("again"))
     return runs.groupBy("id", "run").agg(
         F.min("start").alias("start"), F.max("stop").alias("end"),
         F.sum(F.col("end_word") - F.col("word")).alias("n_words"), F.min("first").alias("first"),
