@@ -1,33 +1,21 @@
-"""Keyed upsert into a Parquet table: one row per key, the highest version wins.
+"""Keyed upserts into a Parquet table that are merged when read: the highest version wins.
 
-Without a transactional table format, the merge rewrites only the table
-partitions an update touches, using Spark's dynamic partition overwrite:
-
-1. reduce the updates to the newest row per key;
-2. read the touched partitions of the table (static partition pruning);
-3. keep the newest row per key over both, cluster it by table partition and
-   materialise it with a reliable checkpoint, cutting the read of the files
-   about to be replaced;
-4. overwrite just those partitions.
-
-By default partitions are ranges of the first key (``key div range_width``): a
-change feed mostly touches recent ids, so a micro-batch rewrites recent ranges,
-not the whole table.  Applying the same update twice gives the same table, so a
-micro-batch replayed after a restart changes nothing.
+An upsert only appends the newest row per key of its update; a read keeps the newest
+row per key over all updates.  Nothing is rewritten, so a job that stops halfway
+cannot damage rows written earlier, and an update that is applied again after a
+restart adds copies that the next read drops.  The table never holds more rows
+than were delivered, and an upsert costs as much as its update, not as the table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-from ..session import checkpoint_root, path_exists
-
-PARTITION_COLUMN = "part"
-DEFAULT_RANGE_WIDTH = 1 << 20
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def newest_per_key(df: DataFrame, keys, version: str) -> DataFrame:
+def newest_per_key(df: DataFrame, keys: str | Sequence[str], version: str) -> DataFrame:
     """One row per key: the row with the highest ``version``.
 
     Rows equal in key and version are copies, so which one is kept does not
@@ -41,41 +29,11 @@ def newest_per_key(df: DataFrame, keys, version: str) -> DataFrame:
     return newest.select(*keys, *[F.col("_best")[c].alias(c) for c in [version, *others]]).select(*df.columns)
 
 
-def id_range(column: str, width: int = DEFAULT_RANGE_WIDTH) -> Column:
-    """Partition value for an integer id: which block of ``width`` consecutive ids it falls in."""
-    return F.floor(F.col(column) / F.lit(width)).cast("bigint")
-
-
-def upsert_latest(updates: DataFrame, target: str, keys, version: str, partition: Column | None = None) -> None:
-    """Merge ``updates`` into the Parquet table at ``target`` (created on first use).
-
-    ``partition`` is the expression that assigns rows to table partitions; it
-    must depend on the key only.  The table gets a ``part`` column holding it.
-    """
-    spark = updates.sparkSession
-    checkpoint_root(spark)
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    if partition is None:
-        partition = id_range(keys[0])
-    latest = newest_per_key(updates, keys, version).withColumn(PARTITION_COLUMN, partition)
-    if path_exists(spark, target):
-        # One value per table partition touched by this update: a bounded list.
-        touched = [r[0] for r in latest.select(PARTITION_COLUMN).distinct().collect()]
-        current = spark.read.parquet(target).where(F.col(PARTITION_COLUMN).isin(touched))
-        merged = newest_per_key(current.unionByName(latest), keys, version)
-    else:
-        merged = latest
-    # Cluster rows by table partition before writing (about one file per partition); adaptive
-    # execution splits a partition that is too large for one task.
-    merged = merged.hint("rebalance", PARTITION_COLUMN).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(target)
-    )
+def upsert_latest(updates: DataFrame, target: str, keys: str | Sequence[str], version: str) -> None:
+    """Add ``updates`` to the table at ``target`` (created on first use)."""
+    newest_per_key(updates, keys, version).write.mode("append").parquet(target)
 
 
-def read_upserted(spark, target: str) -> DataFrame:
-    """The merged table without its partition column."""
-    return spark.read.parquet(target).drop(PARTITION_COLUMN)
+def read_upserted(spark: SparkSession, target: str, keys: str | Sequence[str], version: str) -> DataFrame:
+    """The merged table: one row per key."""
+    return newest_per_key(spark.read.parquet(target), keys, version)

@@ -8,10 +8,7 @@ and every micro-batch is applied idempotently, so a replayed batch changes
 nothing.
 
 * :func:`upsert_posts` merges the feed into a posts table keyed by post id.
-* :func:`rank_from_feed` additionally recomputes and republishes the ranking
-  after each batch (simple; cost grows with the posts table).
-* :func:`~swiftreply.streaming.incremental.rank_from_feed_incrementally` keeps
-  the ranking current from per-key state (cost grows with the changes).
+* :func:`rank_from_feed` additionally republishes the ranking after each batch.
 * :func:`hourly_arrivals` keeps exact per-hour delivery and post counts.
 
 The ``(spark, data_dir)`` jobs at the bottom run a stream to completion
@@ -30,13 +27,13 @@ from pyspark.sql import functions as F
 from ..functions import parse_date, utc_day
 from ..operators import response
 from ..schemas import FEED_SCHEMA
-from ..session import input_key, is_directory, file_version, shuffle_partitions, work_path
+from ..session import file_version, input_key, is_directory, path_exists, shuffle_partitions, work_path
 from ..sinks import read_upserted, upsert_latest
 from ..sources.tables import read_table, read_users, table_path
-from .incremental import published_ranking, rank_from_feed_incrementally
 
 KEY = "post_id"
 VERSION = "version"
+HOURLY_KEY = ("window_start", KEY)
 FEED_COLUMNS = [
     "post_id", "version", "arrived_at", "posttypeid", "parentid", "acceptedanswerid",
     "creationdate", "owneruserid", "score", "title", "tags",
@@ -65,7 +62,7 @@ def feed_as_posts(latest: DataFrame) -> DataFrame:
     )
 
 
-# State partitions of the feed jobs.  Spark keeps the number in the checkpoint for good, so it is fixed
+# State partitions of the hourly counts.  Spark keeps the number in the checkpoint for good, so it is fixed
 # here for the feed's expected final size, never taken from what has arrived when a stream first starts.
 STATE_PARTITIONS = 24
 
@@ -94,18 +91,36 @@ def upsert_posts(spark: SparkSession, feed: DataFrame, target: str, checkpoint:
 def rank_from_feed(spark: SparkSession, feed: DataFrame, users: DataFrame, folder: str) -> None:
     """Keep ``folder/posts`` current from the feed and republish ``folder/ranking`` after each batch.
 
-    The ranking (second precision, default thresholds) is recomputed from the
-    merged posts table and replaces the published one, so a restarted or
-    replayed batch republishes the same ranking.
+    The ranking (second precision, default thresholds) is computed from the merged
+    posts with built-in joins and aggregates and replaces the published one, so a
+    replayed batch republishes the same ranking.  A run without new messages
+    publishes once too, as the users may have changed.  Publishing reads five columns of
+    all posts: a long-running stream sets how often by its trigger, not by its messages.
     """
     posts_path, ranking_path = f"{folder}/posts", f"{folder}/ranking"
+    published = []
+
+    def publish() -> None:
+        posts = feed_as_posts(read_upserted(spark, posts_path, KEY, VERSION))
+        response.ranking(posts, users).write.mode("overwrite").parquet(ranking_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert_latest(batch.select(*FEED_COLUMNS), posts_path, KEY, VERSION)
-        posts = feed_as_posts(read_upserted(spark, posts_path))
-        response.ranking(posts, users).write.mode("overwrite").parquet(ranking_path)
+        publish()
+        published.append(batch_id)
 
     _run(feed, apply, f"{folder}/_checkpoint")
+    if not published and path_exists(spark, posts_path):
+        publish()
+
+
+def published_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranking last published under ``folder`` (empty before the first publication)."""
+    if path_exists(spark, f"{folder}/ranking"):
+        return spark.read.parquet(f"{folder}/ranking").orderBy("mean_time_delta", "owneruserid")
+    return spark.createDataFrame(
+        [], "owneruserid bigint, mean_time_delta double, answers_count bigint, displayname string, reputation int"
+    )
 
 
 def hourly_arrivals(spark: SparkSession, feed: DataFrame, target: str, checkpoint: str,
@@ -131,11 +146,9 @@ def hourly_arrivals(spark: SparkSession, feed: DataFrame, target: str, checkpoin
         .agg(F.count("*").alias("deliveries"))
         .select(F.col("_window.start").alias("window_start"), KEY, "deliveries")
     )
-    # Partition by UTC day of the window, a pure function of the key whatever the session zone.
-    day = utc_day(F.unix_millis(F.col("window_start")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch, target, ["window_start", KEY], "deliveries", partition=day)
+        upsert_latest(batch, target, HOURLY_KEY, "deliveries")
 
     _run(counts, apply, checkpoint, output_mode="update", partitions=partitions)
 
@@ -145,7 +158,7 @@ def hourly_arrivals(spark: SparkSession, feed: DataFrame, target: str, checkpoin
 
 # Layout of the state and tables a job keeps between runs; a change to it gets new folders,
 # so a stream never resumes from a checkpoint written with another layout.
-STATE_LAYOUT = "layout3"
+STATE_LAYOUT = "layout4"
 
 
 def _folder(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -162,7 +175,7 @@ def _latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _folder(spark, "posts", data_dir)
     feed = read_feed(spark, table_path(data_dir, "post_feed"))
     upsert_posts(spark, feed, f"{folder}/table", f"{folder}/_checkpoint")
-    return read_upserted(spark, f"{folder}/table").select(*FEED_COLUMNS)
+    return read_upserted(spark, f"{folder}/table", KEY, VERSION).select(*FEED_COLUMNS)
 
 
 def feed_upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,15 +198,9 @@ def feed_daily_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaderboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking kept current from the feed stream incrementally; returns the last published ranking.
-
-    State lives in Spark's state store (see ``streaming.incremental``), so each
-    micro-batch costs in proportion to what changed; a rerun resumes the streams.
-    """
+    """The ranking kept current from the feed stream; returns the last published ranking.  A rerun resumes the stream."""
     folder = _folder(spark, "leaderboard", data_dir)
-    path = table_path(data_dir, "post_feed")
-    rank_from_feed_incrementally(spark, read_feed(spark, path), read_users(spark, data_dir), folder,
-                                 partitions=STATE_PARTITIONS)
+    rank_from_feed(spark, read_feed(spark, table_path(data_dir, "post_feed")), read_users(spark, data_dir), folder)
     return published_ranking(spark, folder)
 
 
@@ -203,7 +210,7 @@ def feed_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "post_feed")
     hourly_arrivals(spark, read_feed(spark, path), f"{folder}/table", f"{folder}/_checkpoint",
                     partitions=STATE_PARTITIONS)
-    per_post = read_upserted(spark, f"{folder}/table")
+    per_post = read_upserted(spark, f"{folder}/table", HOURLY_KEY, "deliveries")
     return per_post.groupBy("window_start").agg(
         F.sum("deliveries").alias("deliveries"), F.count("*").alias("posts")
     )

@@ -8,7 +8,7 @@ from helpers import assert_same_rows, duckdb_result, spark_rows
 from swiftreply.plans import expected_sql
 from swiftreply.sinks import read_upserted, upsert_latest
 from swiftreply.sources.tables import read_table, read_users
-from swiftreply.streaming import feed, incremental
+from swiftreply.streaming import feed
 
 
 def _split_feed(spark, folder, out, parts=3):
@@ -33,7 +33,7 @@ def test_upsert_any_order_and_restart(spark, scratch_dir):
         spark.read.parquet(part).write.mode("append").parquet(incoming)
         feed.upsert_posts(spark, feed.read_feed(spark, incoming), target, checkpoint)
     feed.upsert_posts(spark, feed.read_feed(spark, incoming), target, checkpoint)  # nothing new
-    got = read_upserted(spark, target).select(*feed.FEED_COLUMNS)
+    got = read_upserted(spark, target, "post_id", "version").select(*feed.FEED_COLUMNS)
     _, expected = duckdb_result(data_root() / folder, expected_sql.FEED_UPSERT_POSTS)
     assert_same_rows(spark_rows(got)[1], expected)
 
@@ -42,9 +42,9 @@ def test_upsert_is_idempotent(spark, scratch_dir):
     rows = read_table(spark, str(data_root() / "sf0.01"), "post_feed").select(*feed.FEED_COLUMNS)
     target = f"{scratch_dir}/idempotent"
     upsert_latest(rows, target, "post_id", "version")
-    first = sorted(spark_rows(read_upserted(spark, target))[1])
+    first = sorted(spark_rows(read_upserted(spark, target, "post_id", "version"))[1])
     upsert_latest(rows, target, "post_id", "version")
-    assert sorted(spark_rows(read_upserted(spark, target))[1]) == first
+    assert sorted(spark_rows(read_upserted(spark, target, "post_id", "version"))[1]) == first
 
 
 @pytest.mark.parametrize("name", ["feed_upsert_posts", "leaderboard_feed", "feed_arrivals_hourly"])
@@ -69,50 +69,73 @@ def test_ranking_published_per_batch(spark, scratch_dir):
     assert_same_rows(spark_rows(got)[1], expected, order_by=[1, 0])
 
 
-def test_incremental_ranking_any_order_and_restart(spark, scratch_dir):
+def test_ranking_any_order_and_restart(spark, scratch_dir):
     folder = "odd"
     parts = _split_feed(spark, folder, f"{scratch_dir}/inc_parts", parts=3)
     incoming, out = f"{scratch_dir}/inc_incoming", f"{scratch_dir}/inc_out"
     users = read_users(spark, str(data_root() / folder))
     for part in reversed(parts):
         spark.read.parquet(part).write.mode("append").parquet(incoming)
-        incremental.rank_from_feed_incrementally(spark, feed.read_feed(spark, incoming), users, out)
-    incremental.rank_from_feed_incrementally(spark, feed.read_feed(spark, incoming), users, out)  # nothing new
-    got = incremental.published_ranking(spark, out)
+        feed.rank_from_feed(spark, feed.read_feed(spark, incoming), users, out)
+    feed.rank_from_feed(spark, feed.read_feed(spark, incoming), users, out)  # nothing new
+    got = feed.published_ranking(spark, out)
     _, expected = duckdb_result(data_root() / folder, expected_sql.LEADERBOARD_FEED)
     assert_same_rows(spark_rows(got)[1], expected, order_by=[1, 0])
 
 
-def test_owner_contributions_match_pairs():
-    # Made-up times: questions at 0, 10, 100 (one unreadable); answers by owners 7 and 8.
-    q = [0, 10, None, 100]
-    answers = [(7, 40), (8, 200), (None, 500), (7, None)]
-    got = incremental.owner_contributions(q, answers, 18)
-    expected = {}
-    for owner, a in answers:
-        for t in q:
-            if owner is not None and a is not None and t is not None and a - t > 18:
-                c = expected.setdefault(owner, [0, 0])
-                c[0] += 1
-                c[1] += a - t
-    assert got == expected
-
+def test_stop_between_write_and_commit_loses_nothing(spark, scratch_dir, monkeypatch):
+    rows = read_table(spark, str(data_root() / "sf0.01"), "post_feed")
+    incoming, target, checkpoint = (f"{scratch_dir}/stop_{x}" for x in ("in", "table", "ckpt"))
+    rows.where("version = 1").write.parquet(incoming)
+    feed.upsert_posts(spark, feed.read_feed(spark, incoming), target, checkpoint)
+    rows.where("version > 1").write.mode("append").parquet(incoming)
+
+    def write_then_stop(*args):
+        upsert_latest(*args)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(feed, "upsert_latest", write_then_stop)
+        with pytest.raises(Exception, match="stopped"):
+            feed.upsert_posts(spark, feed.read_feed(spark, incoming), target, checkpoint)
+    feed.upsert_posts(spark, feed.read_feed(spark, incoming), target, checkpoint)
+    got = read_upserted(spark, target, "post_id", "version").select(*feed.FEED_COLUMNS)
+    _, expected = duckdb_result(data_root() / "sf0.01", expected_sql.FEED_UPSERT_POSTS)
+    assert_same_rows(spark_rows(got)[1], expected)
 
-def test_upsert_rewrites_only_touched_partitions(spark, scratch_dir):
-    from swiftreply.sinks.upsert import id_range
 
-    target = f"{scratch_dir}/ranges"
+def test_upsert_keeps_newest_rows(spark, scratch_dir):
+    target = f"{scratch_dir}/newest"
     schema = "post_id bigint, version int, title string"
-    # Made-up rows in three id ranges of width 10.
+    # Made-up rows.
     first = spark.createDataFrame([(1, 1, "a"), (15, 1, "b"), (25, 1, "c"), (25, 2, "c2")], schema)
-    upsert_latest(first, target, "post_id", "version", partition=id_range("post_id", 10))
+    upsert_latest(first, target, "post_id", "version")
     second = spark.createDataFrame([(15, 3, "b3"), (16, 1, "new"), (25, 1, "stale")], schema)
-    upsert_latest(second, target, "post_id", "version", partition=id_range("post_id", 10))
-    got = sorted(tuple(r) for r in read_upserted(spark, target).select("post_id", "version", "title").collect())
+    upsert_latest(second, target, "post_id", "version")
+    got = sorted(tuple(r) for r in read_upserted(spark, target, "post_id", "version").collect())
     assert got == [(1, 1, "a"), (15, 3, "b3"), (16, 1, "new"), (25, 2, "c2")]
 
 
-def test_incremental_ranking_hot_answer_id(spark, scratch_dir):
+def test_large_ids_and_changed_users(spark, scratch_dir):
+    import datetime as dt
+
+    # Made-up feed: owner and answer ids above 2^53, where doubles no longer tell neighbours apart.
+    big = (1 << 53) + 1
+    at = dt.datetime(2021, 3, 1)
+    rows = [(at, q, 1, 1, None, big + q, "2021-03-01T12:00:00.000", None, 0, "t", None) for q in (1, 2)]
+    rows += [(at, big + q, 1, 2, q, None, "2021-03-01T12:02:00.000", big, 0, None, None) for q in (1, 2)]
+    schema = ("arrived_at timestamp, post_id bigint, version int, posttypeid int, parentid bigint, "
+              "acceptedanswerid bigint, creationdate string, owneruserid bigint, score int, title string, tags string")
+    incoming, out = f"{scratch_dir}/large_in", f"{scratch_dir}/large_out"
+    spark.createDataFrame(rows, schema).write.parquet(incoming)
+    for name in ("before", "after"):
+        users = spark.createDataFrame([(big, name, 1), (big - 1, "other", 1)],
+                                      "id bigint, displayname string, reputation int")
+        feed.rank_from_feed(spark, feed.read_feed(spark, incoming), users, out)
+        assert [tuple(r) for r in feed.published_ranking(spark, out).collect()] == [(big, 2.0, 2, name, 1)]
+
+
+def test_ranking_hot_answer_id(spark, scratch_dir):
     import datetime as dt
 
     from swiftreply.operators import response
@@ -134,8 +157,8 @@ def test_incremental_ranking_hot_answer_id(spark, scratch_dir):
     spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(incoming)
     users = spark.createDataFrame([(7, "seven", 1), (8, "eight", 2)], "id bigint, displayname string, reputation int")
     out = f"{scratch_dir}/hot_out"
-    incremental.rank_from_feed_incrementally(spark, feed.read_feed(spark, incoming), users, out, salts=4)
-    got = [tuple(r) for r in incremental.published_ranking(spark, out).collect()]
+    feed.rank_from_feed(spark, feed.read_feed(spark, incoming), users, out)
+    got = [tuple(r) for r in feed.published_ranking(spark, out).collect()]
     newest = newest_per_key(spark.read.parquet(incoming), "post_id", "version")
     expected = [tuple(r) for r in response.ranking(feed.feed_as_posts(newest), users).collect()]
     assert got == expected and len(got) == 2
@@ -146,7 +169,7 @@ def test_hourly_arrivals_with_lateness_bound(spark, scratch_dir):
     incoming, target, ckpt = f"{scratch_dir}/hourly_in", f"{scratch_dir}/hourly_table", f"{scratch_dir}/hourly_ckpt"
     read_table(spark, str(data_root() / folder), "post_feed").write.mode("overwrite").parquet(incoming)
     feed.hourly_arrivals(spark, feed.read_feed(spark, incoming), target, ckpt, lateness="48 hours")
-    per_post = read_upserted(spark, target)
+    per_post = read_upserted(spark, target, feed.HOURLY_KEY, "deliveries")
     got = per_post.groupBy("window_start").agg(F.sum("deliveries").alias("deliveries"), F.count("*").alias("posts"))
     _, expected = duckdb_result(data_root() / folder, expected_sql.FEED_ARRIVALS_HOURLY)
     assert_same_rows(spark_rows(got)[1], expected)
