@@ -1,13 +1,14 @@
 """Passages that repeat across documents, by content-defined chunking with a gear hash.
 
-A gear hash rolls over a text's bytes; a word begins a new chunk where the hash of the
-bytes before it has fixed bits zero.  The cut depends on the last few words only, so
+A gear hash rolls over a text's words; a word begins a new chunk where the hash of the
+words before it has fixed bits zero; eight words after such a cut, one zero bit is
+enough, so chunks seldom grow long.  A cut depends on the last few words only, so
 an insertion changes the chunks around it and no others, and equal passages fall into
 equal chunks wherever they stand.  Chunks are compared by a digest of their words
 (case and punctuation do not count); neighbouring chunks that other documents hold
 too make up a passage, reported from ``MIN_WORDS`` words on.
 
-Chunks average four words, so a cut falls near either end of a passage; what is
+Chunks average under four words, so a cut falls near either end of a passage; what is
 reported may lack a few words at its ends, or hold a few more that occur elsewhere too.  Digests are counted before any join, so a passage held by a third
 of all documents costs one row for each place.
 
@@ -29,22 +30,21 @@ from pyspark.sql.window import Window
 from .hashing import buffers, mix, words
 from .staging import Staging
 
-MIN_WORDS = 18
-CUT_BITS = np.uint32(3 << 20)  # two bits: a cut before every fourth word on average
-CUT_REACH = 22  # bytes that these bits depend on
+MIN_WORDS = 24
+CUT_BITS = np.uint64(3 << 1)  # two bits: a cut before every fourth word on average
+LONG_CHUNK_WORDS = 8
+LONG_CUT_BITS = np.uint64(1 << 3)  # beyond that many words: before every second word on average
+CUT_REACH = 4  # words that these bits depend on
 TEXTS_AT_ONCE = 500
-_GEAR = (mix(np.arange(256, dtype=np.uint64) + np.uint64(77)) >> np.uint64(32)).astype(np.uint32)
 _STEP = 0x9E3779B97F4A7C15
 
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The 32-bit gear hash (shifted left by one, plus the byte's value) after each byte."""
-    rolled = _GEAR[data]
-    for width in (1, 2, 4, 8, 16):
-        longer = rolled.copy()
-        longer[width:] += rolled[:-width] << np.uint32(width)
-        rolled = longer
-    return rolled
+def gear_hashes(word: np.ndarray) -> np.ndarray:
+    """The gear hash (shifted left by one, plus the word's value) after each word; its lowest ``CUT_REACH`` bits."""
+    rolled = word.copy()
+    for back in range(1, CUT_REACH):
+        rolled[back:] += word[:-back] << np.uint64(back)
+    return rolled & np.uint64((1 << CUT_REACH) - 1)
 
 
 def chunks(column: pa.Array) -> tuple[np.ndarray, ...]:
@@ -54,8 +54,12 @@ def chunks(column: pa.Array) -> tuple[np.ndarray, ...]:
     if not len(word):
         return (text, word, *[np.zeros(0, np.int64)] * 4)
     opens = np.concatenate(([True], text[1:] != text[:-1]))
-    deep = first - offsets[text] >= CUT_REACH
-    cut = np.flatnonzero(opens | (deep & (gear_hashes(data)[first - 1] & CUT_BITS == 0)))
+    at = np.arange(len(word))
+    deep = at - np.maximum.accumulate(np.where(opens, at, 0)) >= CUT_REACH
+    rolled = np.roll(gear_hashes(word), 1)  # of the words before
+    regular = opens | (deep & (rolled & CUT_BITS == 0))
+    long = at - np.maximum.accumulate(np.where(regular, at, 0)) >= LONG_CHUNK_WORDS
+    cut = np.flatnonzero(regular | (long & deep & (rolled & LONG_CUT_BITS == 0)))
     stop = np.append(cut[1:], len(word))
     powers, inverse = np.full(len(word), _STEP, np.uint64), np.full(len(word), pow(_STEP, -1, 1 << 64), np.uint64)
     powers[0] = inverse[0] = 1
