@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import is_valid_date, strict_long
+from ..functions import epoch_ms, is_valid_date, strict_long
 from ..schemas import ANSWER, QUESTION
 from .response import SECOND, MIN_DELAY_SECONDS, accepted_pairs, kept_pairs
 
@@ -132,3 +132,15 @@ def dump_duplicate_ids(parsed: DataFrame) -> DataFrame:
         "source", strict_long(F.col("attrs")["Id"]).alias("id")
     )
     return ok.groupBy("source", "id").agg(F.count("*").alias("lines")).where(F.col("lines") >= 2)
+
+
+def latest_rows(rows: DataFrame, changed: str, key: str = "id") -> DataFrame:
+    """One whole row per ``key``: the one with the latest date text in ``changed``.
+
+    Unreadable and null dates count as oldest.  Ties go to the row that is larger in the
+    first column that differs, null being smallest, so the input's order does not matter.
+    Rows are compared before the shuffle too, so a key with very many copies sends one row per task.
+    """
+    whole = F.struct(epoch_ms(changed).alias("_changed"), *[F.col(f"`{c}`") for c in rows.columns])
+    kept = rows.groupBy(F.col(key).alias("_key")).agg(F.max(whole).alias("_row"))
+    return kept.select(*[F.col("_row")[c].alias(c) for c in rows.columns])

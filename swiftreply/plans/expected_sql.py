@@ -135,6 +135,33 @@ WHERE q.posttypeid = 1
 
 CATALOG_SCAN = "SELECT * FROM posts"
 
+_POST_COLUMNS = ("posttypeid", "parentid", "acceptedanswerid", "creationdate", "score", "viewcount", "body",
+                 "owneruserid", "lasteditoruserid", "lasteditdate", "lastactivitydate", "title", "tags",
+                 "answercount", "commentcount", "favoritecount")
+
+POSTS_LATEST = f"""
+SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY id ORDER BY
+  ({_ms('lastactivitydate')}) DESC NULLS LAST, {', '.join(f'{c} DESC NULLS LAST' for c in _POST_COLUMNS)}) = 1
+"""
+
+ACCEPT_WAIT_BY_TAG = f"""
+WITH p AS (SELECT *, ({_ms('creationdate')}) // 1000 AS s FROM posts),
+accepted AS (SELECT id, min(s) AS s FROM p WHERE posttypeid = 2 GROUP BY id),
+q AS (SELECT p.tags, p.acceptedanswerid IS NOT NULL AS answered,
+             CASE WHEN p.acceptedanswerid IS NULL THEN (SELECT max(s) FROM p) ELSE a.s END - p.s AS wait
+      FROM p LEFT JOIN accepted a ON a.id = p.acceptedanswerid WHERE p.posttypeid = 1 AND p.s IS NOT NULL),
+t AS (SELECT unnest(list_distinct(regexp_extract_all(tags, '<([^<>]*)>', 1))) AS tag, answered, wait
+      FROM q WHERE NOT answered OR wait > 18),
+done AS (SELECT tag, wait, count(*) AS n FROM t WHERE answered GROUP BY tag, wait),
+stay AS (SELECT d.tag, d.wait, 1 - any_value(d.n) / count(*) AS stay
+         FROM done d JOIN t ON t.tag = d.tag AND t.wait >= d.wait GROUP BY d.tag, d.wait),
+shares AS (SELECT tag, product(stay) FILTER (wait <= 3600) AS h, product(stay) FILTER (wait <= 86400) AS d,
+                  product(stay) FILTER (wait <= 604800) AS w FROM stay GROUP BY tag)
+SELECT tag, count(*) AS questions, count(*) FILTER (answered) AS answered, coalesce(any_value(h), 1) AS waiting_1h,
+       coalesce(any_value(d), 1) AS waiting_1d, coalesce(any_value(w), 1) AS waiting_7d
+FROM t LEFT JOIN shares USING (tag) GROUP BY tag
+"""
+
 USERS_SCAN = "SELECT id, displayname, reputation FROM users"
 
 BAD_DATES = f"SELECT id, posttypeid, creationdate FROM posts WHERE ({_ms('creationdate')}) IS NULL"

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import distribution, quality, response, tags
+from ..operators import authority, distribution, quality, response, tags
 from ..session import input_key, work_path
 from ..sinks import save_table, write_tsv
 from ..sources.tables import read_post_types, read_posts, read_users, register_catalog, users_projection
@@ -211,6 +211,13 @@ def post_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.post_type_counts(read_posts(spark, data_dir), read_post_types(spark, data_dir))
 
 
+def posts_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a posts table with one row per post id, for the ranking jobs to read in place of ``posts``."""
+    name = f"posts_latest_{input_key(data_dir)}"
+    latest = quality.latest_rows(read_posts(spark, data_dir), "lastactivitydate")
+    return save_table(latest, name, mode="overwrite", path=work_path(spark, "tables", name))
+
+
 # --- distributions --------------------------------------------------------------
 
 
@@ -258,3 +265,15 @@ def tag_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept pairs, answerers and mean delay per question tag."""
     return tags.tag_delay_stats(read_posts(spark, data_dir))
 
+
+def accept_wait_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per question tag, how long questions wait for an accepted answer, those that still wait included."""
+    return tags.accept_wait_by_tag(read_posts(spark, data_dir))
+
+
+# --- the network of askers and answerers ------------------------------------------
+
+
+def answerer_authority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authority of each user in the network of who accepts whose answers."""
+    return authority.answerer_authority(read_posts(spark, data_dir), work_path(spark, "authority", uuid.uuid4().hex))

@@ -42,6 +42,8 @@ CASES = {
     "delay_by_question_hour": (forum.delay_by_question_hour, expected_sql.DELAY_BY_QUESTION_HOUR, None),
     "delay_histogram": (forum.delay_histogram, expected_sql.DELAY_HISTOGRAM, ("lower_seconds",)),
     "leaderboard_by_tag": (forum.leaderboard_by_tag, expected_sql.LEADERBOARD_BY_TAG, None),
+    "posts_latest": (forum.posts_latest, expected_sql.POSTS_LATEST, None),
+    "accept_wait_by_tag": (forum.accept_wait_by_tag, expected_sql.ACCEPT_WAIT_BY_TAG, None),
     "tag_delay_stats": (forum.tag_delay_stats, expected_sql.TAG_DELAY_STATS, None),
     "dump_attributes": (dump_job.dump_attributes, expected_sql.DUMP_ATTRIBUTES, None),
     "dump_posts": (dump_job.dump_posts, expected_sql.DUMP_POSTS, None),
