@@ -3,51 +3,56 @@
 Documents fall into cells of equal source, language and topic.  Raking scales the
 cells' token weights until the weighted tokens of every source, language and topic
 have their target shares.  A document's sampling probability is its cell's weight,
-scaled so that the largest is 1; a hash of its key decides, so a rerun draws the same.
+scaled so that the largest is 1; a hash of its key and text decides, so a rerun draws the same.
 
-Tokens are summed per cell before any shuffle.  Only cells reach the driver, and their
-number is bounded by parameters: of each property the ``MOST_VALUES`` largest values
-stand for themselves and all others together for one more.  Every document is drawn
-from, whichever cell it is in.
+Tokens are summed per cell before any shuffle, and every value of a property has a
+target of its own, however many there are.  Up to ``CELLS_AT_ONCE`` cells are raked in
+memory; more stay a table, and each pass is a grouped sum joined back to it.
 
 Defined cases: null is a value of its own; null and wordless texts weigh one token;
-rows that are equal in key and text share their fate; an empty table gives an empty
-result; other columns are left alone.
+rows that are equal in all of source, language, key and text share their fate; an empty
+table gives an empty result; other columns are left alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from .hashing import mix, words
 from .staging import Staging
 
 MARGINS = ("source", "lang", "topic")
-MOST_VALUES = {"source": 200, "lang": 20, "topic": 8}
+CELLS_AT_ONCE = 200_000
 POWER = 0.8
 TOPIC_WORD_BYTES = 6
+TEXTS_AT_ONCE = 1000
 
 
-def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@F.arrow_udf(StructType().add("topic", IntegerType()).add("tokens", LongType()))
+def _profile(texts: pa.Array) -> pa.Array:
     """Tokens and topic of each text.  A topic is one of eight cells of vocabulary: the signs of three random
     projections of the text's longer words."""
-    for whole in batches:
-        for at in range(0, whole.num_rows, 1000):
-            batch = whole.slice(at, 1000)
-            text, word, first, end = words(batch.column(3))
-            tokens = np.maximum(np.bincount(text, minlength=batch.num_rows), 1)
-            long_words = end - first >= TOPIC_WORD_BYTES
-            topic = np.zeros(batch.num_rows, np.int32)
-            for k in range(3):
-                side = ((mix(word[long_words]) >> np.uint64(k)) & np.uint64(1)).astype(np.int8) * 2.0 - 1
-                topic |= (np.bincount(text[long_words], side, batch.num_rows) > 0).astype(np.int32) << k
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(topic), pa.array(tokens)],
-                                             names=["id", "source", "lang", "topic", "tokens"])
+    topics, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        part = texts.slice(at, TEXTS_AT_ONCE)
+        text, word, first, end = words(part)
+        sizes.append(np.maximum(np.bincount(text, minlength=len(part)), 1))
+        long_words = end - first >= TOPIC_WORD_BYTES
+        topic = np.zeros(len(part), np.int32)
+        for k in range(3):
+            side = ((mix(word[long_words]) >> np.uint64(k)) & np.uint64(1)).astype(np.int8) * 2.0 - 1
+            topic |= (np.bincount(text[long_words], side, len(part)) > 0).astype(np.int32) << k
+        topics.append(topic)
+    return pa.StructArray.from_arrays([pa.array(np.concatenate(topics)), pa.array(np.concatenate(sizes))],
+                                      names=["topic", "tokens"])
 
 
 def rake(weights: np.ndarray, codes: Sequence[np.ndarray], targets: Sequence[np.ndarray],
@@ -61,18 +66,86 @@ def rake(weights: np.ndarray, codes: Sequence[np.ndarray], targets: Sequence[np.
         worst = 0.0
         for code, target in zip(codes, targets):
             now = np.bincount(code, factors * weights, len(target))
-            scale = target * (factors * weights).sum() / np.maximum(now, 1e-300)
+            scale = np.where(now > 0, target * (factors * weights).sum() / np.maximum(now, 1e-300), 1)
             factors *= scale[code]
-            worst = max(worst, np.abs(scale[np.unique(code)] - 1).max())
+            worst = max(worst, np.abs(scale[np.unique(code)] - 1).max(initial=0))
         if worst < tolerance:
             break
     return factors
 
 
-def tempered(totals: np.ndarray, power: float = POWER) -> np.ndarray:
-    """Target shares that favour small values: each total raised to ``power``, as parts of one."""
-    raised = np.asarray(totals, float) ** power
-    return raised / raised.sum()
+def rake_table(cells: DataFrame, staging: Staging, rounds: int = 200, tolerance: float = 1e-9) -> DataFrame:
+    """``cells`` with the ``factor`` that ``rake`` gives them, without holding them in memory."""
+    cells = staging.save(cells.withColumn("factor", F.lit(1.0)))
+    for _ in range(rounds):
+        worst = 0.0
+        for margin in MARGINS:
+            now = F.sum(F.col("factor") * F.col("tokens"))
+            scales = staging.save(cells.groupBy(margin).agg(
+                F.when(now > 0, F.first(f"{margin}_share") / now).otherwise(1.0).alias("scale")))
+            worst = max(worst, scales.agg(F.max(F.abs(F.col("scale") - 1))).first()[0] or 0.0)
+            scaled = staging.save(_with_values(cells, scales, [margin]).withColumn(
+                "factor", F.col("factor") * F.col("scale")).drop("scale"))
+            staging.drop(cells, scales)
+            cells = scaled
+        if worst < tolerance:
+            break
+    return cells
+
+
+def _with_values(rows: DataFrame, table: DataFrame, names: Sequence[str], how: str = "inner") -> DataFrame:
+    """``rows`` with the other columns of ``table``, matched on ``names``; nulls are equal."""
+    other = table.withColumnsRenamed({n: f"{n}_there" for n in names})
+    same = reduce(and_, [F.col(n).eqNullSafe(F.col(f"{n}_there")) for n in names])
+    return rows.join(other, same, how).drop(*[f"{n}_there" for n in names])
+
+
+def _shares(cells: DataFrame, margin: str, wanted: Mapping | None) -> DataFrame:
+    """The target share of each value of ``margin``: as ``wanted``, or the present totals raised to ``POWER``."""
+    power = POWER if wanted is None else 1.0
+    parts = cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("part"))
+    named = cells.sparkSession.createDataFrame([(value, float(share)) for value, share in (wanted or {}).items()],
+                                               f"{margin} {cells.schema[margin].dataType.simpleString()}, named double")
+    parts = _with_values(parts, named, [margin], "left")
+    fixed, rest = parts.agg(F.sum("named"), F.sum(F.when(F.col("named").isNull(), F.col("part")))).first()
+    left = max(1 - (fixed or 0), 0) if rest else 0
+    share = F.coalesce("named", F.col("part") * (left / (rest or 1)))
+    return parts.select(margin, (share / ((fixed or 0) + left or 1)).alias(f"{margin}_share"))
+
+
+def _cell_factors(rows: DataFrame, targets: Mapping[str, Mapping] | None, staging: Staging) -> DataFrame:
+    """One row per cell: its source, language and topic, ``tokens`` and raked ``factor``."""
+    cells = totals = staging.save(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")))
+    for margin in MARGINS:
+        cells = _with_values(cells, _shares(totals, margin, (targets or {}).get(margin)), [margin])
+    if totals.count() > CELLS_AT_ONCE:
+        return rake_table(cells, staging)
+    held = cells.orderBy(*MARGINS).toArrow()
+    codes, shares = [], []
+    for margin in MARGINS:
+        code = held[margin].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        share = np.zeros(code.max(initial=-1) + 1)
+        share[code] = held[f"{margin}_share"].to_numpy()
+        codes.append(code)
+        shares.append(share)
+    factors = rake(held["tokens"].to_numpy().astype(float), codes, shares)
+    return staging.save(rows.sparkSession.createDataFrame(
+        held.select([*MARGINS, "tokens"]).append_column("factor", pa.array(factors))))
+
+
+def _rows(docs: DataFrame, key: str, text: str, seed: int) -> DataFrame:
+    """Each document as ``row``, with its key, properties and tokens, and the number in [0, 1) that decides its draw."""
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, text), 11) + 0.5) / F.lit(float(1 << 53))
+    return docs.select(F.struct("*").alias("row"), F.col(key).alias("id"), "source", "lang", draw.alias("draw"),
+                       _profile(F.col(text)).alias("profile")).select(
+        "row", "id", "source", "lang", "profile.topic", "profile.tokens", "draw")
+
+
+def _drawn(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """``rows`` with their cell's ``probability`` and whether they are ``selected``."""
+    most = cells.agg(F.max("factor")).first()[0] or 1.0
+    chances = cells.select(*MARGINS, (F.col("factor") / most).alias("probability"))
+    return _with_values(rows, chances, MARGINS).withColumn("selected", F.col("draw") < F.col("probability"))
 
 
 def mixing_probabilities(docs: DataFrame, targets: Mapping[str, Mapping] | None = None, key: str = "doc_id",
@@ -84,47 +157,13 @@ def mixing_probabilities(docs: DataFrame, targets: Mapping[str, Mapping] | None
     what remains of the whole in their present proportions.
     """
     staging = Staging(docs.sparkSession)
-    given = docs.select(F.col(key).alias("id"), "source", "lang", F.col(text).alias("text"))
-    kinds = {f.name: f.dataType.simpleString() for f in given.schema}
-    rows = staging.save(given.mapInArrow(
-        _profile, f"id {kinds['id']}, source {kinds['source']}, lang {kinds['lang']}, topic int, tokens long"))
-    coded, sizes = rows, {}
-    for margin in MARGINS:
-        top = rows.groupBy(margin).agg(F.sum("tokens").alias("total")).orderBy(F.desc("total"), margin).limit(
-            MOST_VALUES[margin]).collect()
-        values = [r[margin] for r in top]
-        table = docs.sparkSession.createDataFrame([(v, i) for i, v in enumerate(values)],
-                                                  f"value {rows.schema[margin].dataType.simpleString()}, {margin}_code int")
-        coded = coded.join(F.broadcast(table), F.col(margin).eqNullSafe(F.col("value")), "left").drop("value").fillna(
-            len(values), [f"{margin}_code"])
-        sizes[margin] = values
-    names = [f"{m}_code" for m in MARGINS]
-    cells = coded.groupBy(*names).agg(F.sum("tokens").alias("tokens")).orderBy(*names).collect()
-    weights = np.array([c["tokens"] for c in cells], float)
-    codes = [np.array([c[n] for c in cells], int) for n in names]
-    shares = []
-    for margin, code in zip(MARGINS, codes):
-        present = np.bincount(code, weights, len(sizes[margin]) + 1)
-        wanted = (targets or {}).get(margin)
-        if wanted is None:
-            shares.append(tempered(present))
-            continue
-        fixed = np.array([wanted.get(v, np.nan) for v in sizes[margin]] + [np.nan])
-        rest = np.where(np.isnan(fixed), present, 0)
-        left = max(1 - np.nansum(fixed), 0)
-        shares.append(np.where(np.isnan(fixed), left * rest / max(rest.sum(), 1), fixed))
-    factors = rake(weights, codes, shares) if cells else weights
-    factors = factors / factors.max() if cells else factors
-    table = docs.sparkSession.createDataFrame(
-        [(*(int(c[n]) for n in names), float(f)) for c, f in zip(cells, factors)],
-        ", ".join(f"{n} int" for n in names) + ", probability double")
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", "tokens"), 11) + 0.5) / F.lit(float(1 << 53))
-    return coded.join(F.broadcast(table), names).select(
-        F.col("id").alias(key), *MARGINS, "tokens", "probability", (draw < F.col("probability")).alias("selected"))
+    rows = staging.save(_rows(docs, key, text, seed).drop("row"))
+    return _drawn(rows, _cell_factors(rows, targets, staging)).select(
+        F.col("id").alias(key), *MARGINS, "tokens", "probability", "selected")
 
 
 def mix_sources(docs: DataFrame, targets: Mapping[str, Mapping] | None = None, key: str = "doc_id",
-                text: str = "text") -> DataFrame:
+                text: str = "text", seed: int = 17) -> DataFrame:
     """The documents drawn, with their columns unchanged."""
-    drawn = mixing_probabilities(docs, targets, key, text).filter("selected").select(F.col(key).alias("drawn_key"))
-    return docs.join(drawn, F.col(key).eqNullSafe(F.col("drawn_key")), "left_semi")
+    rows = _rows(docs, key, text, seed)
+    return _drawn(rows, _cell_factors(rows, targets, Staging(docs.sparkSession))).filter("selected").select("row.*")
