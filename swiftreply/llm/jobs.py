@@ -26,8 +26,9 @@ def default_model_path() -> str:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampling probability and draw of each document, for a mix raked to tempered source, language and topic shares."""
-    return mixing.mixing_probabilities(_read(spark, data_dir, "documents"))
+    """Expected and drawn copies of each document, for a mix raked to tempered source, language and topic shares that
+    holds as many tokens as the documents."""
+    return mixing.mixing_probabilities(_read(spark, data_dir, "documents"), budget=mixing.BUDGET)
 
 
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 Documents fall into cells of equal source, language and topic.  Raking scales the
 cells' token weights until the weighted tokens of every source, language and topic
-have their target shares.  A document's sampling probability is its cell's weight,
-scaled so that the largest is 1; a hash of its key and text decides, so a rerun draws the same.
+have their target shares.  The weights are then scaled to a token budget, so a rare
+value's large weight takes nothing from the others.  A document's weight is the number
+of times it is expected in the mix: its whole part are sure repeats, and a hash of key
+and text decides on one more, so a rerun draws the same.
 
 Tokens are summed per cell before any shuffle, and every value of a property has a
 target of its own, however many there are.  Up to ``CELLS_AT_ONCE`` cells are raked in
@@ -32,6 +34,7 @@ from .staging import Staging
 MARGINS = ("source", "lang", "topic")
 CELLS_AT_ONCE = 200_000
 POWER = 0.8
+BUDGET = 1.0
 TOPIC_WORD_BYTES = 6
 TEXTS_AT_ONCE = 1000
 
@@ -141,29 +144,37 @@ def _rows(docs: DataFrame, key: str, text: str, seed: int) -> DataFrame:
         "row", "id", "source", "lang", "profile.topic", "profile.tokens", "draw")
 
 
-def _drawn(rows: DataFrame, cells: DataFrame) -> DataFrame:
-    """``rows`` with their cell's ``probability`` and whether they are ``selected``."""
-    most = cells.agg(F.max("factor")).first()[0] or 1.0
-    chances = cells.select(*MARGINS, (F.col("factor") / most).alias("probability"))
-    return _with_values(rows, chances, MARGINS).withColumn("selected", F.col("draw") < F.col("probability"))
+def _drawn(rows: DataFrame, cells: DataFrame, budget: float | None) -> DataFrame:
+    """``rows`` with their cell's ``probability`` and the number of ``copies`` drawn."""
+    most, present, weighted = cells.agg(
+        F.max("factor"), F.sum("tokens"), F.sum(F.col("factor") * F.col("tokens"))).first()
+    unit = most if budget is None else (weighted or 0) / (budget * (present or 1))
+    whole = F.floor("probability")
+    return _with_values(rows, cells.select(*MARGINS, (F.col("factor") / (unit or 1.0)).alias("probability")), MARGINS).withColumn(
+        "copies", whole + (F.col("draw") < F.col("probability") - whole).cast("long"))
 
 
 def mixing_probabilities(docs: DataFrame, targets: Mapping[str, Mapping] | None = None, key: str = "doc_id",
-                         text: str = "text", seed: int = 17) -> DataFrame:
-    """One row per document: ``key, source, lang, topic, tokens, probability, selected``.
+                         text: str = "text", seed: int = 17, budget: float | None = None) -> DataFrame:
+    """One row per document: ``key, source, lang, topic, tokens, probability, selected, copies``.
 
     ``targets`` maps a margin to the shares of its values; a margin without targets
     gets its present shares tempered by ``POWER``.  Values a target leaves out keep
     what remains of the whole in their present proportions.
+
+    ``budget`` is the size of the mix in tokens, as a multiple of the tokens in ``docs``.
+    ``probability`` is then the expected number of copies and may exceed 1.  Without a
+    budget no document repeats, and the mix is as large as the rarest value allows.
     """
     staging = Staging(docs.sparkSession)
     rows = staging.save(_rows(docs, key, text, seed).drop("row"))
-    return _drawn(rows, _cell_factors(rows, targets, staging)).select(
-        F.col("id").alias(key), *MARGINS, "tokens", "probability", "selected")
+    return _drawn(rows, _cell_factors(rows, targets, staging), budget).select(
+        F.col("id").alias(key), *MARGINS, "tokens", "probability", (F.col("copies") > 0).alias("selected"), "copies")
 
 
 def mix_sources(docs: DataFrame, targets: Mapping[str, Mapping] | None = None, key: str = "doc_id",
-                text: str = "text", seed: int = 17) -> DataFrame:
-    """The documents drawn, with their columns unchanged."""
+                text: str = "text", seed: int = 17, budget: float | None = BUDGET) -> DataFrame:
+    """The documents drawn, each as often as it was drawn, with their columns unchanged."""
     rows = _rows(docs, key, text, seed)
-    return _drawn(rows, _cell_factors(rows, targets, Staging(docs.sparkSession))).filter("selected").select("row.*")
+    drawn = _drawn(rows, _cell_factors(rows, targets, Staging(docs.sparkSession)), budget).filter("copies > 0")
+    return drawn.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
