@@ -209,8 +209,10 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         "first", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks"))
     dealt = grouped.join(blocks, "first").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn(
         "with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    parts = dealt.select("first", (F.least("block", "with") * F.col("blocks") + F.greatest("block", "with")).alias("part"),
-                         (F.col("block") == F.col("with")).alias("one_block"), "id", "class", "apart", "block")
+    # Keys may be of any type; only whether they are equal matters here, and a hash tells that.
+    parts = dealt.select(F.xxhash64("first").alias("first"), (F.least("block", "with") * F.col("blocks") + F.greatest("block", "with")).alias("part"),
+                         (F.col("block") == F.col("with")).alias("one_block"), "id",
+                         F.xxhash64("class").alias("class"), "apart", "block")
     more = staging.save(parts.join(texts, "id").repartition("first", "part").sortWithinPartitions("first", "part").select(
         "first", "part", "one_block", "id", "class", "apart", "block", "text").mapInArrow(_meet, f"a {kind}, b {kind}"))
     if more.head(1):
@@ -225,7 +227,13 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The first document of each class, with its columns unchanged; one row for each key."""
-    classes = near_duplicate_classes(docs, key, text)
-    kept = classes.filter("kept").select(F.col(key).alias("kept_key"))
-    return docs.join(kept, docs[key].eqNullSafe(kept["kept_key"]), "left_semi").dropDuplicates([key])
+    """The first document of each class, with its columns unchanged.
+
+    A document is known by its key and text together, so different texts under one key, or without a key, are
+    different documents.  Rows that are equal in both are copies, of which one stays.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"),
+                       F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("digest")).alias("identity"))
+    kept = near_duplicate_classes(rows, "identity", "text").filter("kept").select(F.col("identity").alias("kept_identity"))
+    stay = rows.select("row", "identity").join(kept, F.col("identity") == F.col("kept_identity"), "left_semi")
+    return stay.dropDuplicates(["identity"]).select("row.*")
