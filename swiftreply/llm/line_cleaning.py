@@ -2,8 +2,8 @@
 
 A line fails as *navigation* when separators part its words into menu entries, as
 *punctuation* when symbols or repeated exclamation marks stand at a good share of
-its words, and as *boilerplate* when it holds a phrase of page furniture.  Before
-that, whole-text rules reject texts that are very short or mostly repeat themselves.
+its words, and as *boilerplate* when phrases of page furniture make up a good share
+of its words, so a paragraph that mentions one stays.  Before that, whole-text rules reject texts that are very short or mostly repeat themselves.
 
 Everything is a column expression over one row: no shuffle, and each text is read
 once.  Defined cases: null is the empty text; texts under ``MIN_WORDS`` words are
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,8 @@ LOUD = r"[!?]{2,}"
 # Phrases of page furniture, in lower case.
 BOILERPLATE = ("all cookies", "cookie policy", "enable javascript", "privacy policy", "terms of use",
                "our newsletter", "skip to content", "back to top")
+# A text of MIN_WORDS in one line may mention any one phrase.
+PHRASE_SHARE = 0.2
 MIN_MARKS = 3
 MARKS_PER_WORD = 0.25
 ANY_MARK = r"[#*$%&|<>»›•!?]"
@@ -55,13 +57,23 @@ def _has_boilerplate(text: Column) -> Column:
     return bind(F.lower(text), lambda low: reduce(or_, [F.contains(low, F.lit(phrase)) for phrase in BOILERPLATE]))
 
 
+def _boilerplate_words(text: Column) -> Column:
+    """How many of the text's words belong to phrases of page furniture."""
+    def held(low: Column, phrase: str) -> Column:
+        gone = F.length(low) - F.length(F.replace(low, F.lit(phrase), F.lit("")))
+        return gone / len(phrase) * len(phrase.split())
+
+    return bind(F.lower(text), lambda low: reduce(add, [held(low, phrase) for phrase in BOILERPLATE]))
+
+
 def line_fails(line: Column) -> Column:
     """Whether a line breaks the navigation, punctuation or boilerplate rule."""
     def dense(marks: str) -> Column:
         found = F.regexp_count(line, F.lit(marks))
         return (found >= MIN_MARKS) & (found >= MARKS_PER_WORD * _word_count(line))
 
-    return (line.rlike(ANY_MARK) & (dense(MENU_SEPARATORS) | dense(SYMBOLS) | dense(LOUD))) | _has_boilerplate(line)
+    furniture = _has_boilerplate(line) & (_boilerplate_words(line) >= PHRASE_SHARE * _word_count(line))
+    return (line.rlike(ANY_MARK) & (dense(MENU_SEPARATORS) | dense(SYMBOLS) | dense(LOUD))) | furniture
 
 
 def kept_text(text: Column) -> Column:
