@@ -1,8 +1,10 @@
 """Vectorised hashing of the words of whole Arrow text columns.
 
-A word is a run of ASCII letters and digits or non-ASCII bytes, with A-Z read as a-z.
-The text column's own buffer is hashed in blocks, so no text becomes Python objects
-and the working memory does not grow with the length of a text.
+A word is a run of ASCII letters and digits or non-ASCII characters, with A-Z read as a-z.
+Scripts written without spaces (Chinese, Japanese, Thai, Lao, Khmer, Burmese) and characters
+beyond U+FFFF give one word per character.  The text column's own buffer is hashed in blocks,
+so no text becomes Python objects and the working memory does not grow with the length of a
+text; where a word begins and ends depends on its own text alone.
 """
 
 from __future__ import annotations
@@ -29,11 +31,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _tables(separators: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Which bytes belong to words, a random value per byte, and the powers of an odd base and of its inverse."""
     byte = np.arange(256)
     upper = (byte >= 65) & (byte <= 90)
-    in_word = upper | ((byte >= 48) & (byte <= 57)) | ((byte >= 97) & (byte <= 122)) | (byte >= 128)
+    if separators is None:
+        in_word = upper | ((byte >= 48) & (byte <= 57)) | ((byte >= 97) & (byte <= 122)) | (byte >= 128)
+    else:
+        in_word = ~np.isin(byte, list(separators))
     values = mix(np.where(upper, byte + 32, byte).astype(np.uint64) + np.uint64(1))
     powers, inverse = np.full(BLOCK + 1, _BASE, np.uint64), np.full(BLOCK + 1, pow(_BASE, -1, 1 << 64), np.uint64)
     powers[0] = inverse[0] = 1
@@ -52,23 +57,41 @@ def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _unspaced(part: np.ndarray) -> np.ndarray:
+    """Where characters of scripts without spaces begin and end, read from their first two UTF-8 bytes."""
+    lead = np.flatnonzero(part >= 0xE0)
+    if not len(lead):
+        return lead
+    first, second = part[lead], part[np.minimum(lead + 1, len(part) - 1)]
+    alone = (first >= 0xF0) | ((first >= 0xE3) & (first <= 0xE9))  # beyond U+FFFF; U+3000 to U+9FFF
+    alone |= (first == 0xE0) & (second >= 0xB8) & (second <= 0xBB)  # Thai and Lao
+    alone |= (first == 0xE1) & (((second >= 0x80) & (second <= 0x82)) | (second == 0x9E) | (second == 0x9F))  # Burmese, Khmer
+    start = lead[alone]
+    return np.unique(np.concatenate((start, start + np.where(first[alone] >= 0xF0, 4, 3))))
+
+
+def words(column: pa.Array, separators: bytes | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The words of all texts in order: text number, hash, first byte and end byte within the column's bytes.
 
-    A word longer than a block counts as several words, cut at multiples of the block from its start.
+    With ``separators``, words are instead the runs without these ASCII characters.  A word may be of any length.
     """
-    in_word, values, powers, inverse = _tables()
+    in_word, values, powers, inverse = _tables(separators)
     data, offsets = buffers(column)
-    hashes, firsts, ends, at = [], [], [], 0
+    hashes, firsts, ends, parted, at = [], [], [], [], 0
     while at < len(data):
-        stop = min(at + BLOCK, len(data))
-        part = data[at:stop]
-        if stop < len(data):
-            outside = np.flatnonzero(~in_word[part])
-            if len(outside):
-                part = part[:outside[-1] + 1]
+        part = data[at:at + BLOCK]
         inside = in_word[part]
         begins = offsets[np.searchsorted(offsets, at, "right"):np.searchsorted(offsets, at + len(part), "left")] - at
+        if separators is None:
+            begins = np.concatenate((begins, _unspaced(part)))
+            begins = begins[(begins > 0) & (begins < len(part))]
+        if at + len(part) < len(data):  # the last word may go on: leave it to the next block, unless it fills this one
+            outside = np.flatnonzero(~inside)
+            stop = max(outside[-1] + 1 if len(outside) else 0, begins.max(initial=0))
+            if not stop:
+                stop = len(part)
+                parted.append(at + stop)
+            part, inside, begins = part[:stop], inside[:stop], begins[begins < stop]
         follows = np.concatenate(([False], inside[:-1]))
         follows[begins] = False
         goes_on = np.concatenate((inside[1:], [False]))
@@ -81,8 +104,15 @@ def words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
         at += len(part)
     if not hashes:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    first = np.concatenate(firsts)
-    return np.searchsorted(offsets, first, "right") - 1, np.concatenate(hashes), first, np.concatenate(ends)
+    word, first, end = map(np.concatenate, (hashes, firsts, ends))
+    whole = np.ones(len(word), bool)
+    for at in parted:  # a word that fills blocks goes on where the next part starts right after it, in the same text
+        i = np.searchsorted(first, at)
+        if i < len(first) and first[i] == at and at not in offsets:
+            word[i] = mix(word[i - 1:i] * np.uint64(3) + word[i:i + 1])[0]
+            first[i], whole[i - 1] = first[i - 1], False
+    first = first[whole]
+    return np.searchsorted(offsets, first, "right") - 1, word[whole], first, end[whole]
 
 
 def shingles(text: np.ndarray, word: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import (license_scan, line_cleaning, mixing, near_duplicates, near_vectors, piece_encoding,
-               repeated_passages, secret_scan, sharding)
+from . import (language_id, license_scan, line_cleaning, merkle_manifest, mixing, near_duplicates, near_vectors,
+               phrases, piece_encoding, repeated_passages, secret_scan, sharding)
 from .staging import Staging
 
 SHARDS = 40
@@ -80,7 +80,33 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
     found = secret_scan.scan(docs, secret_scan.train(secret_scan.corpus_samples(docs)))
     known, every = F.col("secrets")["known"], F.col("secrets")["all"]
-    counts = [F.size(F.filter(known, lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(secret_scan.KINDS[:3])]
+
+    def count(kind: str) -> Column:
+        code = secret_scan.KINDS.index(kind)
+        return F.size(F.filter(known, lambda span: span["kind"] == code)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(secret_scan.spans_text(known), 256).alias("base_sha256"),
                         secret_scan.spans_text(every).alias("spans"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most clearly."""
+    return phrases.phrases(_read(spark, data_dir, "documents"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them; the others are ``held_out``."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = _read(spark, data_dir, "documents")
+    model = language_id.train(docs.filter(~held_out), default_model_path())
+    found = language_id.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's proof in a Merkle manifest, checked with a copy in which every seventh document has one
+    character too many in ``n_chars``."""
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    return merkle_manifest.manifest(_read(spark, data_dir, "documents"), presented={
+        "n_chars": F.when(altered, F.col("n_chars") + 1).otherwise(F.col("n_chars"))})
