@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from .staging import Staging
 
@@ -15,14 +14,15 @@ def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
     Each pass first links all smaller neighbours of a node to the smallest one, then
     moves every link from a node to that node's own smaller neighbour, until nothing
     changes; the number of passes grows with the logarithm of the longest path.  Links
-    always point from a larger to a smaller node, so a hub is never a group of its
-    neighbours, only a join key that can be split.  Self-links and nulls are ignored.
+    always point from a larger to a smaller node, and a node's smallest neighbour is found by
+    a grouped minimum, so the neighbours of a hub never lie in one task: a hub is only a join
+    key, which can be split.  Self-links and nulls are ignored.
     """
     a, b = links.columns
     pairs = links.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
     current, state = staging.save(pairs.distinct()), None
     while True:
-        lowest = current.withColumn("lowest", F.min("root").over(Window.partitionBy("node")))
+        lowest = current.join(staging.save(current.groupBy("node").agg(F.min("root").alias("lowest"))), "node")
         near = lowest.select("node", F.col("lowest").alias("root")).union(
             lowest.filter("root != lowest").select("root", "lowest")).distinct()
         above = near.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("higher"))

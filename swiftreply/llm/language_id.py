@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from .hashing import buffers, words
+from .staging import Staging
 
 MARK = "▁"
 TEXTS_PER_LANGUAGE = 5000
@@ -99,7 +100,7 @@ def train(docs: DataFrame, model_path: str, text: str = "text", lang: str = "lan
         model = file.read()
     labelled = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
+    sizes = Staging(docs.sparkSession).save(labelled.groupBy("lang").agg(F.count("*").alias("texts")))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("language"), "text"), 11) / F.lit(float(1 << 53))
     sample = labelled.join(sizes, "lang").filter(draw * F.col("texts") < most_texts)
 

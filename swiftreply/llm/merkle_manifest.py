@@ -186,15 +186,15 @@ def manifest(docs: DataFrame, key: str = "doc_id", group: str = "lang", fields:
                                       F.when(changed, other).alias("changed")))
     ranked = staging.save(with_ranks(leaves, staging))
     first = ranked.groupBy("tree", "slot").agg(F.min(F.struct("leaf", F.coalesce("changed", "leaf").alias("presented"))).alias("first"))
-    sizes = ranked.groupBy("tree").agg((F.max("slot") + 1).alias("n"))
+    sizes = staging.save(ranked.groupBy("tree").agg((F.max("slot") + 1).alias("n")))
     nodes = first.join(sizes, "tree").select("tree", "slot", F.col("first.leaf").alias("node"), "first.presented", "n")
     runs = staging.save(_runs(nodes, staging))
 
     trees = staging.save(_in_order(runs.select("tree", F.col("root").alias("node")).distinct(), staging))
     above = _paths(_runs(trees.select(F.lit("").alias("tree"), "slot", "node", F.lit(trees.count()).alias("n")), staging))
-    of_tree = trees.select("tree", F.col("slot").alias("tree_slot")).join(
-        above.select(F.col("slot").alias("tree_slot"), F.col("above").alias("above_tree"), F.col("root").alias("whole")), "tree_slot")
-    proofs = runs.withColumnRenamed("root", "subroot").join(of_tree.withColumnRenamed("whole", "root"), "tree").mapInArrow(
+    of_tree = staging.save(trees.select("tree", F.col("slot").alias("tree_slot")).join(above.select(
+        F.col("slot").alias("tree_slot"), F.col("above").alias("above_tree"), "root"), "tree_slot"))
+    proofs = runs.withColumnRenamed("root", "subroot").join(of_tree, "tree").mapInArrow(
         _prove, "tree string, slot long, leaf string, subroot string, root string, proof_sha256 string, folded_root string")
     found = ranked.select("id", "tree", "slot", "leaf").join(proofs, ["tree", "slot", "leaf"], "left")
     lost = leaves.filter("id is null").select("id", "leaf")

@@ -189,7 +189,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     crowded = staging.save(banded.join(shared, "band"))
     # A text that others were copied from shares more and larger bands than its copies share with each other.
     central = crowded.groupBy("id").agg(F.sum("size").alias("met"))
-    first = crowded.join(central, "id").groupBy("band").agg(F.max_by("id", F.struct("met", "id")).alias("first"))
+    first = crowded.join(central, "id").groupBy("band").agg(F.min_by("id", F.struct(-F.col("met"), "id")).alias("first"))
     members = staging.save(crowded.select("id", "band").join(first, "band"))
     staging.drop(shared, crowded, copies)
 
@@ -204,7 +204,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         .withColumn("class", F.coalesce("component", "id")).drop("component")
         .join(classes.select(F.col("node").alias("first"), F.col("component").alias("main")), "first", "left")
         .select("band", "id", "class", F.coalesce("main", "first").alias("main"), "first"))
-    grouped = classed.groupBy("first", "id", "class").agg(F.max(F.col("class") != F.col("main")).alias("apart"))
+    grouped = staging.save(classed.groupBy("first", "id", "class").agg(F.max(F.col("class") != F.col("main")).alias("apart")))
     blocks = grouped.groupBy("first").agg(F.max("apart").alias("any"), F.count("*").alias("n")).filter("any").select(
         "first", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks"))
     dealt = grouped.join(blocks, "first").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn(

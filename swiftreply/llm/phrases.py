@@ -38,6 +38,7 @@ MOST_PHRASES = 2000
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 FILTER_BITS = 27
 CHUNK_BITS = 15
+RANKING_PARTS = 64
 TEXTS_AT_ONCE = 1000
 
 Batches = Iterator[pa.RecordBatch]
@@ -146,7 +147,7 @@ def phrases(docs: DataFrame, text: str = "text", lang: str = "lang", min_count:
     texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     every = staging.save(texts.mapInArrow(_count_words, "lang string, word string, id long, n long")
                          .groupBy("lang", "word", "id").agg(F.sum("n").alias("n")))
-    sizes = every.groupBy("lang").agg(F.sum("n").alias("total"))
+    sizes = staging.save(every.groupBy("lang").agg(F.sum("n").alias("total")))
     vocabulary = staging.save(every.filter(F.col("n") >= min_count))
     word_bits = spark.sparkContext.broadcast(_bitmap(vocabulary))
     pairs = texts.mapInArrow(_pair_counter(word_bits), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
@@ -186,6 +187,9 @@ def _best(known: DataFrame, vocabulary: DataFrame, sizes: DataFrame, most: int)
     scored = cuts.join(sizes, "lang").withColumns({f"wide_{c}": value for c, value in wide.items()}).withColumn(
         "score", F.expr("1000BD * (wide_a * wide_total) div (wide_l * wide_r)"))
     best = scored.groupBy("lang", "phrase", "a", F.col("total").alias("n")).agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    return best.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score").withColumn("rank", rank.cast("long")).filter(
-        F.col("rank") <= most).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = best.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKING_PARTS))
+    for by in (["lang", part], ["lang"]):  # the best of each part first, so that no task ranks a whole language
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+        ranked = ranked.withColumn("rank", rank.cast("long")).filter(F.col("rank") <= most)
+    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

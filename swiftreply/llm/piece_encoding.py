@@ -4,8 +4,9 @@ Where no piece of the vocabulary has a white-space marker after another characte
 merges never cross the start of a marked word.  A text then falls into marked words,
 and its ids are those of its words in order.  Each task keeps a table of the distinct
 words it has met, segments a word once, and joins the ids back by position.  The
-table belongs to the task and is emptied at ``TABLE_WORDS`` entries, so memory stays
-bounded and no word position is ever shuffled; results do not depend on it.
+table belongs to the task, leaves out words over ``LONG_WORD`` characters and is emptied at
+``TABLE_CHARACTERS``, so memory stays bounded and no word position is ever shuffled; results
+do not depend on it.
 
 A vocabulary with pieces that cross markers is encoded text by text instead.
 Defined cases: null is the empty text and has no ids; texts are never cut; equal
@@ -26,7 +27,8 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 MARK = "▁"
-TABLE_WORDS = 400_000
+TABLE_CHARACTERS = 4_000_000
+LONG_WORD = 100
 TEXTS_AT_ONCE = 500
 _CHUNK = re.compile(" +[^ ]*")
 
@@ -37,26 +39,26 @@ class ChunkTable:
     def __init__(self, processor: SentencePieceProcessor):
         self.processor = processor
         self.known: dict[str, tuple[bytes, str]] = {}
+        self.characters = 0
 
-    def _add(self, chunks: list[str]) -> None:
+    def _segment(self, chunks: list[str]) -> dict[str, tuple[bytes, str]]:
         # The processor puts one marker before a text, which stands for the chunk's own first one, and takes
         # one from the text it decodes.
         mark = [self.processor.piece_to_id(MARK)]
         ids = [found or mark for found in self.processor.encode([c[1:] for c in chunks], num_threads=1)]
         back = self.processor.decode(ids, num_threads=1)
-        self.known.update((c, (array("i", i).tobytes(), " " + text)) for c, i, text in zip(chunks, ids, back))
+        return {c: (array("i", i).tobytes(), " " + text) for c, i, text in zip(chunks, ids, back)}
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, str]]:
         """The ids of each whole text, and the text decoded from them."""
         parts = [_CHUNK.findall(" " + text.replace(MARK, " ")) if text else [] for text in texts]
-        distinct = set().union(*parts)
-        new = distinct - self.known.keys()
-        if len(self.known) + len(new) > TABLE_WORDS:
-            self.known.clear()
-            new = distinct
-        if new:
-            self._add(list(new))
-        found = ([self.known[chunk] for chunk in own] for own in parts)
+        new = set().union(*parts) - self.known.keys()
+        long = self._segment([chunk for chunk in new if len(chunk) > LONG_WORD])
+        self.known.update(self._segment([chunk for chunk in new if len(chunk) <= LONG_WORD]))
+        self.characters += sum(len(chunk) for chunk in new if len(chunk) <= LONG_WORD)
+        found = [[self.known.get(chunk) or long[chunk] for chunk in own] for own in parts]
+        if self.characters > TABLE_CHARACTERS:
+            self.known, self.characters = {}, 0
         return [(b"".join([ids for ids, _ in own]), "".join([back for _, back in own])[1:]) for own in found]
 
 

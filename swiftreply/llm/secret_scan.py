@@ -14,6 +14,7 @@ count code points from 0, ends excluded; other columns are not read.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,7 @@ MIN_ASSIGNED = 12
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 STRING = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+"
 MIN_RATIO = 1.0
+BLOCK = 128  # spans handled at once
 SPAN = "array<struct<start:int,kind:int,stop:int>>"
 
 
@@ -94,30 +96,53 @@ def corpus_samples(docs: DataFrame, most_texts: int = 2000, text: str = "text",
     return texts.select(F.explode(F.concat(ordinary, random)).alias("sample")).select("sample.*")
 
 
+def _later(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
+def _before(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each of ``values``, all earlier ones merged (0 for the first), in blocks so that long arrays take linear time."""
+    def scan(of: Column) -> Column:
+        start = F.struct(F.lit(0).alias("now"), F.array().cast("array<int>").alias("seen"))
+        return F.aggregate(of, start, lambda state, x: F.struct(
+            merge(state["now"], x).alias("now"), F.concat(state["seen"], F.array(state["now"])).alias("seen")),
+            lambda state: state["seen"])
+
+    def total(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), merge)
+
+    def joined(blocks: Column) -> Column:
+        return F.flatten(F.zip_with(blocks, scan(F.transform(blocks, total)), lambda block, earlier: F.transform(
+            scan(block), lambda x: merge(earlier, x))))
+
+    return bind(values, lambda of: bind(_blocks(of), joined))
+
+
+def _blocks(values: Column) -> Column:
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(BLOCK)),
+                       lambda start: F.slice(values, start, BLOCK))
+
+
 def _located(text: Column, pattern: str, kind: str, wanted=None) -> Column:
     """Spans of the pattern's matches: the pieces between them give their places."""
-    gaps = F.transform(F.split(text, pattern), lambda gap: F.length(gap))
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    wanted = F.transform(matches, lambda s: F.lit(True)) if wanted is None else wanted(matches)
-    found = F.arrays_zip(gaps.alias("gap"), F.transform(matches, lambda s: F.length(s)).alias("len"),
-                         wanted.alias("wanted"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
 
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + x["gap"]
-        stop = begin + F.coalesce(x["len"], F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), stop.alias("stop"))
-        spans = F.when(x["len"].isNotNull() & x["wanted"], F.concat(state["spans"], F.array(span)))
-        return F.struct(stop.alias("at"), spans.otherwise(state["spans"]).alias("spans"))
+    def spans(found: Column) -> Column:
+        lengths = F.zip_with(F.slice(F.split(text, pattern), 1, F.size(found)), found, lambda gap, match: F.struct(
+            F.length(gap).alias("gap"), F.length(match).alias("own")))
+        starts = _before(F.transform(lengths, lambda x: x["gap"] + x["own"]), lambda a, b: a + b)
+        located = F.zip_with(starts, lengths, lambda at, x: F.struct(
+            (at + x["gap"]).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), (at + x["gap"] + x["own"]).alias("stop")))
+        return located if wanted is None else F.transform(F.filter(
+            F.arrays_zip(located.alias("span"), F.transform(found, wanted).alias("wanted")), lambda x: x["wanted"]), lambda x: x["span"])
 
-    return F.when(text.rlike(pattern), F.aggregate(found, start, step, lambda state: state["spans"])
-                  ).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike(pattern), bind(matches, spans)).otherwise(F.array().cast(SPAN)).cast(SPAN)
 
 
 def known_secrets(text: Column) -> Column:
     """Spans of the three fixed patterns, by start and then kind."""
-    def long_enough(matches: Column) -> Column:
-        return F.transform(matches, lambda s: F.length(F.regexp_extract(s, ASSIGNED, 2)) >= MIN_ASSIGNED)
+    def long_enough(match: Column) -> Column:
+        return F.length(F.regexp_extract(match, ASSIGNED, 2)) >= MIN_ASSIGNED
 
     return F.sort_array(F.concat(_located(text, ASSIGNED, "assign", long_enough),
                                  _located(text, ACCESS_KEY, "access"), _located(text, HEXADECIMAL, "hex")))
@@ -125,8 +150,8 @@ def known_secrets(text: Column) -> Column:
 
 def random_strings(text: Column, model: MarkovModel, min_ratio: float = MIN_RATIO) -> Column:
     """Spans of strings with a letter that the models find random."""
-    def wanted(matches: Column) -> Column:
-        return F.transform(matches, lambda s: s.rlike("[A-Za-z]") & (model.score(s) >= min_ratio))
+    def wanted(match: Column) -> Column:
+        return match.rlike("[A-Za-z]") & (model.score(match) >= min_ratio)
 
     return _located(text, STRING, "random", wanted)
 
@@ -141,9 +166,27 @@ def scan(docs: DataFrame, model: MarkovModel, text: str = "text") -> DataFrame:
     found = docs.select(*rest, F.struct(known_secrets(body).alias("known"),
                                         random_strings(body, model).alias("more")).alias("secrets"))
     s = F.col("secrets")
-    new = F.filter(s["more"], lambda x: ~F.exists(s["known"], lambda y: (y["start"] < x["stop"]) & (x["start"] < y["stop"])))
-    return found.select(*rest, F.struct(s["known"].alias("known"),
-                                        F.sort_array(F.concat(s["known"], new)).alias("all")).alias("secrets"))
+    return found.select(*rest, F.struct(s["known"].alias("known"), F.when(F.size(s["more"]) == 0, s["known"]).otherwise(
+        _apart(F.sort_array(F.concat(s["known"], s["more"])))).alias("all")).alias("secrets"))
+
+
+def _apart(spans: Column) -> Column:
+    """Sorted ``spans`` without the random strings that overlap a known secret.
+
+    Random strings lie apart from each other, so one overlaps a known secret if an earlier one ends after its start, or
+    if the next span begins before its end.
+    """
+    random = KINDS.index("random")
+
+    def filtered(ordered: Column) -> Column:
+        ends = _before(F.transform(ordered, lambda x: F.when(x["kind"] == random, 0).otherwise(x["stop"])), _later)
+        seen = F.transform(F.arrays_zip(ordered.alias("span"), ends.alias("before")), lambda x, i: F.struct(
+            x["span"].alias("span"), x["before"].alias("before"), F.get(ordered, i + 1)["start"].alias("after")))
+        alone = F.filter(seen, lambda x: (x["span"]["kind"] != random) | (
+            (x["before"] <= x["span"]["start"]) & F.coalesce(x["after"] >= x["span"]["stop"], F.lit(True))))
+        return F.transform(alone, lambda x: x["span"])
+
+    return bind(spans, filtered)
 
 
 def spans_text(spans: Column) -> Column:
@@ -152,21 +195,29 @@ def spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(kinds, x["kind"]), x["start"], x["stop"])), ",")
 
 
+def _marked(body: Column, spans: Column, mark: str) -> Column:
+    """``body`` with ``mark`` in place of each span; spans that overlap share one mark."""
+    def pieces(ordered: Column) -> Column:
+        before = _before(F.transform(ordered, lambda x: x["stop"]), _later)
+        gaps = F.zip_with(before, ordered, lambda at, x: F.struct(at.alias("start"), x["start"].alias("stop")))
+        return F.filter(gaps, lambda gap: gap["stop"] >= gap["start"])
+
+    def of_block(gaps: Column) -> Column:
+        # Characters are counted from the start of a text, so each block of gaps is cut out once and then divided.
+        first = gaps[0]["start"]
+        region = F.substring(body, first + 1, F.element_at(gaps, -1)["stop"] - first)
+        return bind(region, lambda part: F.array_join(F.transform(gaps, lambda gap: F.concat(
+            F.substring(part, gap["start"] - first + 1, gap["stop"] - gap["start"]), F.lit(mark))), ""))
+
+    end = F.array_max(F.transform(spans, lambda x: x["stop"]))
+    return F.concat(F.array_join(F.transform(_blocks(pieces(spans)), of_block), ""), F.substring(body, end + 1, F.length(body)))
+
+
 def redact(docs: DataFrame, model: MarkovModel, text: str = "text", mark: str = "[secret]") -> DataFrame:
     """The documents with each secret replaced by ``mark``; same columns, ``n_chars`` brought up to date."""
     found = scan(docs, model, text)
     spans, body = F.col("secrets")["all"], F.col(f"`{text}`")
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, x: Column) -> Column:
-        before = F.substring(body, state["at"] + 1, F.greatest(x["start"] - state["at"], F.lit(0)))
-        parts = F.when(x["start"] >= state["at"], F.concat(state["parts"], F.array(before, F.lit(mark))))
-        return F.struct(F.greatest(state["at"], x["stop"]).alias("at"), parts.otherwise(state["parts"]).alias("parts"))
-
-    def finish(state: Column) -> Column:
-        return F.concat(F.array_join(state["parts"], ""), F.substring(body, state["at"] + 1, F.length(body)))
-
-    clean = F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(body)
+    clean = F.when(F.size(spans) > 0, _marked(body, spans, mark)).otherwise(body)
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("secrets", text)]
     redacted = found.select(*rest, clean.alias(text))
     new = {"n_chars": F.length(f"`{text}`").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
