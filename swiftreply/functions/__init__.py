@@ -2,11 +2,13 @@
 
 from .dates import epoch_ms, epoch_seconds, is_valid_date, parse_date, utc_day, utc_month
 from .numbers import strict_int, strict_long
+from .reuse import once
 from .text import plain_double, tag_list, tsv_text
 
 __all__ = [
     "epoch_ms",
     "epoch_seconds",
+    "once",
     "is_valid_date",
     "parse_date",
     "utc_day",

@@ -6,6 +6,8 @@ shuffle of ids and small fingerprints rather than of whole rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -144,3 +146,18 @@ def latest_rows(rows: DataFrame, changed: str, key: str = "id") -> DataFrame:
     whole = F.struct(epoch_ms(changed).alias("_changed"), *[F.col(f"`{c}`") for c in rows.columns])
     kept = rows.groupBy(F.col(key).alias("_key")).agg(F.max(whole).alias("_row"))
     return kept.select(*[F.col("_row")[c].alias(c) for c in rows.columns])
+
+
+def latest_values(rows: DataFrame, changed: str, columns: Sequence[str], key: str = "id") -> DataFrame:
+    """``key`` and ``columns`` of the rows that :func:`latest_rows` keeps, null keys left out.
+
+    Only keys that several rows share need whole rows to decide between, so only those are
+    shuffled; of all others just the asked columns are.
+    """
+    keyed = rows.where(F.col(key).isNotNull())
+    grouped = keyed.groupBy(F.col(key).alias("_key")).agg(
+        F.count("*").alias("_rows"), F.max(F.struct(*columns)).alias("_values"))
+    several = grouped.where("_rows > 1").select("_key")
+    decided = latest_rows(keyed.join(several, F.col(key) == F.col("_key"), "left_semi"), changed, key)
+    single = grouped.where("_rows = 1").select(F.col("_key").alias(key), *[F.col("_values")[c].alias(c) for c in columns])
+    return single.union(decided.select(key, *columns))

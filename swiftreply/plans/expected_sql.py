@@ -414,3 +414,83 @@ SELECT r.source, r.file, r.line_no,
 FROM row_lines r LEFT JOIN attrs a ON a.source = r.source AND a.file = r.file AND a.line_no = r.line_no
 GROUP BY r.source, r.file, r.line_no
 """
+
+# One row per post id, for the reports that count each post once.
+_LATEST = f"""
+latest AS (SELECT *, ({_ms('creationdate')}) AS ms FROM ({POSTS_LATEST})),
+kept_once AS (SELECT q.id AS question_id, q.tags, a.owneruserid, a.ms AS a_ms, a.ms // 1000 - q.ms // 1000 AS delay
+              FROM latest q JOIN latest a ON q.acceptedanswerid = a.id
+              WHERE q.posttypeid = 1 AND a.posttypeid = 2 AND a.owneruserid IS NOT NULL AND a.ms // 1000 - q.ms // 1000 > 18)
+"""
+
+USER_SESSIONS = f"""
+WITH {_LATEST},
+made AS (SELECT *, coalesce(ms - lag(ms) OVER w >= 1800000, true) AS opens FROM latest
+         WHERE owneruserid IS NOT NULL AND ms IS NOT NULL WINDOW w AS (PARTITION BY owneruserid ORDER BY ms)),
+numbered AS (SELECT *, sum(opens::int) OVER (PARTITION BY owneruserid ORDER BY ms) AS session FROM made)
+SELECT owneruserid, epoch_ms(min(ms)) AS session_start, epoch_ms(max(ms)) AS session_end, count(*) AS posts,
+       count(*) FILTER (posttypeid = 1) AS questions, count(*) FILTER (posttypeid = 2) AS answers
+FROM numbered GROUP BY owneruserid, session
+"""
+
+OPEN_QUESTIONS_PEAK = f"""
+WITH {_LATEST},
+q AS (SELECT unnest(list_distinct(regexp_extract_all(q.tags, '<([^<>]*)>', 1))) AS tag, q.ms AS opened, a.ms AS closed
+      FROM latest q LEFT JOIN latest a ON a.id = q.acceptedanswerid AND a.posttypeid = 2
+      WHERE q.posttypeid = 1 AND q.ms IS NOT NULL AND (q.acceptedanswerid IS NULL OR a.ms > q.ms)),
+moments AS (SELECT tag, ms, sum(change) AS change FROM (
+    SELECT tag, opened AS ms, 1 AS change FROM q UNION ALL SELECT tag, closed, -1 FROM q WHERE closed IS NOT NULL) GROUP BY tag, ms),
+counted AS (SELECT tag, ms, sum(change) OVER (PARTITION BY tag ORDER BY ms) AS open FROM moments)
+SELECT tag, open::bigint AS peak, epoch_ms(ms) AS peak_at FROM counted
+QUALIFY row_number() OVER (PARTITION BY tag ORDER BY open DESC, ms) = 1
+"""
+
+ACCEPT_RINGS = f"""
+WITH {_LATEST},
+links AS (SELECT q.owneruserid AS a, w.owneruserid AS b, count(*) AS n FROM latest q JOIN latest w ON w.id = q.acceptedanswerid
+          WHERE q.posttypeid = 1 AND w.posttypeid = 2 AND q.owneruserid != w.owneruserid GROUP BY ALL)
+SELECT x.a AS user_a, y.a AS user_b, z.a AS user_c, x.n + y.n + z.n AS questions
+FROM links x JOIN links y ON y.a = x.b JOIN links z ON z.a = y.b AND z.b = x.a WHERE x.a < y.a AND x.a < z.a
+"""
+
+UNANSWERED_ALERTS = """
+WITH created AS (SELECT DISTINCT * FROM post_feed WHERE version = 1)
+SELECT q.post_id AS question_id, q.title, q.tags, q.arrived_at + INTERVAL 24 HOUR AS alert_at FROM created q
+WHERE q.posttypeid = 1 AND q.arrived_at + INTERVAL 24 HOUR <= (SELECT max(arrived_at) FROM post_feed) AND NOT EXISTS (
+  SELECT * FROM created a WHERE a.posttypeid = 2 AND a.parentid = q.post_id AND a.arrived_at <= q.arrived_at + INTERVAL 24 HOUR)
+"""
+
+QUESTION_AT_ANSWER = f"""
+WITH feed AS (SELECT DISTINCT * FROM post_feed),
+answers AS (SELECT post_id AS answer_id, parentid AS question_id, epoch_ms({_ms('creationdate')}) AS answered_at,
+                   posttypeid FROM feed QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY version DESC) = 1)
+SELECT a.answer_id, a.question_id, a.answered_at, q.version, q.score, q.title, q.tags, q.acceptedanswerid
+FROM answers a LEFT JOIN feed q ON q.post_id = a.question_id AND q.arrived_at <= a.answered_at
+WHERE a.posttypeid = 2 AND a.question_id IS NOT NULL AND a.answered_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY a.answer_id ORDER BY q.version DESC NULLS LAST) = 1
+"""
+
+TAG_PAIRS = f"""
+WITH {_LATEST},
+carried AS (SELECT id, unnest(list_distinct(regexp_extract_all(tags, '<([^<>]*)>', 1))) AS tag FROM latest WHERE posttypeid = 1),
+total AS (SELECT count(DISTINCT id) AS n FROM carried), single AS (SELECT tag, count(*) AS c FROM carried GROUP BY tag)
+SELECT '<' || a.tag || '><' || b.tag || '>' AS tags, 2 AS size, count(*) AS questions, count(*) / any_value(n) AS support,
+       count(*) / any_value(n) / (any_value(x.c) / any_value(n) * (any_value(y.c) / any_value(n))) AS lift
+FROM carried a JOIN carried b ON a.id = b.id AND a.tag < b.tag JOIN single x ON x.tag = a.tag JOIN single y ON y.tag = b.tag, total
+GROUP BY a.tag, b.tag HAVING 100 * count(*) >= any_value(n)
+"""
+
+ANSWERERS_ANY_PERIOD = f"""
+WITH {_LATEST},
+monthly AS (SELECT DISTINCT strftime(epoch_ms(a_ms), '%Y-%m') AS month, owneruserid FROM kept_once),
+months AS (SELECT DISTINCT month FROM monthly)
+SELECT a.month AS from_month, b.month AS to_month, count(DISTINCT owneruserid) AS answerers
+FROM months a JOIN months b ON a.month <= b.month JOIN monthly m ON m.month BETWEEN a.month AND b.month GROUP BY ALL
+"""
+
+# The series that the stretches of delay_shifts are cut from: one row per tag and day.
+DAILY_TAG_DELAYS = f"""
+WITH {_LATEST},
+tagged AS (SELECT unnest(list_distinct(regexp_extract_all(tags, '<([^<>]*)>', 1))) AS tag, a_ms, ln(delay) AS x FROM kept_once)
+SELECT tag, epoch_ms(a_ms)::date AS day, list(x) AS delays FROM tagged GROUP BY ALL ORDER BY tag, day
+"""

@@ -13,9 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import authority, distribution, quality, response, tags
+from ..operators import activity, authority, distribution, periods, quality, response, rings, shifts, tag_sets, tags
 from ..session import input_key, work_path
-from ..sinks import save_table, write_tsv
+from ..sinks import save_table, stage, write_tsv
 from ..sources.tables import read_post_types, read_posts, read_users, register_catalog, users_projection
 from ..sources.text import numbered_lines
 from .sql import leaderboard_sql as _leaderboard_statement
@@ -277,3 +277,43 @@ def accept_wait_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 def answerer_authority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authority of each user in the network of who accepts whose answers."""
     return authority.answerer_authority(read_posts(spark, data_dir), work_path(spark, "authority", uuid.uuid4().hex))
+
+
+def accept_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of three users who accept each other's answers."""
+    return rings.accept_rings(_latest(spark, data_dir, "posttypeid", "acceptedanswerid", "owneruserid"))
+
+
+# --- activity and tags over time, each post once ---------------------------------------
+
+
+def _latest(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``id`` and ``columns`` of one row per post id."""
+    return quality.latest_values(read_posts(spark, data_dir), "lastactivitydate", columns)
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's posts in sessions, parted by half an hour without a post."""
+    return activity.user_sessions(_latest(spark, data_dir, "posttypeid", "creationdate", "owneruserid"))
+
+
+def open_questions_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most questions open at one moment, per tag."""
+    return activity.open_questions_peak(_latest(spark, data_dir, "posttypeid", "acceptedanswerid", "creationdate", "tags"))
+
+
+def tag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of tags that at least one in a hundred questions carry together."""
+    return tag_sets.tag_rules(_latest(spark, data_dir, "posttypeid", "tags"))
+
+
+def delay_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of steady answer speed of each tag."""
+    return shifts.delay_shifts(_latest(spark, data_dir, "posttypeid", "acceptedanswerid", "creationdate", "owneruserid", "tags"))
+
+
+def answerers_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct answerers of every period of whole months, read from stored summaries of single days."""
+    posts = _latest(spark, data_dir, "posttypeid", "acceptedanswerid", "creationdate", "owneruserid")
+    daily = stage(periods.daily_answerers(posts), work_path(spark, "daily_answerers", input_key(data_dir)))
+    return periods.answerers_by_months(daily)

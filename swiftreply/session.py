@@ -86,12 +86,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def file_version(spark: SparkSession, path: str) -> str:
-    """Length and modification time of the file at ``path``; empty for a directory."""
+def file_versions(spark: SparkSession, path: str) -> dict[str, str]:
+    """Length and modification time of each data file at or below ``path``, by its full name."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
-    return "" if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    found = {}
+    while files.hasNext():
+        status = files.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            found[status.getPath().toString()] = f"{status.getLen()}-{status.getModificationTime()}"
+    return found
 
 
 @contextlib.contextmanager

@@ -1,7 +1,8 @@
 """Sinks: compressed staging, the single-file TSV export, named tables, keyed upserts."""
 
+from .compact import CompactedTable
 from .files import stage, tsv_lines, withdraw, write_tsv
 from .tables import save_table
 from .upsert import newest_per_key, read_upserted, upsert_latest
 
-__all__ = ["stage", "tsv_lines", "withdraw", "write_tsv", "save_table", "upsert_latest", "newest_per_key", "read_upserted"]
+__all__ = ["CompactedTable", "stage", "tsv_lines", "withdraw", "write_tsv", "save_table", "upsert_latest", "newest_per_key", "read_upserted"]

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions import is_valid_date, strict_int, strict_long
+from ..functions import is_valid_date, once, strict_int, strict_long
 from .text import numbered_lines
 
 POSTS = "post_dump"
@@ -46,11 +46,16 @@ def _attributes(rest: Column) -> Column:
     repeated name (nearly all) goes straight to ``map_from_arrays``; only a line
     with a repeat takes the slower path that keeps each name's last value.
     """
-    names = F.regexp_extract_all(rest, F.lit(_PAIR), F.lit(1))
-    values = F.regexp_extract_all(rest, F.lit(_PAIR), F.lit(2))
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), F.map_from_arrays(names, values)).otherwise(
-        _last_of_each(names, values)
-    )
+    pairs = F.struct(F.regexp_extract_all(rest, F.lit(_PAIR), F.lit(1)).alias("names"),
+                     F.regexp_extract_all(rest, F.lit(_PAIR), F.lit(2)).alias("values"))
+
+    def as_map(found: Column) -> Column:
+        names, values = found["names"], found["values"]
+        return F.when(F.size(F.array_distinct(names)) == F.size(names), F.map_from_arrays(names, values)).otherwise(
+            _last_of_each(names, values)
+        )
+
+    return once(pairs, as_map)
 
 
 def _last_of_each(names: Column, values: Column) -> Column:

@@ -10,6 +10,7 @@ nothing.
 * :func:`upsert_posts` merges the feed into a posts table keyed by post id.
 * :func:`rank_from_feed` additionally republishes the ranking after each batch.
 * :func:`hourly_arrivals` keeps exact per-hour delivery and post counts.
+* :func:`watch_answers` keeps what is needed to tell which questions stay unanswered.
 
 The ``(spark, data_dir)`` jobs at the bottom run a stream to completion
 (``availableNow``) over a data folder's ``post_feed`` table and return the
@@ -23,17 +24,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions import parse_date, utc_day
 from ..operators import response
-from ..schemas import FEED_SCHEMA
-from ..session import file_version, input_key, is_directory, path_exists, shuffle_partitions, work_path
-from ..sinks import read_upserted, upsert_latest
+from ..schemas import ANSWER, FEED_SCHEMA, QUESTION
+from ..session import file_versions, input_key, is_directory, path_exists, shuffle_partitions, work_path
+from ..sinks import CompactedTable, newest_per_key, read_upserted, upsert_latest
 from ..sources.tables import read_table, read_users, table_path
 
 KEY = "post_id"
 VERSION = "version"
 HOURLY_KEY = ("window_start", KEY)
+ANSWER_WITHIN = "24 hours"
 FEED_COLUMNS = [
     "post_id", "version", "arrived_at", "posttypeid", "parentid", "acceptedanswerid",
     "creationdate", "owneruserid", "score", "title", "tags",
@@ -62,11 +65,6 @@ def feed_as_posts(latest: DataFrame) -> DataFrame:
     )
 
 
-# State partitions of the hourly counts.  Spark keeps the number in the checkpoint for good, so it is fixed
-# here for the feed's expected final size, never taken from what has arrived when a stream first starts.
-STATE_PARTITIONS = 24
-
-
 def _run(stream: DataFrame, batch_fn, checkpoint: str, output_mode: str = "append", partitions: int | None = None) -> None:
     with shuffle_partitions(stream.sparkSession, partitions):
         query = (
@@ -88,6 +86,21 @@ def upsert_posts(spark: SparkSession, feed: DataFrame, target: str, checkpoint:
     _run(feed, apply, checkpoint)
 
 
+def upsert_and_clean_up(spark: SparkSession, feed: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """Merge the feed stream into the posts table below ``folder`` and clean it up after each batch; return the table.
+
+    A long-running stream would clean up less often: each time costs as much as the table is large.
+    """
+    table = CompactedTable(spark, folder, KEY, VERSION)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch.select(*FEED_COLUMNS))
+        table.clean_up()
+
+    _run(feed, apply, checkpoint)
+    return table.read()
+
+
 def rank_from_feed(spark: SparkSession, feed: DataFrame, users: DataFrame, folder: str) -> None:
     """Keep ``folder/posts`` current from the feed and republish ``folder/ranking`` after each batch.
 
@@ -153,22 +166,94 @@ def hourly_arrivals(spark: SparkSession, feed: DataFrame, target: str, checkpoin
     _run(counts, apply, checkpoint, output_mode="update", partitions=partitions)
 
 
+def watch_answers(spark: SparkSession, feed: DataFrame, folder: str) -> None:
+    """Note each question's arrival, the first arrival of an answer to it, and how far the feed has come.
+
+    Only first versions count.  Of a question's answers one time is kept per batch, so
+    many answers cost one row, and a batch that is applied again changes nothing.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        created = batch.where(F.col(VERSION) == 1)
+        upsert_latest(created.where(F.col("posttypeid") == QUESTION).select(KEY, VERSION, "arrived_at", "title", "tags"),
+                      f"{folder}/questions", KEY, VERSION)
+        answers = created.where((F.col("posttypeid") == ANSWER) & F.col("parentid").isNotNull())
+        answers.groupBy("parentid").agg(F.min("arrived_at").alias("answered_at")).write.mode("append").parquet(f"{folder}/answers")
+        batch.agg(F.max("arrived_at").alias("latest")).write.mode("append").parquet(f"{folder}/clock")
+
+    _run(feed, apply, f"{folder}/_checkpoint")
+
+
+def unanswered(spark: SparkSession, folder: str, within: str = ANSWER_WITHIN) -> DataFrame:
+    """Questions noted in ``folder`` that got no answer ``within`` that time, once it has passed: one alert for each.
+
+    Output: ``question_id, title, tags, alert_at``.  An answer that comes after the alert does not withdraw it.
+    """
+    asked = read_upserted(spark, f"{folder}/questions", KEY, VERSION).withColumn("alert_at", F.col("arrived_at") + F.expr(f"interval {within}"))
+    latest = spark.read.parquet(f"{folder}/clock").agg(F.max("latest")).first()[0]
+    answers = spark.read.parquet(f"{folder}/answers").groupBy("parentid").agg(F.min("answered_at").alias("answered_at"))
+    in_time = (F.col(KEY) == F.col("parentid")) & (F.col("answered_at") <= F.col("alert_at"))
+    return asked.where(F.col("alert_at") <= F.lit(latest)).join(answers, in_time, "left_anti").select(
+        F.col(KEY).alias("question_id"), "title", "tags", "alert_at")
+
+
+def question_versions(feed: DataFrame) -> DataFrame:
+    """When each version of a post was the newest one that had arrived: ``seen_from``, ``seen_until`` (null: still is).
+
+    A version that arrives after a higher one never shows.
+    """
+    versions = feed.dropDuplicates([KEY, VERSION])
+    arrived = Window.partitionBy(KEY).orderBy("arrived_at", VERSION)
+    highest = F.max(VERSION).over(arrived.rowsBetween(Window.unboundedPreceding, -1))
+    newer = versions.withColumn("highest", highest).where(F.col("highest").isNull() | (F.col(VERSION) > F.col("highest")))
+    return newer.drop("highest").withColumns(
+        {"seen_from": F.col("arrived_at"), "seen_until": F.lead("arrived_at").over(arrived)})
+
+
+def questions_as_answered(feed: DataFrame) -> DataFrame:
+    """Each answer beside the version of its question that was the newest when the answer was written.
+
+    Output: ``answer_id, question_id, answered_at`` and the question's ``version, score, title, tags,
+    acceptedanswerid``, null if none had arrived by then.  At any time one version at most is the newest, so the join
+    gives one row per answer, also where very many answers share a question.
+    """
+    latest = newest_per_key(feed.select(KEY, VERSION, "posttypeid", "parentid", "creationdate"), KEY, VERSION)
+    answers = latest.where((F.col("posttypeid") == ANSWER) & F.col("parentid").isNotNull()).select(
+        F.col(KEY).alias("answer_id"), F.col("parentid").alias("question_id"), parse_date("creationdate").alias("answered_at"),
+    ).where("answered_at is not null")
+    shown = ["version", "score", "title", "tags", "acceptedanswerid"]
+    then = question_versions(feed).select(KEY, "seen_from", "seen_until", *shown)
+    newest_then = ((F.col("question_id") == F.col(KEY)) & (F.col("seen_from") <= F.col("answered_at"))
+                   & (F.col("seen_until").isNull() | (F.col("answered_at") < F.col("seen_until"))))
+    return answers.join(then, newest_then, "left").select("answer_id", "question_id", "answered_at", *shown)
+
+
 # --- jobs over a data folder ------------------------------------------------------------
 
 
 # Layout of the state and tables a job keeps between runs; a change to it gets new folders,
 # so a stream never resumes from a checkpoint written with another layout.
-STATE_LAYOUT = "layout4"
+STATE_LAYOUT = "layout5"
 
 
 def _folder(spark: SparkSession, job: str, data_dir: str) -> str:
     """Where a job keeps its state for this feed.
 
-    A feed that is one file has state of its own for each version of the file, so a
-    replaced file is read from the start.  A feed folder only ever gains files.
+    The files that a job has seen are noted.  New files go on with the same state; once a
+    noted file has changed or is gone, the feed was replaced and is read from the start.
     """
-    return work_path(spark, "feed", STATE_LAYOUT, job,
-                     input_key(data_dir, file_version(spark, table_path(data_dir, "post_feed"))))
+    base = work_path(spark, "feed", STATE_LAYOUT, job, input_key(data_dir))
+    notes = f"{base}/files"
+    now, seen, start = file_versions(spark, table_path(data_dir, "post_feed")), {}, 0
+    if path_exists(spark, notes):
+        noted = spark.read.parquet(notes)
+        start = noted.agg(F.max("start")).first()[0]
+        seen = {r["name"]: r["version"] for r in noted.where(F.col("start") == start).collect()}
+    if any(now.get(name) != version for name, version in seen.items()):
+        start, seen = start + 1, {}
+    new = [(start, name, version) for name, version in now.items() if name not in seen]
+    if new:
+        spark.createDataFrame(new, "start int, name string, version string").coalesce(1).write.mode("append").parquet(notes)
+    return f"{base}/{start}"
 
 
 def _latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,8 +293,7 @@ def feed_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries and distinct posts per UTC hour of arrival, from the streaming counts."""
     folder = _folder(spark, "hourly", data_dir)
     path = table_path(data_dir, "post_feed")
-    hourly_arrivals(spark, read_feed(spark, path), f"{folder}/table", f"{folder}/_checkpoint",
-                    partitions=STATE_PARTITIONS)
+    hourly_arrivals(spark, read_feed(spark, path), f"{folder}/table", f"{folder}/_checkpoint")
     per_post = read_upserted(spark, f"{folder}/table", HOURLY_KEY, "deliveries")
     return per_post.groupBy("window_start").agg(
         F.sum("deliveries").alias("deliveries"), F.count("*").alias("posts")
@@ -236,3 +320,15 @@ def feed_late_rows(spark: SparkSession, data_dir: str, lateness_seconds: int = 3
         "created_at",
         F.floor(F.col("_late_us") / F.lit(1_000_000)).cast("bigint").alias("late_seconds"),
     )
+
+
+def unanswered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for each question of the feed without an answer within 24 hours.  A rerun resumes the stream."""
+    folder = _folder(spark, "alerts", data_dir)
+    watch_answers(spark, read_feed(spark, table_path(data_dir, "post_feed")), folder)
+    return unanswered(spark, folder)
+
+
+def question_at_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each answer of the feed beside its question as it read when the answer was written."""
+    return questions_as_answered(read_table(spark, data_dir, "post_feed"))

@@ -63,6 +63,11 @@ CASES = {
     "leaderboard_feed": (feed.leaderboard_feed, expected_sql.LEADERBOARD_FEED, ("mean_time_delta", "owneruserid")),
     "feed_arrivals_hourly": (feed.feed_arrivals_hourly, expected_sql.FEED_ARRIVALS_HOURLY, None),
     "feed_duplicates": (feed.feed_duplicates, expected_sql.FEED_DUPLICATES, None),
+    "user_sessions": (forum.user_sessions, expected_sql.USER_SESSIONS, None),
+    "open_questions_peak": (forum.open_questions_peak, expected_sql.OPEN_QUESTIONS_PEAK, None),
+    "accept_rings": (forum.accept_rings, expected_sql.ACCEPT_RINGS, None),
+    "unanswered_alerts": (feed.unanswered_alerts, expected_sql.UNANSWERED_ALERTS, None),
+    "question_at_answer": (feed.question_at_answer, expected_sql.QUESTION_AT_ANSWER, None),
     "feed_late_rows": (feed.feed_late_rows, expected_sql.FEED_LATE_ROWS, None),
 }
 

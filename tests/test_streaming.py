@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from helpers import assert_same_rows, duckdb_result, spark_rows
 from swiftreply.plans import expected_sql
-from swiftreply.sinks import read_upserted, upsert_latest
+from swiftreply.sinks import CompactedTable, read_upserted, upsert_latest
 from swiftreply.sources.tables import read_table, read_users
 from swiftreply.streaming import feed
 
@@ -173,3 +173,59 @@ def test_hourly_arrivals_with_lateness_bound(spark, scratch_dir):
     got = per_post.groupBy("window_start").agg(F.sum("deliveries").alias("deliveries"), F.count("*").alias("posts"))
     _, expected = duckdb_result(data_root() / folder, expected_sql.FEED_ARRIVALS_HOURLY)
     assert_same_rows(spark_rows(got)[1], expected)
+
+
+def test_a_replaced_feed_folder_is_read_afresh(spark, scratch_dir):
+    rows = read_table(spark, str(data_root() / "sf0.01"), "post_feed")
+    data = f"{scratch_dir}/replaced"
+    posts = [r["post_id"] for r in rows.select("post_id").distinct().orderBy("post_id").collect()]
+
+    def found():
+        return {r["post_id"] for r in feed.feed_upsert_posts(spark, data).collect()}
+
+    def deliver(wanted, mode):
+        rows.where(F.col("post_id").isin(wanted)).coalesce(1).write.mode(mode).parquet(f"{data}/post_feed.parquet")
+
+    deliver(posts[:50], "append")
+    assert found() == set(posts[:50])
+    deliver(posts[50:80], "append")
+    assert found() == set(posts[:80])
+    deliver(posts[100:164], "overwrite")
+    assert found() == found() == set(posts[100:164])
+
+
+def test_alerts_do_not_depend_on_the_order_of_delivery(spark, scratch_dir):
+    data = f"{scratch_dir}/alerts"
+    for part in _split_feed(spark, "odd", f"{scratch_dir}/alert_parts"):
+        spark.read.parquet(part).write.mode("append").parquet(f"{data}/post_feed.parquet")
+        alerts = feed.unanswered_alerts(spark, data)
+        assert alerts.count() == alerts.select("question_id").distinct().count()
+    _, expected = duckdb_result(data_root() / "odd", expected_sql.UNANSWERED_ALERTS)
+    assert_same_rows(spark_rows(alerts)[1], expected)
+
+
+def test_clean_up_keeps_the_newest_rows_and_nothing_else(spark, scratch_dir, monkeypatch):
+    table = CompactedTable(spark, f"{scratch_dir}/compacted", "k", "v")
+
+    def upsert(*rows):
+        table.upsert(spark.createDataFrame(rows, "k long, v int, t string"))
+
+    def stored():
+        return sorted(map(tuple, spark.read.parquet(table.path).collect()))
+
+    upsert((1, 1, "a"), (2, 1, "b"))
+    upsert((1, 2, "c"), (2, 1, "b"))
+    table.clean_up()
+    assert stored() == [(1, 2, "c"), (2, 1, "b")]
+    table.clean_up()
+    assert stored() == [(1, 2, "c"), (2, 1, "b")]
+    assert spark.read.schema("k long").parquet(table._half(table._switches() + 1)).count() == 0
+    upsert((1, 1, "late"), (3, 1, "d"))
+    # A clean-up that stops before readers are switched over leaves them the old rows.
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark), "createDataFrame", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.clean_up()
+    assert sorted(map(tuple, table.read().collect())) == [(1, 2, "c"), (2, 1, "b"), (3, 1, "d")]
+    table.clean_up()
+    assert stored() == [(1, 2, "c"), (2, 1, "b"), (3, 1, "d")]
