@@ -2,7 +2,8 @@
 
 Documents fall into cells of equal source, language and topic.  Raking scales the
 cells' token weights until the weighted tokens of every source, language and topic
-have their target shares.  The weights are then scaled to a token budget, so a rare
+have their target shares.  Topics are clusters of vocabulary, fitted on a sample of up to
+``SAMPLE_TEXTS`` texts; every document is then assigned to one.  The weights are then scaled to a token budget, so a rare
 value's large weight takes nothing from the others.  A document's weight is the number
 of times it is expected in the mix: its whole part are sure repeats, and a hash of key
 and text decides on one more, so a rerun draws the same.
@@ -24,9 +25,9 @@ from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql.types import ArrayType, FloatType, IntegerType, LongType, StructType
 
 from .hashing import mix, words
 from .staging import Staging
@@ -35,27 +36,61 @@ MARGINS = ("source", "lang", "topic")
 CELLS_AT_ONCE = 200_000
 POWER = 0.8
 BUDGET = 1.0
-TOPIC_WORD_BYTES = 6
+TOPICS = 16
+TOPIC_WORD_BYTES = 6  # shorter words say little about a topic
+FEATURES = 512
+SAMPLE_TEXTS = 5000
 TEXTS_AT_ONCE = 1000
 
 
-@F.arrow_udf(StructType().add("topic", IntegerType()).add("tokens", LongType()))
-def _profile(texts: pa.Array) -> pa.Array:
-    """Tokens and topic of each text.  A topic is one of eight cells of vocabulary: the signs of three random
-    projections of the text's longer words."""
-    topics, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-    for at in range(0, len(texts), TEXTS_AT_ONCE):
-        part = texts.slice(at, TEXTS_AT_ONCE)
-        text, word, first, end = words(part)
-        sizes.append(np.maximum(np.bincount(text, minlength=len(part)), 1))
-        long_words = end - first >= TOPIC_WORD_BYTES
-        topic = np.zeros(len(part), np.int32)
-        for k in range(3):
-            side = ((mix(word[long_words]) >> np.uint64(k)) & np.uint64(1)).astype(np.int8) * 2.0 - 1
-            topic |= (np.bincount(text[long_words], side, len(part)) > 0).astype(np.int32) << k
-        topics.append(topic)
-    return pa.StructArray.from_arrays([pa.array(np.concatenate(topics)), pa.array(np.concatenate(sizes))],
-                                      names=["topic", "tokens"])
+def _usage(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of each text, and a unit vector of how much it uses each of ``FEATURES`` groups of longer words."""
+    text, word, first, end = words(column)
+    tokens = np.maximum(np.bincount(text, minlength=len(column)), 1)
+    long_words = end - first >= TOPIC_WORD_BYTES
+    group = text[long_words] * FEATURES + (mix(word[long_words]) % np.uint64(FEATURES)).astype(np.int64)
+    usage = np.log1p(np.bincount(group, minlength=len(column) * FEATURES).reshape(len(column), FEATURES))
+    return tokens, usage / np.maximum(np.linalg.norm(usage, axis=1, keepdims=True), 1e-9)
+
+
+@F.arrow_udf(ArrayType(FloatType()))
+def _usage_vector(texts: pa.Array) -> pa.Array:
+    parts = [_usage(texts.slice(at, TEXTS_AT_ONCE))[1] for at in range(0, len(texts), TEXTS_AT_ONCE)]
+    vectors = np.concatenate([np.zeros((0, FEATURES)), *parts]).astype(np.float32)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * FEATURES), pa.array(vectors.ravel()))
+
+
+def fit_topics(docs: DataFrame, text: str = "text", topics: int = TOPICS, rounds: int = 20) -> np.ndarray:
+    """Centres of ``topics`` clusters of vocabulary, by k-means over a sample that a hash of the texts chooses."""
+    order = F.xxhash64(F.lit("topics"), text)
+    share = min(SAMPLE_TEXTS / max(docs.count(), 1), 1.0)
+    chosen = docs.filter(F.pmod(order, F.lit(1 << 30)) < int(share * (1 << 30))).groupBy(order.alias("order")).agg(
+        F.any_value(text).alias("text"))
+    sample = chosen.select("order", _usage_vector("text").alias("usage")).toArrow().sort_by("order")
+    usage = np.array(sample["usage"].to_pylist(), np.float64).reshape(-1, FEATURES)
+    centres = usage[np.random.default_rng(1).permutation(len(usage))[:topics]]
+    for _ in range(rounds):
+        nearest = (usage @ centres.T).argmax(axis=1) if len(centres) else np.zeros(0, int)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, nearest, usage)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(length > 0, sums / np.maximum(length, 1e-9), centres)
+    return centres
+
+
+def _profile(text: Column, centres: np.ndarray) -> Column:
+    """Tokens and topic of each text; a text without longer words is in the first topic."""
+    @F.arrow_udf(StructType().add("topic", IntegerType()).add("tokens", LongType()))
+    def profile(texts: pa.Array) -> pa.Array:
+        topics, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            tokens, usage = _usage(texts.slice(at, TEXTS_AT_ONCE))
+            sizes.append(tokens)
+            topics.append((usage @ centres.T).round(9).argmax(axis=1).astype(np.int32) if len(centres) else tokens * 0)
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(topics), pa.int32()), pa.array(np.concatenate(sizes))],
+                                          names=["topic", "tokens"])
+
+    return profile(text)
 
 
 def rake(weights: np.ndarray, codes: Sequence[np.ndarray], targets: Sequence[np.ndarray],
@@ -140,7 +175,7 @@ def _rows(docs: DataFrame, key: str, text: str, seed: int) -> DataFrame:
     """Each document as ``row``, with its key, properties and tokens, and the number in [0, 1) that decides its draw."""
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, text), 11) + 0.5) / F.lit(float(1 << 53))
     return docs.select(F.struct("*").alias("row"), F.col(key).alias("id"), "source", "lang", draw.alias("draw"),
-                       _profile(F.col(text)).alias("profile")).select(
+                       _profile(F.col(text), fit_topics(docs, text)).alias("profile")).select(
         "row", "id", "source", "lang", "profile.topic", "profile.tokens", "draw")
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .lattice import cells
+from .lattice import Resolution, cells, resolution_for
 from .staging import Staging
 
 MIN_COSINE = 0.95
@@ -45,10 +45,10 @@ def _by_length(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(lengths == length))
 
 
-def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cells(batches: Iterator[pa.RecordBatch], resolution: Resolution) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in _by_length(whole, 1):
-            found = cells(_units(batch.column(1)))
+            found = cells(_units(batch.column(1)), resolution)
             per_row = found.shape[1] * found.shape[2]
             own = np.zeros(found.shape, bool)
             own[:, :, 0] = True
@@ -66,7 +66,7 @@ def _counted_here(cell: np.uint64, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _group_links(cell: int, ids: np.ndarray, copies: np.ndarray, resident: np.ndarray, block: np.ndarray,
-                 units: np.ndarray, one_block: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                 units: np.ndarray, one_block: bool, resolution: Resolution) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per linked vector of a group: its id, links to count here, and the smallest id it is connected with."""
     near = (units @ units.T >= MIN_COSINE) & (resident[:, None] | resident[None, :])
     if not one_block:
@@ -75,7 +75,7 @@ def _group_links(cell: int, ids: np.ndarray, copies: np.ndarray, resident: np.nd
     if not len(left):
         return ids[:0], copies[:0], ids[:0]
     linked = np.unique(np.concatenate((left, right)))
-    names = np.zeros((len(ids), *(own := cells(units[linked])).shape[1:]), np.uint64)
+    names = np.zeros((len(ids), *(own := cells(units[linked], resolution)).shape[1:]), np.uint64)
     names[linked] = own
     links, lowest = np.zeros(len(ids), np.int64), ids.copy()
     for at in range(0, len(left), 20_000):
@@ -91,7 +91,7 @@ def _group_links(cell: int, ids: np.ndarray, copies: np.ndarray, resident: np.nd
             return ids[linked], links[linked], lowest[linked]
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links(batches: Iterator[pa.RecordBatch], resolution: Resolution) -> Iterator[pa.RecordBatch]:
     """Rows come ordered by (cell, part); a part may run over several batches."""
     held: pa.Table | None = None
 
@@ -107,7 +107,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = slice(start, stop)
                 results.append(_group_links(cell[start:start + 1].view(np.uint64)[0], ids[own], copies[own],
                                             resident[own], block[own], _units(vectors.slice(start, stop - start)),
-                                            low[start] == high[start]))
+                                            low[start] == high[start], resolution))
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*results)],
                                           names=["id", "links", "lowest"])
 
@@ -139,7 +139,9 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
         (F.col("h1") == F.xxhash64(F.lit(1), "vector")) & (F.col("h2") == F.xxhash64(F.lit(2), "vector"))
     ).select("id", "vector", "copies").dropDuplicates(["id"]))
 
-    entries = staging.save(distinct.select("id", "vector").mapInArrow(_cells, "id long, cell long, resident boolean"))
+    resolution = resolution_for(distinct.count())
+    entries = staging.save(distinct.select("id", "vector").mapInArrow(
+        lambda batches: _cells(batches, resolution), "id long, cell long, resident boolean"))
     shared = staging.save(entries.groupBy("cell").agg(F.count("*").alias("n"), F.max("resident").alias("any"))
                           .filter("n > 1 and any").select("cell", F.ceil(F.col("n") / BLOCK_VECTORS).cast("int").alias("blocks")))
     members = entries.join(shared, "cell").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
@@ -149,7 +151,7 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     found = staging.save(
         parts.join(distinct, "id").repartition("cell", "part").sortWithinPartitions("cell", "part")
         .select("cell", "part", "low", "high", "id", "copies", "resident", "block", "vector")
-        .mapInArrow(_links, "id long, links long, lowest long"))
+        .mapInArrow(lambda batches: _links(batches, resolution), "id long, links long, lowest long"))
     staging.drop(entries)
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
