@@ -7,8 +7,8 @@ because the piece of text did.  So all shorter counts come from the longest ones
 A node that one single edge passes through whole is part of a longer phrase with the same
 count; such unary paths are compacted into the longest phrase.
 
-Runs are also ended between two words that seldom meet, since no phrase can reach across.
-Which words and pairs are frequent enough is held in bitmaps of ``FILTER_BITS`` bits,
+Runs are also ended where a word, pair or triple of words is too rare for any phrase to
+reach across.  Which of them are frequent enough is held in bitmaps of ``FILTER_BITS`` bits,
 whatever the size of the corpus: they may let too much pass, never too little, and the
 counts that follow are exact.
 
@@ -36,7 +36,9 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 MOST_PHRASES = 2000
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
+FILTERED_WORDS = 3
 FILTER_BITS = 27
+COUNTED_BITS = 40  # of a run's hash, where it is only counted for a bitmap
 CHUNK_BITS = 15
 RANKING_PARTS = 64
 TEXTS_AT_ONCE = 1000
@@ -71,11 +73,18 @@ def _parts(batches: Batches) -> Iterator[_Words]:
 
 def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
     for part in _parts(batches):
-        ids, at, counts = np.unique(part.id, return_index=True, return_counts=True)
+        _, at, counts = np.unique(part.id, return_index=True, return_counts=True)
         text = [part.data[a:b].tobytes() for a, b in zip(part.first[at], part.end[at])]
         yield pa.RecordBatch.from_arrays(
             [part.names.take(pa.array(part.lang[at])), pc.ascii_lower(pa.array(text, pa.binary()).cast(pa.string())),
-             pa.array(ids.view(np.int64)), pa.array(counts)], names=["lang", "word", "id", "n"])
+             pa.array(counts)], names=["lang", "word", "n"])
+
+
+def _with_ids(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The id of each row's word."""
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_Words(batch).id.view(np.int64))],
+                                         names=[*batch.schema.names, "id"])
 
 
 def _held(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -83,34 +92,45 @@ def _held(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _pairs(part: _Words) -> np.ndarray:
-    return mix(part.id[:-1] * np.uint64(3) + part.id[1:])
-
+def _frequent(part: _Words, filters: list, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``length`` words begin that may be a frequent run, as far as ``filters`` (of 1, 2, ... words) can tell.
 
-def _pair_counter(frequent_words) -> Callable[[Batches], Batches]:
+    Also returns the hash of the run at each of these places.
+    """
+    bits = [np.frombuffer(f.value, np.uint8) for f in filters]
+    run, fits = part.id, np.ones(len(part.id), bool)
+    for words_held in range(1, length + 1):
+        if words_held > 1:
+            n = len(part.id) - words_held + 1
+            if n < 1:
+                return np.zeros(0, bool), run[:0]
+            run = mix(run[:n] * np.uint64(3) + part.id[words_held - 1:])
+            fits = fits[:n] & fits[1:] & part.joined[:n]
+        if words_held <= len(bits):
+            fits[fits] = _held(bits[words_held - 1], run[fits])
+    return fits, run
+
+
+def _run_counter(filters: list, length: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
-        bits = np.frombuffer(frequent_words.value, np.uint8)
         for part in _parts(batches):
-            known = _held(bits, part.id)
-            pairs, counts = np.unique(_pairs(part)[part.joined & known[1:] & known[:-1]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], names=["id", "n"])
+            fits, runs = _frequent(part, filters, length)
+            found, counts = np.unique(runs[fits] >> np.uint64(64 - COUNTED_BITS), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["id", "n"])
 
     return run
 
 
-def _edges(frequent_words, frequent_pairs) -> Callable[[Batches], Batches]:
+def _edges(filters: list) -> Callable[[Batches], Batches]:
     """The longest run from each place where a phrase can begin, as its words' ids in bytes."""
     def run(batches: Batches) -> Batches:
-        word_bits, pair_bits = (np.frombuffer(b.value, np.uint8) for b in (frequent_words, frequent_pairs))
         for part in _parts(batches):
-            known = _held(word_bits, part.id)
-            goes_on = part.joined & known[1:] & known[:-1]
-            goes_on[goes_on] = _held(pair_bits, _pairs(part)[goes_on])
-            goes_on = np.concatenate((goes_on, np.zeros(MAX_WORDS, bool)))
-            begin = np.flatnonzero(goes_on)
-            inside = np.ones((len(begin), MAX_WORDS), bool)
-            for k in range(1, MAX_WORDS):
-                inside[:, k] = inside[:, k - 1] & goes_on[begin + k - 1]
+            inside = np.zeros((len(part.id), MAX_WORDS), bool)
+            for k in range(1, MAX_WORDS + 1):
+                fits, _ = _frequent(part, filters, k)
+                inside[:len(fits), k - 1] = fits
+            begin = np.flatnonzero(inside[:, 1])
+            inside = inside[begin]
             ids = np.concatenate((part.id, np.zeros(MAX_WORDS, np.uint64)))
             runs = ids[begin[:, None] + np.arange(MAX_WORDS)][inside].astype(">u8")
             offsets = np.concatenate(([0], np.cumsum(inside.sum(axis=1) * 8))).astype(np.int32)
@@ -120,9 +140,9 @@ def _edges(frequent_words, frequent_pairs) -> Callable[[Batches], Batches]:
     return run
 
 
-def _bitmap(ids: DataFrame) -> bytes:
-    """The set of ``id`` as a bitmap of ``1 << FILTER_BITS`` bits."""
-    at = F.shiftrightunsigned("id", 64 - FILTER_BITS)
+def _bitmap(ids: DataFrame, id_bits: int) -> bytes:
+    """The set of ``id`` (numbers of ``id_bits`` bits) as a bitmap of ``1 << FILTER_BITS`` bits."""
+    at = F.shiftrightunsigned("id", id_bits - FILTER_BITS)
     chunks = ids.groupBy(F.shiftright(at, CHUNK_BITS).alias("chunk")).agg(
         F.bitmap_construct_agg(at.bitwiseAND((1 << CHUNK_BITS) - 1)).alias("bits"))
     whole = bytearray(1 << (FILTER_BITS - 3))
@@ -145,15 +165,17 @@ def phrases(docs: DataFrame, text: str = "text", lang: str = "lang", min_count:
     """
     spark, staging = docs.sparkSession, Staging(docs.sparkSession)
     texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
-    every = staging.save(texts.mapInArrow(_count_words, "lang string, word string, id long, n long")
-                         .groupBy("lang", "word", "id").agg(F.sum("n").alias("n")))
+    every = staging.save(texts.mapInArrow(_count_words, "lang string, word string, n long")
+                         .groupBy("lang", "word").agg(F.sum("n").alias("n")))
     sizes = staging.save(every.groupBy("lang").agg(F.sum("n").alias("total")))
-    vocabulary = staging.save(every.filter(F.col("n") >= min_count))
-    word_bits = spark.sparkContext.broadcast(_bitmap(vocabulary))
-    pairs = texts.mapInArrow(_pair_counter(word_bits), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    pair_bits = spark.sparkContext.broadcast(_bitmap(pairs.filter(F.col("n") >= min_count)))
-
-    edges = texts.mapInArrow(_edges(word_bits, pair_bits), "run binary").groupBy("run").agg(F.count("*").alias("n"))
+    vocabulary = staging.save(every.filter(F.col("n") >= min_count).mapInArrow(
+        _with_ids, "lang string, word string, n long, id long"))
+    filters = [spark.sparkContext.broadcast(_bitmap(vocabulary, 64))]
+    for length in range(2, FILTERED_WORDS + 1):
+        runs = texts.mapInArrow(_run_counter(list(filters), length), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+        filters.append(spark.sparkContext.broadcast(_bitmap(runs.filter(F.col("n") >= min_count), COUNTED_BITS)))
+
+    edges = texts.mapInArrow(_edges(filters), "run binary").groupBy("run").agg(F.count("*").alias("n"))
     ends = F.sequence(F.lit(16), F.octet_length("run"), F.lit(8))
     flow = edges.select("n", F.explode(F.transform(ends, lambda end: F.substring("run", F.lit(1), end))).alias("run"))
     counted = staging.save(flow.groupBy("run").agg(F.sum("n").alias("a")).filter(F.col("a") >= min_count))
