@@ -210,7 +210,8 @@ def _marked(body: Column, spans: Column, mark: str) -> Column:
             F.substring(part, gap["start"] - first + 1, gap["stop"] - gap["start"]), F.lit(mark))), ""))
 
     end = F.array_max(F.transform(spans, lambda x: x["stop"]))
-    return F.concat(F.array_join(F.transform(_blocks(pieces(spans)), of_block), ""), F.substring(body, end + 1, F.length(body)))
+    marked = bind(pieces(spans), lambda gaps: F.array_join(F.transform(_blocks(gaps), of_block), ""))
+    return F.concat(marked, F.substring(body, end + 1, F.length(body)))
 
 
 def redact(docs: DataFrame, model: MarkovModel, text: str = "text", mark: str = "[secret]") -> DataFrame:
