@@ -3,7 +3,7 @@
 from .dates import epoch_ms, epoch_seconds, is_valid_date, parse_date, utc_day, utc_month
 from .numbers import strict_int, strict_long
 from .reuse import once
-from .text import plain_double, tag_list, tsv_text
+from .text import plain_double, tag_list, tsv_text, word_list
 
 __all__ = [
     "epoch_ms",
@@ -18,4 +18,5 @@ __all__ = [
     "plain_double",
     "tag_list",
     "tsv_text",
+    "word_list",
 ]

@@ -494,3 +494,30 @@ WITH {_LATEST},
 tagged AS (SELECT unnest(list_distinct(regexp_extract_all(tags, '<([^<>]*)>', 1))) AS tag, a_ms, ln(delay) AS x FROM kept_once)
 SELECT tag, epoch_ms(a_ms)::date AS day, list(x) AS delays FROM tagged GROUP BY ALL ORDER BY tag, day
 """
+
+SUGGESTED_ANSWERERS = f"""
+WITH {_LATEST},
+tagged AS (SELECT question_id, owneruserid, delay, regexp_extract_all(tags, '<([^<>]*)>', 1) AS tags FROM kept_once
+           WHERE owneruserid IN (SELECT id FROM users)),
+waiting AS (SELECT id, owneruserid, regexp_extract_all(tags, '<([^<>]*)>', 1) AS tags FROM latest
+            WHERE posttypeid = 1 AND acceptedanswerid IS NULL),
+speed AS (SELECT w.id AS question_id, t.owneruserid AS userid, count(*) AS answers_count,
+                 sum(delay)::double / (60 * count(*)) AS mean_time_delta
+          FROM waiting w JOIN tagged t ON list_has_any(w.tags, t.tags) AND w.owneruserid IS DISTINCT FROM t.owneruserid
+          GROUP BY ALL HAVING count(*) >= 2)
+SELECT question_id, row_number() OVER (PARTITION BY question_id ORDER BY mean_time_delta, userid) AS rank,
+       userid, answers_count, mean_time_delta FROM speed QUALIFY rank <= 5
+"""
+
+RELATED_QUESTIONS = f"""
+WITH {_LATEST},
+titles AS (SELECT id, ms, regexp_extract_all(title, '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+') AS words FROM latest
+           WHERE posttypeid = 1 AND len(regexp_extract_all(title, '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+')) > 0),
+total AS (SELECT count(*) AS n, avg(len(words)) AS a FROM titles),
+uses AS (SELECT id, ms, l, lower(w) AS w, count(*) AS f FROM (SELECT id, ms, len(words) AS l, unnest(words) AS w FROM titles) GROUP BY ALL),
+rarity AS (SELECT w, ln(1 + (any_value(n) - count(*) + 0.5) / (count(*) + 0.5)) AS r FROM uses, total GROUP BY w),
+pairs AS (SELECT q.id AS question_id, e.id AS related_id, round(sum(r * 2.2 * e.f / (e.f + 0.3 + 0.9 * e.l / a)), 6) AS score
+          FROM uses q JOIN uses e ON q.w = e.w AND e.ms < q.ms JOIN rarity ON rarity.w = q.w, total GROUP BY ALL)
+SELECT question_id, row_number() OVER (PARTITION BY question_id ORDER BY score DESC, related_id) AS rank, related_id, score
+FROM pairs QUALIFY rank <= 10
+"""

@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import activity, authority, distribution, periods, quality, response, rings, shifts, tag_sets, tags
+from ..operators import (activity, authority, distribution, factors, periods, quality, response, rings, routing, shifts,
+                         similar, tag_sets, tags)
 from ..session import input_key, work_path
 from ..sinks import save_table, stage, write_tsv
 from ..sources.tables import read_post_types, read_posts, read_users, register_catalog, users_projection
@@ -317,3 +318,23 @@ def answerers_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = _latest(spark, data_dir, "posttypeid", "acceptedanswerid", "creationdate", "owneruserid")
     daily = stage(periods.daily_answerers(posts), work_path(spark, "daily_answerers", input_key(data_dir)))
     return periods.answerers_by_months(daily)
+
+
+# --- help for open questions, each post once ------------------------------------------
+
+
+def related_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten earlier questions with the most similar titles, for each question."""
+    return similar.related_questions(_latest(spark, data_dir, "posttypeid", "creationdate", "title"),
+                                     work_path(spark, "related", uuid.uuid4().hex))
+
+
+def suggested_answerers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five users who were fastest on questions with the tags of each question that has no accepted answer."""
+    posts = _latest(spark, data_dir, "posttypeid", "acceptedanswerid", "creationdate", "owneruserid", "tags")
+    return routing.suggested_answerers(posts, read_users(spark, data_dir))
+
+
+def fast_answer_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each tag and title word changes the odds of an accepted answer within a day."""
+    return factors.fast_answer_factors(_latest(spark, data_dir, "posttypeid", "acceptedanswerid", "creationdate", "tags", "title"))

@@ -65,6 +65,8 @@ CASES = {
     "feed_duplicates": (feed.feed_duplicates, expected_sql.FEED_DUPLICATES, None),
     "user_sessions": (forum.user_sessions, expected_sql.USER_SESSIONS, None),
     "open_questions_peak": (forum.open_questions_peak, expected_sql.OPEN_QUESTIONS_PEAK, None),
+    "suggested_answerers": (forum.suggested_answerers, expected_sql.SUGGESTED_ANSWERERS, None),
+    "related_questions": (forum.related_questions, expected_sql.RELATED_QUESTIONS, None),
     "accept_rings": (forum.accept_rings, expected_sql.ACCEPT_RINGS, None),
     "unanswered_alerts": (feed.unanswered_alerts, expected_sql.UNANSWERED_ALERTS, None),
     "question_at_answer": (feed.question_at_answer, expected_sql.QUESTION_AT_ANSWER, None),
