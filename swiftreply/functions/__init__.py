@@ -2,13 +2,14 @@
 
 from .dates import epoch_ms, epoch_seconds, is_valid_date, parse_date, utc_day, utc_month
 from .numbers import strict_int, strict_long
-from .reuse import once
+from .reuse import once, spread
 from .text import plain_double, tag_list, tsv_text, word_list
 
 __all__ = [
     "epoch_ms",
     "epoch_seconds",
     "once",
+    "spread",
     "is_valid_date",
     "parse_date",
     "utc_day",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import tag_list
+from ..functions import spread, tag_list
 from ..schemas import QUESTION
 from .response import MIN_ANSWERS, MIN_DELAY_SECONDS, SECOND, kept_pairs
 
@@ -32,8 +32,8 @@ def suggested_answerers(posts: DataFrame, users: DataFrame, suggestions: int = S
     waiting = posts.where((F.col("posttypeid") == QUESTION) & F.col("acceptedanswerid").isNull()).select(
         F.col("id").alias("question_id"), F.col("owneruserid").alias("asker"), tags)
     sets = waiting.select("tags").distinct()
-    met = sets.select("tags", F.explode("tags").alias("tag")).join(
-        solved.select("*", F.explode("solved").alias("tag")), "tag"
+    met = spread(sets.select("tags", F.explode("tags").alias("tag")), "tags", "tag").join(
+        spread(solved.select("*", F.explode("solved").alias("tag")), "solved", "owneruserid", "tag"), "tag"
     ).where(F.get(F.array_intersect("tags", "solved"), F.lit(0)) == F.col("tag"))
     speed = met.groupBy("tags", F.col("owneruserid").alias("userid")).agg(
         F.sum("answers").alias("answers_count"), F.sum("delay").alias("delay")
