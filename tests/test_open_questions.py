@@ -76,6 +76,16 @@ def test_related_titles_of_uneven_words(spark):
     assert {(r["question_id"], r["rank"]): (-r["score"], r["related_id"]) for r in found} == expected and len(found) == len(expected)
 
 
+def test_copied_titles_are_compared_once(spark, tmp_path):
+    """Questions of few titles: as many comparisons as pairs of titles, and few lists of the best for each title."""
+    titles = ["sort a list", "sort a map", "read a file"]
+    rows = [{"id": i, "posttypeid": 1, "title": titles[i % 3], "creationdate": _time(i), "score": 0} for i in range(600)]
+    found = similar.related_questions(_posts(spark, rows), str(tmp_path)).where("question_id = 599").orderBy("rank").collect()
+    assert [r["related_id"] for r in found] == list(range(2, 32, 3))
+    assert spark.read.parquet(f"{tmp_path}/partly").count() == 9
+    assert spark.read.parquet(f"{tmp_path}/lists").count() <= 3 * 40
+
+
 def test_nothing_to_learn_or_suggest(spark):
     none = _posts(spark, [])
     assert factors.fast_answer_factors(none).count() == 0
