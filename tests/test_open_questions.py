@@ -86,6 +86,43 @@ def test_copied_titles_are_compared_once(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/lists").count() <= 3 * 40
 
 
+def test_suggestions_equal_those_of_all_users(spark):
+    """A user with a large share of all answers, ties and askers who answer, against every user and question."""
+    rng = random.Random(8)
+    names = ["a", "b", "c", "d", "e", "f"]
+    rows, pairs, waiting = [], [], []
+    for n in range(0, 1800, 2):
+        tags = set(rng.choices(names, [32, 16, 8, 4, 2, 1], k=rng.randint(1, 3)))
+        question = {"id": n, "posttypeid": 1, "tags": "".join(f"<{t}>" for t in tags), "owneruserid": rng.randrange(60), "creationdate": _time(0)}
+        if n % 3:
+            user, delay = rng.choice([0, rng.randrange(60)]), rng.choice([20, 30, rng.randrange(19, 9000)])
+            rows += [question | {"acceptedanswerid": n + 1},
+                     {"id": n + 1, "posttypeid": 2, "owneruserid": user, "creationdate": _time(delay)}]
+            pairs.append((user, tags, delay))
+        else:
+            rows.append(question)
+            waiting.append((n, question["owneruserid"], tags))
+    expected = {}
+    for n, asker, tags in waiting:
+        delays = {u: [d for v, t, d in pairs if v == u and t & tags] for u in range(60) if u != asker}
+        best = sorted((sum(d) / (60 * len(d)), u, len(d)) for u, d in delays.items() if len(d) > 1)[:5]
+        expected |= {(n, rank): one for rank, one in enumerate(best, 1)}
+    users = spark.createDataFrame([(u,) for u in range(60)], "id long")
+    found = routing.suggested_answerers(_posts(spark, [r | {"score": 0} for r in rows]), users).collect()
+    assert {(r["question_id"], r["rank"]): (r["mean_time_delta"], r["userid"], r["answers_count"]) for r in found} == expected
+    assert len(found) == len(expected)
+
+
+def test_few_users_are_compared_for_a_set_of_tags(spark):
+    delays = spark.createDataFrame([(u, 100 * u + i, ["a"]) for u in range(1, 500) for i in range(2)],
+                                   "owneruserid long, delay_seconds long, tags array<string>")
+    solved = delays.selectExpr("tags as solved", "owneruserid", "1L as answers", "delay_seconds as delay",
+                               "delay_seconds as shortest", "delay_seconds as longest")
+    bounds = routing.speed_bounds(delays, solved, 2)
+    possible = routing.possible_answerers(delays.select("tags").distinct(), bounds, 6).collect()
+    assert sorted(r["owneruserid"] for r in possible) == list(range(1, 7))
+
+
 def test_nothing_to_learn_or_suggest(spark):
     none = _posts(spark, [])
     assert factors.fast_answer_factors(none).count() == 0
