@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import epoch_ms, is_valid_date, strict_long
 from ..schemas import ANSWER, QUESTION
 from .response import SECOND, MIN_DELAY_SECONDS, accepted_pairs, kept_pairs
 
+KEY_SLOTS = 1 << 22
+
 
 def bad_dates(posts: DataFrame) -> DataFrame:
     """Posts whose creation date is NULL or not readable: ``id, posttypeid, creationdate`` verbatim."""
@@ -148,16 +150,24 @@ def latest_rows(rows: DataFrame, changed: str, key: str = "id") -> DataFrame:
     return kept.select(*[F.col("_row")[c].alias(c) for c in rows.columns])
 
 
+def _slot(key: str) -> Column:
+    """One of ``KEY_SLOTS`` numbers for each key."""
+    return F.pmod(F.xxhash64(key), F.lit(KEY_SLOTS)).cast("int")
+
+
 def latest_values(rows: DataFrame, changed: str, columns: Sequence[str], key: str = "id") -> DataFrame:
     """``key`` and ``columns`` of the rows that :func:`latest_rows` keeps, null keys left out.
 
     Only keys that several rows share need whole rows to decide between, so only those are
-    shuffled; of all others just the asked columns are.
+    shuffled; of all others just the asked columns are.  Which rows may be among them is told
+    by a number that each key hashes to, so what every task has to know stays small.
     """
     keyed = rows.where(F.col(key).isNotNull())
     grouped = keyed.groupBy(F.col(key).alias("_key")).agg(
         F.count("*").alias("_rows"), F.max(F.struct(*columns)).alias("_values"))
     several = grouped.where("_rows > 1").select("_key")
-    decided = latest_rows(keyed.join(several, F.col(key) == F.col("_key"), "left_semi"), changed, key)
+    slots = several.select(_slot("_key").alias("_slot")).distinct()
+    decided = latest_rows(keyed.join(F.broadcast(slots), _slot(key) == F.col("_slot"), "left_semi"), changed, key).join(
+        several, F.col(key) == F.col("_key"), "left_semi")
     single = grouped.where("_rows = 1").select(F.col("_key").alias(key), *[F.col("_values")[c].alias(c) for c in columns])
     return single.union(decided.select(key, *columns))

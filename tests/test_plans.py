@@ -63,3 +63,9 @@ def test_shuffle_counts_with_large_sides(spark, no_auto_broadcast):
 def test_histogram_broadcasts_only_its_bounded_side(spark, no_auto_broadcast):
     plan = plan_of(forum.delay_histogram(spark, str(data_root() / "sf0.01")))
     assert plan.count("BroadcastExchange") == 1 and "BroadcastHashJoin" in plan
+
+
+def test_only_repeated_posts_move_whole(spark, no_auto_broadcast):
+    """The rows that share an id are picked before the first shuffle that carries whole rows."""
+    plan = plan_of(forum._latest(spark, str(data_root() / "sf0.01"), "posttypeid", "tags"))
+    assert "LeftSemi, BuildRight" in plan and "BroadcastHashJoin" in plan
