@@ -192,8 +192,10 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     first = crowded.join(central, "id").groupBy("band").agg(F.min_by("id", F.struct(-F.col("met"), "id")).alias("first"))
     members = staging.save(crowded.select("id", "band").join(first, "band"))
     staging.drop(shared, crowded, copies)
-    # Only texts that share a band are compared, so the joins below move no others.
-    texts = staging.save(texts.join(members.select("id").distinct(), "id", "left_semi"))
+    # Only texts that share a band are compared, so the joins below move no others.  Their ids are a table of their
+    # own, whose size tells Spark whether it can send them to the texts instead of moving all texts.
+    compared = staging.save(members.select("id").distinct())
+    texts = staging.save(texts.join(compared, "id", "left_semi"))
 
     pairs = members.filter("id != first").select(
         F.greatest("id", "first").alias("a"), F.least("id", "first").alias("b")).distinct()
