@@ -19,6 +19,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,39 +28,52 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 MARK = "▁"
-TABLE_CHARACTERS = 4_000_000
+TABLE_CHARACTERS = 8_000_000
 LONG_WORD = 100
 TEXTS_AT_ONCE = 500
 _CHUNK = re.compile(" +[^ ]*")
 
 
 class ChunkTable:
-    """Of each marked word met: its ids as 32-bit integers in bytes, and the text that they decode to."""
+    """Of each marked word met: its ids as 32-bit integers in bytes, and the text that they decode to where it differs."""
 
     def __init__(self, processor: SentencePieceProcessor):
         self.processor = processor
-        self.known: dict[str, tuple[bytes, str]] = {}
+        self.known: dict[str, bytes] = {}
+        self.changed: dict[str, str] = {}
         self.characters = 0
 
-    def _segment(self, chunks: list[str]) -> dict[str, tuple[bytes, str]]:
+    def _segment(self, chunks: list[str]) -> None:
         # The processor puts one marker before a text, which stands for the chunk's own first one, and takes
         # one from the text it decodes.
         mark = [self.processor.piece_to_id(MARK)]
-        ids = [found or mark for found in self.processor.encode([c[1:] for c in chunks], num_threads=1)]
-        back = self.processor.decode(ids, num_threads=1)
-        return {c: (array("i", i).tobytes(), " " + text) for c, i, text in zip(chunks, ids, back)}
+        bare = [chunk[1:] for chunk in chunks]
+        ids = [found or mark for found in self.processor.encode(bare, num_threads=1)]
+        packed, at = array("i", chain.from_iterable(ids)).tobytes(), 0
+        for chunk, text, own, back in zip(chunks, bare, ids, self.processor.decode(ids, num_threads=1)):
+            end = at + 4 * len(own)
+            self.known[chunk] = packed[at:end]
+            at = end
+            if back != text:
+                self.changed[chunk] = " " + back
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, str]]:
         """The ids of each whole text, and the text decoded from them."""
         parts = [_CHUNK.findall(" " + text.replace(MARK, " ")) if text else [] for text in texts]
-        new = set().union(*parts) - self.known.keys()
-        long = self._segment([chunk for chunk in new if len(chunk) > LONG_WORD])
-        self.known.update(self._segment([chunk for chunk in new if len(chunk) <= LONG_WORD]))
-        self.characters += sum(len(chunk) for chunk in new if len(chunk) <= LONG_WORD)
-        found = [[self.known.get(chunk) or long[chunk] for chunk in own] for own in parts]
+        known, changed = self.known, self.changed
+        new = list({chunk for own in parts for chunk in own if chunk not in known})
+        self._segment(new)
+        ids = [b"".join(map(known.__getitem__, own)) for own in parts]
+        back = ["".join(own if changed.keys().isdisjoint(own) else map(changed.get, own, own))[1:] for own in parts]
+        for chunk in new:
+            if len(chunk) > LONG_WORD:
+                del known[chunk]
+                changed.pop(chunk, None)
+            else:
+                self.characters += len(chunk)
         if self.characters > TABLE_CHARACTERS:
-            self.known, self.characters = {}, 0
-        return [(b"".join([ids for ids, _ in own]), "".join([back for _, back in own])[1:]) for own in found]
+            self.known, self.changed, self.characters = {}, {}, 0
+        return list(zip(ids, back))
 
 
 def encode_whole(processor: SentencePieceProcessor, texts: list[str]) -> list[tuple[bytes, str]]:
