@@ -2,11 +2,11 @@
 
 Documents fall into cells of equal source, language and topic.  Raking scales the
 cells' token weights until the weighted tokens of every source, language and topic
-have their target shares.  Topics are clusters of vocabulary, fitted on a sample of up to
-``SAMPLE_TEXTS`` texts; every document is then assigned to one.  The weights are then scaled to a token budget, so a rare
-value's large weight takes nothing from the others.  A document's weight is the number
-of times it is expected in the mix: its whole part are sure repeats, and a hash of key
-and text decides on one more, so a rerun draws the same.
+have their target shares.  Topics are clusters of vocabulary, fitted on all different
+texts; every document is then assigned to one.  The weights are then scaled to a token
+budget, so a rare value's large weight takes nothing from the others.  A document's weight
+is the number of times it is expected in the mix: its whole part are sure repeats, and a
+hash of key and text decides on one more, so a rerun draws the same.
 
 Tokens are summed per cell before any shuffle, and every value of a property has a
 target of its own, however many there are.  Up to ``CELLS_AT_ONCE`` cells are raked in
@@ -19,7 +19,7 @@ table gives an empty result; other columns are left alone.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, IntegerType, LongType, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
 from .hashing import mix, words
 from .staging import Staging
@@ -39,7 +39,7 @@ BUDGET = 1.0
 TOPICS = 16
 TOPIC_WORD_BYTES = 6  # shorter words say little about a topic
 FEATURES = 512
-SAMPLE_TEXTS = 5000
+UNIT = (1 << 15) - 1  # vectors are kept in whole numbers, whose sums do not depend on the order of the texts
 TEXTS_AT_ONCE = 1000
 
 
@@ -53,28 +53,55 @@ def _usage(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, usage / np.maximum(np.linalg.norm(usage, axis=1, keepdims=True), 1e-9)
 
 
-@F.arrow_udf(ArrayType(FloatType()))
+@F.arrow_udf(BinaryType())
 def _usage_vector(texts: pa.Array) -> pa.Array:
-    parts = [_usage(texts.slice(at, TEXTS_AT_ONCE))[1] for at in range(0, len(texts), TEXTS_AT_ONCE)]
-    vectors = np.concatenate([np.zeros((0, FEATURES)), *parts]).astype(np.float32)
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * FEATURES), pa.array(vectors.ravel()))
-
-
-def fit_topics(docs: DataFrame, text: str = "text", topics: int = TOPICS, rounds: int = 20) -> np.ndarray:
-    """Centres of ``topics`` clusters of vocabulary, by k-means over a sample that a hash of the texts chooses."""
-    order = F.xxhash64(F.lit("topics"), text)
-    share = min(SAMPLE_TEXTS / max(docs.count(), 1), 1.0)
-    chosen = docs.filter(F.pmod(order, F.lit(1 << 30)) < int(share * (1 << 30))).groupBy(order.alias("order")).agg(
-        F.any_value(text).alias("text"))
-    sample = chosen.select("order", _usage_vector("text").alias("usage")).toArrow().sort_by("order")
-    usage = np.array(sample["usage"].to_pylist(), np.float64).reshape(-1, FEATURES)
-    centres = usage[np.random.default_rng(1).permutation(len(usage))[:topics]]
-    for _ in range(rounds):
-        nearest = (usage @ centres.T).argmax(axis=1) if len(centres) else np.zeros(0, int)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, nearest, usage)
+    """The usage vector of each text as 16-bit integers, ``UNIT`` standing for one."""
+    parts = [np.rint(_usage(texts.slice(at, TEXTS_AT_ONCE))[1] * UNIT).astype(np.int16)
+             for at in range(0, len(texts), TEXTS_AT_ONCE)]
+    return pa.array([vector.tobytes() for part in parts for vector in part], pa.binary())
+
+
+def _vectors(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.int16).reshape(-1, FEATURES).astype(np.float64)
+
+
+def _cluster_sums(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The sum of the usage vectors nearest to each of ``centres``."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(centres.shape)
+        for whole in batches:
+            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                usage = _vectors(whole.column(0).slice(at, TEXTS_AT_ONCE))
+                nearest = (usage @ centres.T / UNIT).round(9).argmax(axis=1)
+                sums += (nearest == np.arange(len(centres))[:, None]).astype(np.float64) @ usage
+        place = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(sums.ravel()[place].astype(np.int64))],
+                                         names=["place", "total"])
+
+    found = vectors.select("usage").mapInArrow(add, "place long, total long").groupBy("place").agg(
+        F.sum("total").alias("total")).toArrow()
+    sums = np.zeros(centres.size)
+    sums[found["place"].to_numpy()] = found["total"].to_numpy()
+    return sums.reshape(centres.shape)
+
+
+def fit_topics(docs: DataFrame, staging: Staging, text: str = "text", topics: int = TOPICS, rounds: int = 20) -> np.ndarray:
+    """Centres of ``topics`` clusters of vocabulary, by k-means over all different texts.
+
+    A hash of the texts chooses the first centres.  Only sums per cluster reach the driver.
+    """
+    vectors = staging.save(docs.select(F.xxhash64(F.lit("topics"), text).alias("order"), _usage_vector(text).alias("usage"))
+                           .groupBy("order").agg(F.any_value("usage").alias("usage")))
+    centres = _vectors(vectors.orderBy("order").limit(topics).toArrow()["usage"]) / UNIT
+    before = None
+    for _ in range(rounds if len(centres) else 0):
+        sums = _cluster_sums(vectors, centres)
+        if before is not None and (sums == before).all():
+            break
+        before = sums
         length = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.where(length > 0, sums / np.maximum(length, 1e-9), centres)
+    staging.drop(vectors)
     return centres
 
 
@@ -171,11 +198,11 @@ def _cell_factors(rows: DataFrame, targets: Mapping[str, Mapping] | None, stagin
         held.select([*MARGINS, "tokens"]).append_column("factor", pa.array(factors))))
 
 
-def _rows(docs: DataFrame, key: str, text: str, seed: int) -> DataFrame:
+def _rows(docs: DataFrame, key: str, text: str, seed: int, staging: Staging) -> DataFrame:
     """Each document as ``row``, with its key, properties and tokens, and the number in [0, 1) that decides its draw."""
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, text), 11) + 0.5) / F.lit(float(1 << 53))
     return docs.select(F.struct("*").alias("row"), F.col(key).alias("id"), "source", "lang", draw.alias("draw"),
-                       _profile(F.col(text), fit_topics(docs, text)).alias("profile")).select(
+                       _profile(F.col(text), fit_topics(docs, staging, text)).alias("profile")).select(
         "row", "id", "source", "lang", "profile.topic", "profile.tokens", "draw")
 
 
@@ -202,7 +229,7 @@ def mixing_probabilities(docs: DataFrame, targets: Mapping[str, Mapping] | None
     budget no document repeats, and the mix is as large as the rarest value allows.
     """
     staging = Staging(docs.sparkSession)
-    rows = staging.save(_rows(docs, key, text, seed).drop("row"))
+    rows = staging.save(_rows(docs, key, text, seed, staging).drop("row"))
     return _drawn(rows, _cell_factors(rows, targets, staging), budget).select(
         F.col("id").alias(key), *MARGINS, "tokens", "probability", (F.col("copies") > 0).alias("selected"), "copies")
 
@@ -210,6 +237,7 @@ def mixing_probabilities(docs: DataFrame, targets: Mapping[str, Mapping] | None
 def mix_sources(docs: DataFrame, targets: Mapping[str, Mapping] | None = None, key: str = "doc_id",
                 text: str = "text", seed: int = 17, budget: float | None = BUDGET) -> DataFrame:
     """The documents drawn, each as often as it was drawn, with their columns unchanged."""
-    rows = _rows(docs, key, text, seed)
-    drawn = _drawn(rows, _cell_factors(rows, targets, Staging(docs.sparkSession)), budget).filter("copies > 0")
+    staging = Staging(docs.sparkSession)
+    rows = _rows(docs, key, text, seed, staging)
+    drawn = _drawn(rows, _cell_factors(rows, targets, staging), budget).filter("copies > 0")
     return drawn.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
