@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .grouping import runs
+from .grouping import runs, with_possible
 from .hashing import bags, mix, shingles, words
 from .staging import Staging
 
@@ -192,10 +192,10 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     first = crowded.join(central, "id").groupBy("band").agg(F.min_by("id", F.struct(-F.col("met"), "id")).alias("first"))
     members = staging.save(crowded.select("id", "band").join(first, "band"))
     staging.drop(shared, crowded, copies)
-    # Only texts that share a band are compared, so the joins below move no others.  Their ids are a table of their
-    # own, whose size tells Spark whether it can send them to the texts instead of moving all texts.
+    # Only texts that share a band are compared, so the joins below move no others.
     compared = staging.save(members.select("id").distinct())
-    texts = staging.save(texts.join(compared, "id", "left_semi"))
+    texts = staging.save(with_possible(texts, compared, "id").filter("possible").drop("possible").join(
+        compared, "id", "left_semi"))
 
     pairs = members.filter("id != first").select(
         F.greatest("id", "first").alias("a"), F.least("id", "first").alias("b")).distinct()
@@ -236,8 +236,15 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     A document is known by its key and text together, so different texts under one key, or without a key, are
     different documents.  Rows that are equal in both are copies, of which one stays.
     """
+    staging = Staging(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"),
                        F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("digest")).alias("identity"))
-    kept = near_duplicate_classes(rows, "identity", "text").filter("kept").select(F.col("identity").alias("kept_identity"))
-    stay = rows.select("row", "identity").join(kept, F.col("identity") == F.col("kept_identity"), "left_semi")
-    return stay.dropDuplicates(["identity"]).select("row.*")
+    classes = staging.save(near_duplicate_classes(rows, "identity", "text").select("identity", "kept"))
+    # Most documents are neither left out nor repeated.  They stay where they are; only the others are moved.
+    repeated = rows.groupBy("identity").agg(F.count("*").alias("n")).filter("n > 1").select("identity")
+    doubtful = staging.save(classes.filter("not kept").select("identity").union(repeated))
+    told = with_possible(rows.select("row", "identity"), doubtful, "identity")
+    few = with_possible(classes.filter("kept"), doubtful, "identity").filter("possible").select(
+        F.col("identity").alias("kept_identity"))
+    stay = told.filter("possible").join(few, F.col("identity") == F.col("kept_identity"), "left_semi")
+    return told.filter("not possible").select("row.*").union(stay.dropDuplicates(["identity"]).select("row.*"))
