@@ -159,15 +159,13 @@ def latest_values(rows: DataFrame, changed: str, columns: Sequence[str], key: st
     """``key`` and ``columns`` of the rows that :func:`latest_rows` keeps, null keys left out.
 
     Only keys that several rows share need whole rows to decide between, so only those are
-    shuffled; of all others just the asked columns are.  Which rows may be among them is told
+    shuffled; all other rows stay where they are read.  Which rows may be among them is told
     by a number that each key hashes to, so what every task has to know stays small.
     """
     keyed = rows.where(F.col(key).isNotNull())
-    grouped = keyed.groupBy(F.col(key).alias("_key")).agg(
-        F.count("*").alias("_rows"), F.max(F.struct(*columns)).alias("_values"))
-    several = grouped.where("_rows > 1").select("_key")
-    slots = several.select(_slot("_key").alias("_slot")).distinct()
-    decided = latest_rows(keyed.join(F.broadcast(slots), _slot(key) == F.col("_slot"), "left_semi"), changed, key).join(
-        several, F.col(key) == F.col("_key"), "left_semi")
-    single = grouped.where("_rows = 1").select(F.col("_key").alias(key), *[F.col("_values")[c].alias(c) for c in columns])
-    return single.union(decided.select(key, *columns))
+    several = keyed.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    slots = F.broadcast(several.select(_slot("_key").alias("_slot")).distinct())
+    at_slot = _slot(key) == F.col("_slot")
+    single = keyed.join(slots, at_slot, "left_anti")
+    decided = latest_rows(keyed.join(slots, at_slot, "left_semi"), changed, key)
+    return single.select(key, *columns).union(decided.select(key, *columns))

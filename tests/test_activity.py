@@ -24,6 +24,14 @@ def test_latest_values_equal_latest_rows(spark):
         assert sorted(map(str, found.collect())) == sorted(map(str, whole.collect()))
 
 
+def test_latest_values_where_single_ids_share_a_slot(spark, monkeypatch):
+    monkeypatch.setattr(quality, "KEY_SLOTS", 3)
+    rows = [{"id": i, "posttypeid": 1, "score": s, "lastactivitydate": _time(t), "creationdate": _time(0)}
+            for i, s, t in [(1, 5, 9), (1, 7, 8), (2, 1, 0), (3, 2, 0), (4, 3, 0), (4, 4, 0), *((i, i, 0) for i in range(5, 30))]]
+    found = quality.latest_values(_posts(spark, rows), "lastactivitydate", ["score"]).collect()
+    assert sorted(map(tuple, found)) == [(1, 5), (2, 1), (3, 2), (4, 4), *((i, i) for i in range(5, 30))]
+
+
 def test_sessions_run_past_midnight(spark):
     day = 86400
     times = [day - 1799, day - 60, day + 60, day + 1859, day + 3659, 3 * day, 3 * day + 2000, 3 * day + 2001, 3 * day + 5000]

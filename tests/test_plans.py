@@ -69,3 +69,9 @@ def test_only_repeated_posts_move_whole(spark, no_auto_broadcast):
     """The rows that share an id are picked before the first shuffle that carries whole rows."""
     plan = plan_of(forum._latest(spark, str(data_root() / "sf0.01"), "posttypeid", "tags"))
     assert "LeftSemi, BuildRight" in plan and "BroadcastHashJoin" in plan
+
+
+def test_posts_of_their_own_id_stay_in_place(spark, no_auto_broadcast):
+    """No task gathers the ids of all posts again to tell which rows share one, and only whole rows are regrouped."""
+    plan = plan_of(forum._latest(spark, str(data_root() / "sf0.01"), "posttypeid", "tags"))
+    assert "LeftAnti, BuildRight" in plan and "SortMergeJoin" not in plan
